@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from meteorank import tables
 from meteorank.operators import climate, readings as rd
+from meteorank.session import new_work_path
+from meteorank.sources import reports
 
 READING_COLS = tables.READING_FIELDS
 
@@ -137,8 +139,32 @@ def rejected_temperature_readings(spark: SparkSession, folder: str) -> DataFrame
     """TMIN and TMAX rows that fail validation, with the reason."""
     _, rejected = rd.split_temperature_readings(
         _readings(spark, folder, ["source_file", "loaded_at"]))
-    return rejected.select("station_id", "obs_date", "element", "value_raw", "source_file",
-                           "loaded_at", F.col("reason"))
+    return rejected
+
+
+def station_report_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Truncated station means written as the text report and read back as lines."""
+    path = new_work_path(spark, "station-report")
+    reports.write_station_report(station_mean_min_max(spark, folder), path)
+    return reports.read_report(spark, path)
+
+
+def series_report_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Station series written as the text report and read back as lines."""
+    path = new_work_path(spark, "series-report")
+    reports.write_series_report(station_series(spark, folder), path)
+    return reports.read_report(spark, path)
+
+
+def reading_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid temperature rows to a clean table and rejected rows, with their reason,
+    to a quarantine table (both under the work folder); returns the quarantine."""
+    root = new_work_path(spark, "reading-quarantine")
+    clean, rejected = rd.split_temperature_readings(
+        _readings(spark, folder, ["source_file", "loaded_at"]))
+    clean.write.parquet(f"{root}/clean")
+    rejected.write.parquet(f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/quarantine")
 
 
 # Reference SQL (DuckDB dialect) stating what the queries above return, over views

@@ -15,7 +15,8 @@ from meteorank.operators import graph as g
 from meteorank.operators import pagerank as pr
 from meteorank.operators import ranking
 from meteorank.session import new_work_path
-from meteorank.sources import graph_text
+from meteorank.plans import rank_jobs
+from meteorank.sources import graph_text, reports
 
 
 def _adjacency(spark: SparkSession, folder: str) -> DataFrame:
@@ -184,6 +185,27 @@ def rank_snapshot_io(spark: SparkSession, folder: str) -> DataFrame:
     return graph_text.read_snapshot(spark, root)
 
 
+def top_ranks_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """The top 100 of the latest saved ranks written as one text file and read back."""
+    _, rows = latest_snapshot(spark, folder)
+    path = new_work_path(spark, "top-ranks")
+    reports.write_top_ranks(ranking.top_k_pages(rows, 100), path)
+    return reports.read_top_ranks(spark, path)
+
+
+def pagerank_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten damped steps over the stored graph, a snapshot folder written after each."""
+    root = new_work_path(spark, "pagerank-snapshots")
+    return rank_jobs.pagerank_snapshot_job(_adjacency(spark, folder), root, 10)
+
+
+def pagerank_resume_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Finish a stopped run from the latest stored snapshot up to step ten."""
+    latest, rows = latest_snapshot(spark, folder)
+    root = new_work_path(spark, "pagerank-resume")
+    return rank_jobs.pagerank_resume_job(rows, latest or 0, root, 10)
+
+
 # Reference SQL (DuckDB dialect) stating what the queries above return, over views
 # named after the stored tables.  Tests run it on the same tables and compare.
 
