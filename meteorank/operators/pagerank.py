@@ -13,8 +13,13 @@ propagation).
 Execution plan, built for graphs far larger than memory:
 
 * The static graph is prepared once: repeated links collapse into one edge with a
-  multiplicity, and edges are hash-partitioned by ``(src, chunk)`` and written to
-  the checkpoint folder.  Steps never shuffle edges again.
+  multiplicity, and edges are hash-partitioned by ``(src, chunk)``, sorted within
+  partitions and written to the checkpoint folder.  Steps never shuffle or sort
+  edges again.
+* Steps are planned with adaptive execution switched off for their duration:
+  adaptive plans do not report the partitioning of checkpointed data, which would
+  force a reshuffle of the ranks in every step.  The layouts above are chosen so
+  that the static plan is the one we want, including for skewed keys.
 * A source with very many links is split into chunks of at most ``chunk_size``
   edges (salting), so no single join task receives a hot page's whole list.
   Only such a page's rank row is replicated, once per chunk.
@@ -24,15 +29,18 @@ Execution plan, built for graphs far larger than memory:
   page.  The new ranks are checkpointed reliably, which cuts the lineage and
   survives executor loss.
 * Scalars (``N``, ``D`` and the convergence figures) are the only values brought
-  to the driver.
+  to the driver; a step's figures are observed while the step is written, so they
+  cost no extra pass.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meteorank.session import work_dir
@@ -58,15 +66,26 @@ class RankGraph:
     n_pages: int
     partitions: int
 
-    def release(self) -> None:
-        self.nodes.unpersist()
-        self.edges.unpersist()
-
 
 def _partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+ADAPTIVE = "spark.sql.adaptive.enabled"
+
+
+@contextmanager
+def static_plans(spark: SparkSession) -> Iterator[None]:
+    """Plan queries without adaptive execution inside the block, restoring the setting
+    afterwards, so checkpointed layouts keep their known partitioning."""
+    previous = spark.conf.get(ADAPTIVE)
+    spark.conf.set(ADAPTIVE, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(ADAPTIVE, previous)
+
+
 def prepare_graph(pages: DataFrame, links: DataFrame,
                   chunk_size: int = DEFAULT_CHUNK_SIZE,
                   partitions: int | None = None) -> RankGraph:
@@ -90,19 +109,24 @@ def prepare_graph(pages: DataFrame, links: DataFrame,
              .unionByName(links.select(F.col("src").alias("page"), F.lit(0).alias("is_page")))
              .unionByName(links.select(F.col("dst").alias("page"), F.lit(0).alias("is_page")))
              .groupBy("page").agg((F.max("is_page") == 1).alias("is_page")))
-    nodes = (names.join(degree, names.page == degree.src, "left")
-             .select("page", "is_page",
-                     F.coalesce("out_degree", F.lit(0).cast("long")).alias("out_degree"),
-                     F.coalesce("n_chunks", F.lit(1).cast("long")).alias("n_chunks"))
-             .repartition(p, "page")
-             .checkpoint(eager=True))
-
-    edges = (edge_mult.join(degree.select("src", "n_chunks"), "src")
-             .select("src",
-                     F.pmod(F.xxhash64("dst"), F.col("n_chunks")).alias("chunk"),
-                     "dst", "mult")
-             .repartition(p, "src", "chunk")
-             .checkpoint(eager=True))
+    # The one-time join of edges with their source's degree runs adaptively, so a
+    # source holding a large share of all links is split across tasks.
+    chunked = (edge_mult.join(degree.select("src", "n_chunks"), "src")
+               .select("src",
+                       F.pmod(F.xxhash64("dst"), F.col("n_chunks")).alias("chunk"),
+                       "dst", "mult")
+               .checkpoint(eager=True))
+    with static_plans(spark):
+        nodes = (names.join(degree, names.page == degree.src, "left")
+                 .select("page", "is_page",
+                         F.coalesce("out_degree", F.lit(0).cast("long")).alias("out_degree"),
+                         F.coalesce("n_chunks", F.lit(1).cast("long")).alias("n_chunks"))
+                 .repartition(p, "page")
+                 .sortWithinPartitions("page")
+                 .checkpoint(eager=True))
+        edges = (chunked.repartition(p, "src", "chunk")
+                 .sortWithinPartitions("src", "chunk")
+                 .checkpoint(eager=True))
 
     totals = nodes.agg(F.count(F.lit(1)).alias("n"), F.count_if("is_page").alias("p")).first()
     return RankGraph(nodes, edges, int(totals["n"]), int(totals["p"]), p)
@@ -137,7 +161,9 @@ def incoming(graph: RankGraph, ranks: DataFrame) -> DataFrame:
                        F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_chunks") - 1))
                        .alias("chunk"),
                        (F.col("rank") / F.col("out_degree")).alias("share")))
-    return (graph.edges.join(senders, ["src", "chunk"])
+    # A merge join keeps the edges where they lie; broadcasting them would resend the
+    # largest table in every step.
+    return (graph.edges.hint("merge").join(senders, ["src", "chunk"])
             .groupBy("dst")
             .agg(F.sum(F.col("share") * F.col("mult")).alias("incoming")))
 
@@ -183,13 +209,21 @@ class StepReport:
     dangling_mass: float
 
 
-def _report(iteration: int, ranks: DataFrame) -> StepReport:
+def _observed_step(ranks: DataFrame) -> tuple[DataFrame, Observation]:
+    """Attach the step's report figures, computed while the step is written."""
+    observation = Observation(f"pagerank-step-{uuid.uuid4().hex}")
     delta = F.abs(F.col("rank") - F.col("prev_rank"))
-    row = ranks.agg(F.sum(delta).alias("l1"), F.max(delta).alias("mx"),
-                    F.sum("rank").alias("total"),
-                    F.sum(F.when(F.col("out_degree") == 0, F.col("rank"))).alias("mass")).first()
-    return StepReport(iteration, float(row["l1"] or 0.0), float(row["mx"] or 0.0),
-                      float(row["total"] or 0.0), float(row["mass"] or 0.0))
+    observed = ranks.observe(
+        observation,
+        F.sum(delta).alias("l1"), F.max(delta).alias("mx"), F.sum("rank").alias("total"),
+        F.sum(F.when(F.col("out_degree") == 0, F.col("rank"))).alias("mass"))
+    return observed, observation
+
+
+def _report(iteration: int, observation: Observation) -> StepReport:
+    row = observation.get
+    value = lambda key: float(row.get(key) or 0.0)
+    return StepReport(iteration, value("l1"), value("mx"), value("total"), value("mass"))
 
 
 def iterate(graph: RankGraph, ranks: DataFrame, iterations: int = 10,
@@ -205,16 +239,19 @@ def iterate(graph: RankGraph, ranks: DataFrame, iterations: int = 10,
     example a snapshot writer) sees each step's ranks.
     """
     reports: list[StepReport] = []
-    mass = dangling_mass(ranks) if dangling == REDISTRIBUTE else None
-    for i in range(first_iteration, first_iteration + iterations):
-        ranks = step(graph, ranks, damping, dangling, mass, n).checkpoint(eager=True)
-        report = _report(i, ranks)
-        reports.append(report)
-        mass = report.dangling_mass
-        if on_step is not None:
-            on_step(i, ranks)
-        if until_l1 is not None and report.l1_delta <= until_l1:
-            break
+    spark = ranks.sparkSession
+    with static_plans(spark):
+        mass = dangling_mass(ranks) if dangling == REDISTRIBUTE else None
+        for i in range(first_iteration, first_iteration + iterations):
+            observed, observation = _observed_step(step(graph, ranks, damping, dangling, mass, n))
+            ranks = observed.checkpoint(eager=True)
+            report = _report(i, observation)
+            reports.append(report)
+            mass = report.dangling_mass
+            if on_step is not None:
+                on_step(i, ranks)
+            if until_l1 is not None and report.l1_delta <= until_l1:
+                break
     return ranks, reports
 
 
