@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteorank import tables
+from meteorank.operators import approximate
 from meteorank.operators import graph as g
 from meteorank.operators import pagerank as pr
 from meteorank.operators import ranking
@@ -206,6 +207,19 @@ def pagerank_resume_job(spark: SparkSession, folder: str) -> DataFrame:
     return rank_jobs.pagerank_resume_job(rows, latest or 0, root, 10)
 
 
+def approx_top_inlinked_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """About the 100 most linked-to nodes from bounded per-task summaries."""
+    return approximate.top_inlinked_estimate(_adjacency(spark, folder), 100)
+
+
+def approx_graph_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated page, missing-page, node and dangling-node counts (within 2% at 99%)."""
+    counts = approximate.graph_counts_estimate(_adjacency(spark, folder))
+    return spark.createDataFrame(
+        [(counts["n_pages"], counts["n_missing"], counts["n_nodes"], counts["n_dangling"])],
+        "n_pages bigint, n_missing bigint, n_nodes bigint, n_dangling bigint")
+
+
 # Reference SQL (DuckDB dialect) stating what the queries above return, over views
 # named after the stored tables.  Tests run it on the same tables and compare.
 

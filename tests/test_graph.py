@@ -225,3 +225,40 @@ ORACLES = [
 def test_matches_reference_sql(spark, data_dir, query, sql, which):
     folder = str(data_dir / which)
     compare_with_sql(query(spark, folder), sql, folder, rel=1e-12)
+
+
+def test_heavy_hitter_bounds(spark):
+    from meteorank.operators.approximate import heavy_hitters
+    # Skewed made-up values: a few very frequent names and a long tail.
+    values = [f"hot{i}" for i in range(5) for _ in range(2000 - 300 * i)] + [f"t{i}" for i in range(20000)]
+    df = spark.createDataFrame([(v,) for v in values], "name string").repartition(5)
+    est = {r.name: r.n for r in heavy_hitters(df, capacity=64).collect()}
+    bound = len(values) / 65
+    for i in range(5):
+        true = 2000 - 300 * i
+        assert true - bound <= est[f"hot{i}"] <= true
+
+
+def test_approx_top_inlinked_within_bounds(spark, small):
+    approx = plans.approx_top_inlinked_pages(spark, small).collect()
+    exact = plans.graph_nodes(spark, small)
+    stats = {r.page: r.in_degree for r in
+             g.node_stats(g.distinct_rows(spark.read.parquet(f"{small}/adjacency.parquet"))).collect()}
+    total = sum(stats.values())
+    for r in approx:
+        assert abs(r.n_inlinks - stats[r.page]) <= 0.001 * total
+    hundredth = sorted(stats.values(), reverse=True)[99]
+    must = {p for p, d in stats.items() if d > hundredth + 0.002 * total}
+    assert must <= {r.page for r in approx}
+    assert [r.position for r in approx] == list(range(1, len(approx) + 1))
+    assert exact.count() > 0
+
+
+def test_approx_graph_counts(spark, small):
+    from meteorank.operators.approximate import graph_counts_estimate
+    adjacency = spark.read.parquet(f"{small}/adjacency.parquet")
+    exact = g.graph_counts(adjacency).first().asDict()
+    for rate in (1 / 64, 1.0):
+        est = graph_counts_estimate(adjacency, rate=rate)
+        for key, value in exact.items():
+            assert abs(est[key] - value) <= 0.02 * value
