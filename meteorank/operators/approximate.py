@@ -14,14 +14,20 @@
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteorank.operators.graph import distinct_rows, link_occurrences, with_positions
 
+# Executors may not have this package installed, so the functions that run there
+# are shipped with the task by value rather than imported by name.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DEFAULT_CAPACITY = 2048
 
 
