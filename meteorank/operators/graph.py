@@ -52,6 +52,18 @@ def edges_with_positions(rows: DataFrame) -> DataFrame:
     ).select("src", (F.col("offset") + F.col("p")).cast("int").alias("pos"), "dst")
 
 
+def adjacency_from_edges(pages: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(page, links)`` from ``(page)`` names and ``(src, pos, dst)`` edges: each page's
+    targets in ``pos`` order, and an empty list for a page without edges."""
+    lists = (edges.groupBy("src")
+             .agg(F.array_sort(F.collect_list(F.struct("pos", "dst"))).alias("pairs"))
+             .select(F.col("src").alias("page"),
+                     F.transform("pairs", lambda p: p["dst"]).alias("links")))
+    names = pages.select("page").distinct()
+    return (names.join(lists, "page", "left")
+            .select("page", F.coalesce("links", empty_links()).alias("links")))
+
+
 def node_stats(rows: DataFrame) -> DataFrame:
     """Per node: ``page``, ``is_missing``, ``out_degree`` and ``in_degree``.
 

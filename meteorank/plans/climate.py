@@ -22,9 +22,10 @@ def _readings(spark: SparkSession, folder: str, extra: list[str] | None = None)
     return tables.read_table(spark, folder, tables.READINGS, READING_COLS + (extra or []))
 
 
-def filter_elements(spark: SparkSession, folder: str) -> DataFrame:
-    """TMIN and TMAX rows of ``readings``, element compared exactly."""
-    return rd.filter_elements(_readings(spark, folder, ["source_file"]))
+def filter_elements(spark: SparkSession, folder: str,
+                    elements: tuple[str, ...] = ("TMIN", "TMAX")) -> DataFrame:
+    """Rows of ``readings`` whose element is one of ``elements``, compared exactly."""
+    return rd.filter_elements(_readings(spark, folder, ["source_file"]), elements)
 
 
 def valid_int_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,10 +143,11 @@ def rejected_temperature_readings(spark: SparkSession, folder: str) -> DataFrame
     return rejected
 
 
-def station_report_sink(spark: SparkSession, folder: str) -> DataFrame:
+def station_report_sink(spark: SparkSession, folder: str,
+                        layout: str = reports.MIN_MAX) -> DataFrame:
     """Truncated station means written as the text report and read back as lines."""
     path = new_work_path(spark, "station-report")
-    reports.write_station_report(station_mean_min_max(spark, folder), path)
+    reports.write_station_report(station_mean_min_max(spark, folder), path, layout)
     return reports.read_report(spark, path)
 
 

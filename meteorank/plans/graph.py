@@ -61,19 +61,26 @@ def degree_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return g.degree_distribution(_adjacency(spark, folder))
 
 
-def top_inlinked_pages(spark: SparkSession, folder: str) -> DataFrame:
-    return g.top_inlinked_pages(_adjacency(spark, folder), 100)
+def top_inlinked_pages(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+    return g.top_inlinked_pages(_adjacency(spark, folder), k)
 
 
-def sample_adjacency(spark: SparkSession, folder: str) -> DataFrame:
-    return g.sample_pages(_adjacency(spark, folder), fraction=0.01, seed=0)
+def sample_adjacency(spark: SparkSession, folder: str, fraction: float = 0.01,
+                     seed: int = 0) -> DataFrame:
+    """About ``fraction`` of the page names with all their rows; same seed, same sample."""
+    return g.sample_pages(_adjacency(spark, folder), fraction=fraction, seed=seed)
 
 
-def initial_ranks(spark: SparkSession, folder: str) -> DataFrame:
-    """Every node of the stored graph at ``1/N``."""
+def initial_ranks(spark: SparkSession, folder: str, count_missing: bool = True) -> DataFrame:
+    """Every node of the stored graph at ``1/N``; with ``count_missing=False`` pages get
+    one over the number of pages and missing pages 0."""
     stats = g.node_stats(g.distinct_rows(_adjacency(spark, folder)))
-    n = stats.count()
-    return stats.select("page", F.lit(1.0 / n if n else 0.0).alias("rank"))
+    counts = stats.agg(F.count(F.lit(1)).alias("n"),
+                       F.count_if(~F.col("is_missing")).alias("p")).first()
+    n = counts["n"] if count_missing else counts["p"]
+    share = F.lit(1.0 / n if n else 0.0)
+    rank = share if count_missing else F.when(F.col("is_missing"), F.lit(0.0)).otherwise(share)
+    return stats.select("page", rank.alias("rank"))
 
 
 def _adjacency_graph(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -158,14 +165,14 @@ def dangling_mass(spark: SparkSession, folder: str) -> DataFrame:
             .select("iteration", "mass", (F.col("mass") / F.col("n_nodes")).alias("share")))
 
 
-def top_k_pages(spark: SparkSession, folder: str) -> DataFrame:
+def top_k_pages(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
     _, rows = latest_snapshot(spark, folder)
-    return ranking.top_k_pages(rows, 100)
+    return ranking.top_k_pages(rows, k)
 
 
-def top_k_distinct_ranks(spark: SparkSession, folder: str) -> DataFrame:
+def top_k_distinct_ranks(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
     _, rows = latest_snapshot(spark, folder)
-    return ranking.top_k_distinct_ranks(rows, 100)
+    return ranking.top_k_distinct_ranks(rows, k)
 
 
 def adjacency_text_io(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,12 +193,12 @@ def rank_snapshot_io(spark: SparkSession, folder: str) -> DataFrame:
     return graph_text.read_snapshot(spark, root)
 
 
-def top_ranks_sink(spark: SparkSession, folder: str) -> DataFrame:
+def top_ranks_sink(spark: SparkSession, folder: str, layout: str = reports.SPACE) -> DataFrame:
     """The top 100 of the latest saved ranks written as one text file and read back."""
     _, rows = latest_snapshot(spark, folder)
     path = new_work_path(spark, "top-ranks")
-    reports.write_top_ranks(ranking.top_k_pages(rows, 100), path)
-    return reports.read_top_ranks(spark, path)
+    reports.write_top_ranks(ranking.top_k_pages(rows, 100), path, layout)
+    return reports.read_top_ranks(spark, path, layout)
 
 
 def pagerank_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -262,3 +262,25 @@ def test_approx_graph_counts(spark, small):
         est = graph_counts_estimate(adjacency, rate=rate)
         for key, value in exact.items():
             assert abs(est[key] - value) <= 0.02 * value
+
+
+def test_edges_round_trip(spark, small):
+    adjacency = spark.read.parquet(f"{small}/adjacency.parquet")
+    edges = plans.graph_edges(spark, small)
+    rebuilt = g.adjacency_from_edges(adjacency.select("page"), edges)
+    combined = {}
+    for r in g.distinct_rows(adjacency).collect():
+        combined.setdefault(r.page, []).append(list(r.links))
+    expected = {p: [x for links in sorted(lists) for x in links] for p, lists in combined.items()}
+    assert {r.page: list(r.links) for r in rebuilt.collect()} == expected
+
+
+def test_query_parameters(spark, small):
+    assert plans.top_k_pages(spark, small, k=5).count() == 5
+    assert plans.top_inlinked_pages(spark, small, k=7).count() == 7
+    ranks = plans.initial_ranks(spark, small, count_missing=False).collect()
+    assert abs(sum(r.rank for r in ranks) - 1.0) < 1e-9
+    assert min(r.rank for r in ranks) == 0.0
+    tuples = plans.top_ranks_sink(spark, small, layout="tuple").orderBy("position").collect()
+    assert [tuple(r) for r in tuples] == [tuple(r) for r in
+                                          plans.top_k_pages(spark, small).orderBy("position").collect()]
