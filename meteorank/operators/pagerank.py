@@ -23,10 +23,11 @@ Execution plan, built for graphs far larger than memory:
 * A source with very many links is split into chunks of at most ``chunk_size``
   edges (salting), so no single join task receives a hot page's whole list.
   Only such a page's rank row is replicated, once per chunk.
-* Each step shuffles one row per sending node (chunk) to the edges, aggregates
-  contributions per target with a map-side partial sum (popular targets cost one
-  partial row per task), and joins them to the ranks, which stay partitioned by
-  page.  The new ranks are checkpointed reliably, which cuts the lineage and
+* Ranks and edges share one partitioning key, so a normal source's rank meets its
+  edges without moving; only a hot source's extra chunk rows are exchanged.  Each
+  step then has one real shuffle: contributions, pre-summed per task (popular
+  targets cost one partial row per task), go to their target's partition, where
+  the ranks already lie.  The new ranks are checkpointed reliably, which cuts the lineage and
   survives executor loss.
 * Scalars (``N``, ``D`` and the convergence figures) are the only values brought
   to the driver; a step's figures are observed while the step is written, so they
@@ -56,8 +57,8 @@ DEFAULT_CHUNK_SIZE = 100_000
 class RankGraph:
     """A graph prepared for iteration.
 
-    ``nodes``: ``(page, is_page, out_degree, n_chunks)``, partitioned by page.
-    ``edges``: ``(src, chunk, dst, mult)``, partitioned by ``(src, chunk)``.
+    ``nodes``: ``(page, key, is_page, out_degree, n_chunks)``, partitioned by ``key``.
+    ``edges``: ``(skey, dkey, mult)``, partitioned by the source key ``skey``.
     """
 
     nodes: DataFrame
@@ -105,33 +106,56 @@ def prepare_graph(pages: DataFrame, links: DataFrame,
               .withColumn("n_chunks",
                           F.greatest(F.lit(1).cast("long"),
                                      F.ceil(F.col("out_degree") / F.lit(chunk_size)))))
-    names = (pages.select("page", F.lit(1).alias("is_page"))
-             .unionByName(links.select(F.col("src").alias("page"), F.lit(0).alias("is_page")))
-             .unionByName(links.select(F.col("dst").alias("page"), F.lit(0).alias("is_page")))
-             .groupBy("page").agg((F.max("is_page") == 1).alias("is_page")))
     # The one-time join of edges with their source's degree runs adaptively, so a
-    # source holding a large share of all links is split across tasks.
-    chunked = (edge_mult.join(degree.select("src", "n_chunks"), "src")
+    # source holding a large share of all links is split across tasks.  Everything
+    # else is derived from this one written table, so ``links`` is evaluated once.
+    chunked = (edge_mult.join(degree, "src")
                .select("src",
                        F.pmod(F.xxhash64("dst"), F.col("n_chunks")).alias("chunk"),
-                       "dst", "mult")
+                       "dst", "mult", "out_degree", "n_chunks")
                .checkpoint(eager=True))
+    degree = chunked.groupBy("src").agg(F.max("out_degree").alias("out_degree"),
+                                        F.max("n_chunks").alias("n_chunks"))
+    names = (pages.select("page", F.lit(1).alias("is_page"))
+             .unionByName(chunked.select(F.col("src").alias("page"), F.lit(0).alias("is_page")))
+             .unionByName(chunked.select(F.col("dst").alias("page"), F.lit(0).alias("is_page")))
+             .groupBy("page").agg((F.max("is_page") == 1).alias("is_page")))
     with static_plans(spark):
         nodes = (names.join(degree, names.page == degree.src, "left")
-                 .select("page", "is_page",
+                 .select("page", node_key(F.col("page")).alias("key"), "is_page",
                          F.coalesce("out_degree", F.lit(0).cast("long")).alias("out_degree"),
                          F.coalesce("n_chunks", F.lit(1).cast("long")).alias("n_chunks"))
-                 .repartition(p, "page")
-                 .sortWithinPartitions("page")
+                 .repartition(p, "key")
+                 .sortWithinPartitions("key")
                  .checkpoint(eager=True))
-        edges = (chunked.repartition(p, "src", "chunk")
-                 .sortWithinPartitions("src", "chunk")
+        edges = (chunked.select(node_key(F.col("src"), F.col("chunk")).alias("skey"),
+                                node_key(F.col("dst")).alias("dkey"), "mult")
+                 .repartition(p, "skey")
+                 .sortWithinPartitions("skey")
                  .checkpoint(eager=True))
 
     totals = nodes.agg(F.count(F.lit(1)).alias("n"), F.count_if("is_page").alias("p")).first()
     return RankGraph(nodes, edges, int(totals["n"]), int(totals["p"]), p)
 
 
+KEY_TYPE = "struct<name:string,chunk:bigint>"
+
+
+def node_key(name, chunk=None):
+    """The join key of a node, or of one chunk of a hot source: ``struct(name, chunk)``.
+
+    Ranks are keyed by ``(page, 0)``, a normal source's edges by ``(src, 0)`` and a
+    hot source's edges by ``(src, chunk)``.  So a normal node's rank row already lies
+    in the partition of its edges, and only a hot source's extra chunk rows move.
+    """
+    chunk = F.lit(0).cast("long") if chunk is None else chunk.cast("long")
+    # One explicit type, so keys built in different places compare without casts.
+    return F.struct(name.alias("name"), chunk.alias("chunk")).cast(KEY_TYPE)
+
+
+RANK_COLUMNS = ("page", "key", "rank", "out_degree", "n_chunks")
+
+
 def initial_ranks(graph: RankGraph, count_missing: bool = True) -> DataFrame:
     """Start ranks: ``1/N`` for every node, or with ``count_missing=False`` ``1/P`` for
     pages and 0 for missing pages."""
@@ -140,7 +164,7 @@ def initial_ranks(graph: RankGraph, count_missing: bool = True) -> DataFrame:
     else:
         rank = (F.when(F.col("is_page"), F.lit(1.0 / graph.n_pages)).otherwise(F.lit(0.0))
                 if graph.n_pages else F.lit(0.0))
-    return graph.nodes.select("page", rank.alias("rank"), "out_degree", "n_chunks")
+    return graph.nodes.select("page", "key", rank.alias("rank"), "out_degree", "n_chunks")
 
 
 def ranks_with_structure(graph: RankGraph, ranks: DataFrame) -> DataFrame:
@@ -148,23 +172,30 @@ def ranks_with_structure(graph: RankGraph, ranks: DataFrame) -> DataFrame:
 
     Nodes without a supplied rank start at 0.
     """
-    r = ranks.select(F.col("page").alias("r_page"), F.col("rank").alias("r_rank"))
-    return (graph.nodes.join(r, graph.nodes.page == r.r_page, "left")
-            .select("page", F.coalesce("r_rank", F.lit(0.0)).alias("rank"),
+    r = ranks.select(node_key(F.col("page")).alias("r_key"), F.col("rank").alias("r_rank"))
+    return (graph.nodes.join(r, graph.nodes.key == r.r_key, "left")
+            .select("page", "key", F.coalesce("r_rank", F.lit(0.0)).alias("rank"),
                     "out_degree", "n_chunks"))
 
 
 def incoming(graph: RankGraph, ranks: DataFrame) -> DataFrame:
-    """``(dst, incoming)``: rank flowing into each node that receives any."""
-    senders = (ranks.where(F.col("out_degree") > 0)
-               .select(F.col("page").alias("src"),
-                       F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_chunks") - 1))
-                       .alias("chunk"),
-                       (F.col("rank") / F.col("out_degree")).alias("share")))
+    """``(dkey, incoming)``: rank flowing into each node that receives any."""
+    share = (F.col("rank") / F.col("out_degree")).alias("share")
+    # Normal sources send from where their rank row lies; only the chunk rows of hot
+    # sources are exchanged.  The union keeps the edges' partitioning.
+    normal = (ranks.where((F.col("out_degree") > 0) & (F.col("n_chunks") == 1))
+              .select(F.col("key").alias("skey"), share))
+    hot = (ranks.where(F.col("n_chunks") > 1)
+           .select("page", share,
+                   F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_chunks") - 1))
+                   .alias("chunk"))
+           .select(node_key(F.col("page"), F.col("chunk")).alias("skey"), "share")
+           .repartition(graph.partitions, "skey"))
+    senders = normal.unionByName(hot)
     # A merge join keeps the edges where they lie; broadcasting them would resend the
     # largest table in every step.
-    return (graph.edges.hint("merge").join(senders, ["src", "chunk"])
-            .groupBy("dst")
+    return (graph.edges.hint("merge").join(senders, "skey")
+            .groupBy("dkey")
             .agg(F.sum(F.col("share") * F.col("mult")).alias("incoming")))
 
 
@@ -176,7 +207,7 @@ def dangling_mass(ranks: DataFrame) -> float:
 def step(graph: RankGraph, ranks: DataFrame, damping: float = DAMPING,
          dangling: str = REDISTRIBUTE, mass: float | None = None,
          n: int | None = None) -> DataFrame:
-    """One PageRank step.  ``ranks`` has ``(page, rank, out_degree, n_chunks)``.
+    """One PageRank step.  ``ranks`` has ``(page, key, rank, out_degree, n_chunks)``.
 
     The result keeps those columns plus ``prev_rank``; it is partitioned like the
     input ranks, so the join below needs no exchange on the ranks side.
@@ -195,8 +226,8 @@ def step(graph: RankGraph, ranks: DataFrame, damping: float = DAMPING,
         extra = F.lit(0.0)
     else:
         raise ValueError(f"unknown dangling mode {dangling!r}")
-    joined = ranks.join(flow, ranks.page == flow.dst, "left")
-    return joined.select("page", (base + F.lit(damping) * (inflow + extra)).alias("rank"),
+    joined = ranks.join(flow, ranks.key == flow.dkey, "left")
+    return joined.select("page", "key", (base + F.lit(damping) * (inflow + extra)).alias("rank"),
                          "out_degree", "n_chunks", F.col("rank").alias("prev_rank"))
 
 

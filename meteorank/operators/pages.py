@@ -130,8 +130,12 @@ def build_adjacency(lines: DataFrame, col: str = "line") -> DataFrame:
 
 def graph_input(lines: DataFrame, col: str = "line") -> tuple[DataFrame, DataFrame]:
     """``(pages, links)`` for PageRank straight from a dump, without collecting lists:
-    accepted page names and one ``(src, dst)`` row per link occurrence."""
-    accepted = accepted_pages(lines, col)
+    accepted page names and one ``(src, dst)`` row per link occurrence.
+
+    The parsed lines (names, hashes and link lists, no html) are checkpointed, so the
+    dump is decompressed and parsed once however often the graph is read.
+    """
+    accepted = accepted_pages(lines, col).checkpoint(eager=True)
     links = accepted.select(F.col("page").alias("src"), F.explode("links").alias("dst"))
     return accepted.select("page"), links
 
