@@ -12,9 +12,87 @@ pages).  Most reports here come from one aggregation per name
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Executors may not have this package installed, so the functions that run there
+# are shipped with the task by value rather than imported by name.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def partition_boundary_totals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For one range-sorted partition: the length totals of its first page
+    (``which`` 0) and, if different, of its last page (``which`` 1)."""
+    part = first = last = None
+    first_total = last_total = 0
+    for batch in batches:
+        if batch.empty:
+            continue
+        pages, lengths = batch["page"], batch["n"]
+        if part is None:
+            part, first = int(batch["part"].iloc[0]), pages.iloc[0]
+        first_total += int(lengths[pages == first].sum())
+        tail = pages.iloc[-1]
+        tail_total = int(lengths[pages == tail].sum())
+        if tail == last:
+            last_total += tail_total
+        else:
+            last, last_total = tail, tail_total
+    if part is None:
+        return
+    rows = [(part, 0, first, first_total)]
+    if last != first:
+        rows.append((part, 1, last, last_total))
+    yield pd.DataFrame(rows, columns=["part", "which", "page", "n"])
+
+
+def carries_from_boundaries(boundaries: list[tuple[int, int, str, int]]) -> dict[int, int]:
+    """For each partition, the length total its first page has in earlier partitions.
+
+    ``boundaries`` are ``(part, which, page, total)`` rows from
+    :func:`partition_boundary_totals` over a range-sorted table, so a page spanning
+    several partitions is the last page of each but the final one.
+    """
+    by_part: dict[int, list[tuple[str, int]]] = {}
+    for part, _, page, total in sorted(boundaries):
+        by_part.setdefault(part, []).append((page, total))
+    carry: dict[int, int] = {}
+    running_page, running = None, 0
+    for part in sorted(by_part):
+        (first, first_total), *rest = by_part[part]
+        carry[part] = running if first == running_page else 0
+        if rest:
+            running_page, running = rest[-1]
+        else:
+            running_page, running = first, carry[part] + first_total
+    return carry
+
+
+def running_offsets(carry: dict[int, int]):
+    """Per range-sorted partition: each row's offset, the total length of the same
+    page's rows before it, earlier partitions (``carry``) included."""
+    def compute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        page, total = None, 0
+        for batch in batches:
+            if batch.empty:
+                continue
+            pages, lengths = batch["page"], batch["n"]
+            if page is None:
+                page, total = pages.iloc[0], carry.get(int(batch["part"].iloc[0]), 0)
+            group = pages.ne(pages.shift()).cumsum()
+            before = lengths.groupby(group).cumsum() - lengths
+            carried = total if pages.iloc[0] == page else 0
+            offsets = before + (group == 1) * carried
+            page, total = pages.iloc[-1], int(offsets.iloc[-1] + lengths.iloc[-1])
+            yield pd.DataFrame({"page": pages, "links": batch["links"],
+                                "offset": offsets.astype("int64")})
+    return compute
+
 
 def empty_links():
     """An empty ``array<string>`` literal."""
@@ -39,16 +117,26 @@ def edges_with_positions(rows: DataFrame) -> DataFrame:
     A page's list is the concatenation of its distinct rows' lists in ascending
     order of the lists (element by element, a prefix first); ``pos`` counts from 0
     across the whole concatenation.
+
+    The offsets are a prefix sum of list lengths within each page, computed so that
+    a page with a very large number of rows is still spread over many tasks: the
+    rows are range-sorted by ``(page, links)`` and written once; each partition sums
+    its lengths locally; and a page that continues from earlier partitions receives
+    their total as a carry.  Only two boundary totals per partition reach the
+    driver.
     """
-    nonempty = rows.where(F.size("links") > 0)
-    before = Window.partitionBy("page").orderBy("links").rowsBetween(
-        Window.unboundedPreceding, -1)
-    with_offset = nonempty.withColumn(
-        "offset", F.coalesce(F.sum(F.size("links")).over(before), F.lit(0)))
-    return with_offset.select(
-        F.col("page").alias("src"),
-        F.posexplode("links").alias("p", "dst"),
-        "offset",
+    sorted_rows = (rows.where(F.size("links") > 0)
+                   .select("page", "links", F.size("links").cast("long").alias("n"))
+                   .orderBy("page", "links")
+                   .withColumn("part", F.spark_partition_id())
+                   .checkpoint(eager=True))
+    boundaries = sorted_rows.select("part", "page", "n").mapInPandas(
+        partition_boundary_totals, "part int, which int, page string, n long").collect()
+    carry = carries_from_boundaries([tuple(r) for r in boundaries])
+    offsets = sorted_rows.select("part", "page", "links", "n").mapInPandas(
+        running_offsets(carry), "page string, links array<string>, offset long")
+    return offsets.select(
+        F.col("page").alias("src"), F.posexplode("links").alias("p", "dst"), "offset",
     ).select("src", (F.col("offset") + F.col("p")).cast("int").alias("pos"), "dst")
 
 

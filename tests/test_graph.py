@@ -284,3 +284,28 @@ def test_query_parameters(spark, small):
     tuples = plans.top_ranks_sink(spark, small, layout="tuple").orderBy("position").collect()
     assert [tuple(r) for r in tuples] == [tuple(r) for r in
                                           plans.top_k_pages(spark, small).orderBy("position").collect()]
+
+
+def test_edge_positions_with_a_hot_page(spark):
+    # Made-up rows: one page on many distinct rows spread over several partitions.
+    rows = [("hot", [f"x{i:04d}", f"y{i % 7}"][: 1 + i % 2]) for i in range(3000)]
+    rows += [("a", ["b", "c"]), ("a", ["b"]), ("z", ["hot"]), ("hot", [])]
+    df = spark.createDataFrame(rows, "page string, links array<string>").repartition(7)
+    expected = []
+    for page in sorted({p for p, _ in rows}):
+        lists = sorted({tuple(l) for p, l in rows if p == page})
+        flat = [x for links in lists for x in links]
+        expected += [(page, i, d) for i, d in enumerate(flat)]
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    try:
+        got = g.edges_with_positions(g.distinct_rows(df)).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert sorted(tuple(r) for r in got) == sorted(expected)
+
+
+def test_carries_from_boundaries():
+    # Partitions: [a a | a b | b | b c] with totals per boundary page.
+    bounds = [(0, 0, "a", 5), (1, 0, "a", 2), (1, 1, "b", 3), (2, 0, "b", 4),
+              (3, 0, "b", 1), (3, 1, "c", 6)]
+    assert g.carries_from_boundaries(bounds) == {0: 0, 1: 5, 2: 3, 3: 7}
