@@ -81,12 +81,21 @@ def split_temperature_readings(readings: DataFrame) -> tuple[DataFrame, DataFram
     return clean, rejected
 
 
+def row_copies(df: DataFrame) -> DataFrame:
+    """Distinct rows (nulls equal to nulls) with their number of ``copies``.
+
+    Almost every row is distinct, so a map-side partial count would shrink nothing:
+    rows are hash-partitioned on all columns and counted once after the exchange.
+    Hashing whole rows also spreads a station that holds many of them.
+    """
+    cols = df.columns
+    return df.repartition(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+
+
 def duplicate_readings(readings: DataFrame) -> DataFrame:
     """Groups of rows equal in every column (nulls equal to nulls) that occur more than
     once, with their number of ``copies``."""
-    cols = readings.columns
-    return (readings.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-            .where(F.col("copies") > 1))
+    return row_copies(readings).where(F.col("copies") > 1)
 
 
 def late_readings(readings: DataFrame) -> DataFrame:
@@ -102,11 +111,9 @@ def reading_quality_by_file(readings: DataFrame) -> DataFrame:
     and repeated rows (rows minus distinct rows).
 
     Rows are first collapsed to distinct rows with their multiplicity, so the report
-    needs one shuffle on whole rows and a second on the already small per-file
-    partial counts.
+    needs one shuffle on whole rows and a second on the small per-file partial counts.
     """
-    cols = readings.columns
-    distinct_rows = readings.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    distinct_rows = row_copies(readings)
     is_temp = F.col("element").isin(list(TEMPERATURE_ELEMENTS))
     reason = rejection_reason()
     obs_year = year_value("obs_date")

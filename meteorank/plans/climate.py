@@ -8,7 +8,6 @@ a query uses, so Parquet reads nothing else.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meteorank import tables
 from meteorank.operators import climate, readings as rd

@@ -4,7 +4,6 @@ dump's lines)."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meteorank import tables
 from meteorank.operators import pages as pg
