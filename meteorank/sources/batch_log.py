@@ -1,0 +1,73 @@
+"""A table maintained by micro-batches: a compacted base plus one delta per batch.
+
+Layout under ``root``: ``deltas/version=<b>`` holds batch ``b``'s own rows,
+already merged within the batch; ``base/version=<n>`` holds everything of
+batches before ``n``.  A batch writes only its delta, so its cost follows the
+batch, not the table.  Every ``compact_every`` batches a new base is written
+from the previous base and the deltas since.  Readers take the latest base and
+the deltas after it and merge them.
+
+Both kinds of folder are versioned tables (:mod:`meteorank.sources.versioned`),
+so a batch replayed after a crash finds its delta, or its base, already
+committed and writes nothing twice.
+
+Two merge rules: *additive* (``values`` given) sums those columns per key;
+*distinct* keeps one row per key.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from meteorank.sources import versioned
+
+
+@dataclass(frozen=True)
+class BatchLog:
+    root: str
+    schema: T.StructType
+    keys: Sequence[str]
+    values: Sequence[str] = ()
+    compact_every: int = 10
+
+    @property
+    def _deltas(self) -> str:
+        return f"{self.root.rstrip('/')}/deltas"
+
+    @property
+    def _bases(self) -> str:
+        return f"{self.root.rstrip('/')}/base"
+
+    def merge(self, df: DataFrame) -> DataFrame:
+        """Collapse rows per key by the log's rule."""
+        if self.values:
+            return df.groupBy(*self.keys).agg(
+                *[F.sum(v).cast(self.schema[v].dataType).alias(v) for v in self.values])
+        return df.dropDuplicates(list(self.keys))
+
+    def append(self, batch: DataFrame, batch_id: int) -> None:
+        """Record micro-batch ``batch_id``; compact when its turn comes."""
+        rows = self.merge(batch.select(*self.schema.fieldNames()))
+        versioned.commit(rows, self._deltas, version=batch_id)
+        if (batch_id + 1) % self.compact_every == 0:
+            compacted = self.read(batch.sparkSession, upto=batch_id)
+            versioned.commit(compacted, self._bases, version=batch_id + 1)
+
+    def read(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        """The merged table as of batch ``upto`` (default: every committed batch)."""
+        base = versioned.current_version(
+            spark, self._bases, at_most=None if upto is None else upto + 1)
+        start = base[0] if base else 0
+        deltas: dict[int, str] = {}
+        for n, path in versioned.committed_versions(spark, self._deltas):
+            if n >= start and (upto is None or n <= upto):
+                deltas.setdefault(n, path)
+        paths = ([base[1]] if base else []) + [deltas[n] for n in sorted(deltas)]
+        if not paths:
+            return spark.createDataFrame([], self.schema)
+        return self.merge(spark.read.schema(self.schema).parquet(*paths))

@@ -1,11 +1,12 @@
 """Structured Streaming jobs over arriving reading files and dump files.
 
 Every job keeps its progress in a streaming checkpoint, so a stopped job resumes
-with the next unprocessed file.  Results live in versioned tables
-(:mod:`meteorank.sources.versioned`): micro-batch ``b`` reads the state as of
-version ``b`` at most, merges its own rows and commits version ``b + 1``.  A
-batch replayed after a crash therefore rebuilds the same version, or finds it
-already committed, and no row is counted twice.
+with the next unprocessed file.  Results live in batch logs
+(:mod:`meteorank.sources.batch_log`): micro-batch ``b`` writes only its own,
+already merged rows as delta ``b``, and a compacted base is written every few
+batches.  A batch replayed after a crash finds its delta already committed, so
+no row is counted twice, and a batch's cost follows its own size rather than the
+size of the stored table.
 
 Additive results (sums, counts) merge by adding per key; the link graph merges
 by keeping distinct ``(page, line hash)`` entries.  Late readings simply add
@@ -14,8 +15,6 @@ into their own, earlier year.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,7 +24,7 @@ from meteorank import tables
 from meteorank.functions.values import TMAX, float_value
 from meteorank.operators import climate, pages as pg
 from meteorank.operators.readings import split_temperature_readings
-from meteorank.sources import versioned
+from meteorank.sources.batch_log import BatchLog
 
 TMAX_TOTALS = T.StructType([
     T.StructField("station_id", T.StringType()),
@@ -45,24 +44,21 @@ ACCEPTED_LINES = T.StructType([
 ])
 
 
-def additive_merge(batch: DataFrame, store_root: str, keys: Sequence[str],
-                   values: Sequence[str], schema: T.StructType, batch_id: int) -> None:
-    """Add ``batch``'s values per key into the store's state as of ``batch_id``."""
-    spark = batch.sparkSession
-    base = versioned.read_current(spark, store_root, schema, at_most=batch_id)
-    cols = [*keys, *values]
-    merged = (base.select(*cols).unionByName(batch.select(*cols))
-              .groupBy(*keys).agg(*[F.sum(v).cast(schema[v].dataType).alias(v) for v in values]))
-    versioned.commit(merged, store_root, version=batch_id + 1)
+def tmax_log(store_root: str) -> BatchLog:
+    return BatchLog(store_root, TMAX_TOTALS, ("station_id",), ("total", "n"))
+
+
+def summary_log(store_root: str) -> BatchLog:
+    return BatchLog(store_root, tables.YEAR_SUMMARY_SCHEMA, ("station_id", "year"),
+                    tuple(climate.SUMMARY_COLUMNS))
 
 
-def distinct_merge(batch: DataFrame, store_root: str, keys: Sequence[str],
-                   schema: T.StructType, batch_id: int) -> None:
-    """Union ``batch`` into the store's state as of ``batch_id``, one row per key."""
-    spark = batch.sparkSession
-    base = versioned.read_current(spark, store_root, schema, at_most=batch_id)
-    merged = base.unionByName(batch.select(*schema.fieldNames())).dropDuplicates(list(keys))
-    versioned.commit(merged, store_root, version=batch_id + 1)
+def status_log(store_root: str) -> BatchLog:
+    return BatchLog(store_root, STATUS_COUNTS, ("status",), ("n_lines",))
+
+
+def adjacency_log(store_root: str) -> BatchLog:
+    return BatchLog(store_root, ACCEPTED_LINES, ("page", "line_hash"))
 
 
 def _reading_stream(spark: SparkSession, source: str, schema: T.StructType,
@@ -97,14 +93,14 @@ def station_tmax_means_stream(spark: SparkSession, source: str, schema: T.Struct
                   .where(F.col("value").isNotNull())
                   .groupBy("station_id")
                   .agg(F.sum("value").alias("total"), F.count(F.lit(1)).alias("n")))
-        additive_merge(totals, store_root, ["station_id"], ["total", "n"], TMAX_TOTALS, batch_id)
+        tmax_log(store_root).append(totals, batch_id)
 
     return _start(_reading_stream(spark, source, schema, files_per_batch), upsert, checkpoint,
                   available_now)
 
 
 def read_station_tmax_means(spark: SparkSession, store_root: str) -> DataFrame:
-    totals = versioned.read_current(spark, store_root, TMAX_TOTALS)
+    totals = tmax_log(store_root).read(spark)
     return totals.select("station_id", (F.col("total") / F.col("n")).alias("mean_tmax"))
 
 
@@ -113,18 +109,15 @@ def station_summaries_stream(spark: SparkSession, source: str, schema: T.StructT
                              files_per_batch: int | None = None,
                              available_now: bool = True) -> StreamingQuery:
     """Upsert each batch's station-year sums and counts into the stored summaries."""
-    keys = ["station_id", "year"]
-
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        additive_merge(climate.station_year_summaries(batch), store_root, keys,
-                       list(climate.SUMMARY_COLUMNS), tables.YEAR_SUMMARY_SCHEMA, batch_id)
+        summary_log(store_root).append(climate.station_year_summaries(batch), batch_id)
 
     return _start(_reading_stream(spark, source, schema, files_per_batch), upsert, checkpoint,
                   available_now)
 
 
 def read_station_year_summaries(spark: SparkSession, store_root: str) -> DataFrame:
-    return versioned.read_current(spark, store_root, tables.YEAR_SUMMARY_SCHEMA)
+    return summary_log(store_root).read(spark)
 
 
 def read_station_series(spark: SparkSession, store_root: str) -> DataFrame:
@@ -156,13 +149,13 @@ def page_parse_status_stream(spark: SparkSession, source: str, store_root: str,
     def upsert(batch: DataFrame, batch_id: int) -> None:
         counts = (pg.parse_status(batch).groupBy("status")
                   .agg(F.count(F.lit(1)).alias("n_lines")))
-        additive_merge(counts, store_root, ["status"], ["n_lines"], STATUS_COUNTS, batch_id)
+        status_log(store_root).append(counts, batch_id)
 
     return _start(_dump_stream(spark, source, files_per_batch), upsert, checkpoint, available_now)
 
 
 def read_status_counts(spark: SparkSession, store_root: str) -> DataFrame:
-    return versioned.read_current(spark, store_root, STATUS_COUNTS)
+    return status_log(store_root).read(spark)
 
 
 def build_adjacency_stream(spark: SparkSession, source: str, store_root: str,
@@ -171,12 +164,11 @@ def build_adjacency_stream(spark: SparkSession, source: str, store_root: str,
     """Grow the stored link graph as dump files arrive: each accepted line's links are
     kept once per ``(page, line hash)``."""
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        distinct_merge(pg.accepted_pages(batch), store_root, ["page", "line_hash"],
-                       ACCEPTED_LINES, batch_id)
+        adjacency_log(store_root).append(pg.accepted_pages(batch), batch_id)
 
     return _start(_dump_stream(spark, source, files_per_batch), upsert, checkpoint, available_now)
 
 
 def read_adjacency(spark: SparkSession, store_root: str) -> DataFrame:
     """The adjacency list as of the latest committed batch."""
-    return pg.combine_link_lists(versioned.read_current(spark, store_root, ACCEPTED_LINES))
+    return pg.combine_link_lists(adjacency_log(store_root).read(spark))

@@ -10,6 +10,7 @@ from meteorank import tables
 from meteorank.operators import climate
 from meteorank.plans import station_jobs
 from meteorank.sources import versioned
+from meteorank.sources.batch_log import BatchLog
 from meteorank.streaming import jobs as streams
 from helpers import assert_same_rows
 
@@ -50,15 +51,27 @@ def test_upsert_in_two_batches_equals_one(spark, small, scratch):
 
 def test_replayed_batch_counts_once(spark, scratch):
     root = f"{scratch}/store"
-    batch = spark.createDataFrame([("S", 2.0, 1)], streams.TMAX_TOTALS)
-    streams.additive_merge(batch, root, ["station_id"], ["total", "n"], streams.TMAX_TOTALS, 0)
-    streams.additive_merge(batch, root, ["station_id"], ["total", "n"], streams.TMAX_TOTALS, 1)
-    # Batch 1 replayed after a crash: it rebuilds from version 1, not from version 2.
-    streams.additive_merge(batch, root, ["station_id"], ["total", "n"], streams.TMAX_TOTALS, 1)
-    row = streams.read_station_tmax_means(spark, root).first()
-    assert tuple(row) == ("S", 2.0)
-    totals = versioned.read_current(spark, root, streams.TMAX_TOTALS).first()
-    assert (totals.total, totals.n) == (4.0, 2)
+    log = BatchLog(root, streams.TMAX_TOTALS, ("station_id",), ("total", "n"), compact_every=2)
+    batch = spark.createDataFrame([("S", 2.0, 1), ("S", 1.0, 1)], streams.TMAX_TOTALS)
+    log.append(batch, 0)
+    log.append(batch, 1)
+    # Batch 1 replayed after a crash, then more batches with compactions between.
+    log.append(batch, 1)
+    for b in range(2, 5):
+        log.append(batch, b)
+    totals = log.read(spark).first()
+    assert (totals.total, totals.n) == (15.0, 10)
+    assert tuple(log.read(spark, upto=2).first()) == ("S", 9.0, 6)
+    assert tuple(streams.read_station_tmax_means(spark, root).first()) == ("S", 1.5)
+
+
+def test_distinct_log(spark, scratch):
+    log = BatchLog(f"{scratch}/adj", streams.ACCEPTED_LINES, ("page", "line_hash"), compact_every=3)
+    rows = [("P", "h1", ["a"]), ("P", "h2", ["b"]), ("Q", "h1", [])]
+    for b, row in enumerate(rows + rows):
+        log.append(spark.createDataFrame([row], streams.ACCEPTED_LINES), b)
+    assert sorted((r.page, r.line_hash) for r in log.read(spark).collect()) == [
+        ("P", "h1"), ("P", "h2"), ("Q", "h1")]
 
 
 def test_stream_restart_resumes(spark, scratch):
