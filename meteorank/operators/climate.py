@@ -173,6 +173,18 @@ def incomplete_station_years(readings: DataFrame) -> DataFrame:
                     (F.col("min_count") + F.col("max_count")).alias("n_present")))
 
 
+def exact_station_count_by_year(readings: DataFrame) -> DataFrame:
+    """Distinct reporting stations per observation year, of any element.
+
+    Distinct ``(year, station)`` pairs are formed first with a partial step, so a
+    station with many readings costs one row per task and year.
+    """
+    pairs = (readings.withColumn("year", year_value("obs_date"))
+             .where(F.col("year").isNotNull())
+             .select("year", "station_id").distinct())
+    return pairs.groupBy("year").agg(F.count(F.lit(1)).alias("n_stations"))
+
+
 def station_count_by_year(readings: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     """Approximate distinct reporting stations per observation year (HyperLogLog++).
 

@@ -35,3 +35,21 @@ def top_k_distinct_ranks(ranks: DataFrame, k: int = 100) -> DataFrame:
     order = [F.col("rank").desc()]
     top = per_rank.orderBy(*order).limit(k)
     return with_positions(top, *order).select("position", "rank", "page")
+
+
+def rank_changes(before: DataFrame, after: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` nodes whose rank moved most between two ``(page, rank)`` tables.
+
+    A node present in only one table counts as rank 0 in the other.  Ordered by the
+    absolute change descending, then page.
+    """
+    b = before.select("page", F.col("rank").alias("rank_before"))
+    a = after.select("page", F.col("rank").alias("rank_after"))
+    joined = (b.join(a, "page", "full_outer")
+              .select("page", F.coalesce("rank_before", F.lit(0.0)).alias("rank_before"),
+                      F.coalesce("rank_after", F.lit(0.0)).alias("rank_after"))
+              .withColumn("change", F.col("rank_after") - F.col("rank_before")))
+    order = [F.abs(F.col("change")).desc(), F.col("page").asc()]
+    top = joined.orderBy(*order).limit(k)
+    return with_positions(top, *order).select(
+        "position", "page", "rank_before", "rank_after", "change")

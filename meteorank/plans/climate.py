@@ -111,6 +111,12 @@ def approx_station_count_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return climate.station_count_by_year(df)
 
 
+def station_count_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact distinct stations per observation year."""
+    df = tables.read_table(spark, folder, tables.READINGS, ["station_id", "obs_date"])
+    return climate.exact_station_count_by_year(df)
+
+
 def duplicate_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of ``readings`` that occur more than once, with their number of copies."""
     return rd.duplicate_readings(tables.read_table(spark, folder, tables.READINGS))
@@ -320,3 +326,9 @@ SELECT source_file,
   CAST(sum(copies - 1) AS BIGINT) AS n_repeated
 FROM j GROUP BY source_file
 """
+
+STATION_COUNT_BY_YEAR_SQL = f"""
+SELECT year, count(DISTINCT station_id) AS n_stations
+FROM (SELECT station_id, {_YEAR_OF.format(c='obs_date')} AS year FROM readings) r
+WHERE year IS NOT NULL GROUP BY year
+"""

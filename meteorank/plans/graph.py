@@ -227,6 +227,18 @@ def approx_graph_counts(spark: SparkSession, folder: str) -> DataFrame:
         "n_pages bigint, n_missing bigint, n_nodes bigint, n_dangling bigint")
 
 
+def rank_changes(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+    """The nodes whose saved rank moved most between the two latest saved iterations."""
+    rows = _snapshot_rows(spark, folder)
+    latest = [r[0] for r in rows.select("iteration").distinct()
+              .orderBy(F.col("iteration").desc()).limit(2).collect()]
+    if len(latest) < 2:
+        return ranking.rank_changes(rows.select("page", "rank").limit(0),
+                                    rows.select("page", "rank").limit(0), k)
+    pick = lambda i: rows.where(F.col("iteration") == F.lit(i)).select("page", "rank")
+    return ranking.rank_changes(pick(latest[1]), pick(latest[0]), k)
+
+
 # Reference SQL (DuckDB dialect) stating what the queries above return, over views
 # named after the stored tables.  Tests run it on the same tables and compare.
 
@@ -331,3 +343,15 @@ ORDER BY rank DESC LIMIT 100
 ADJACENCY_TEXT_IO_SQL = "SELECT page, coalesce(links, []::VARCHAR[]) AS links FROM adjacency"
 
 RANK_SNAPSHOT_IO_SQL = _LATEST
+
+RANK_CHANGES_SQL = """
+WITH it AS (SELECT DISTINCT iteration FROM rank_snapshots ORDER BY iteration DESC LIMIT 2),
+b AS (SELECT page, rank FROM rank_snapshots WHERE iteration = (SELECT min(iteration) FROM it)),
+a AS (SELECT page, rank FROM rank_snapshots WHERE iteration = (SELECT max(iteration) FROM it)),
+j AS (SELECT coalesce(a.page, b.page) AS page, coalesce(b.rank, 0.0) AS rank_before,
+             coalesce(a.rank, 0.0) AS rank_after
+      FROM b FULL OUTER JOIN a ON a.page = b.page)
+SELECT CAST(row_number() OVER (ORDER BY abs(rank_after - rank_before) DESC, page) AS INTEGER) AS position,
+       page, rank_before, rank_after, rank_after - rank_before AS change
+FROM j ORDER BY abs(rank_after - rank_before) DESC, page LIMIT 100
+"""

@@ -132,6 +132,7 @@ ORACLES = [
     (plans.late_readings, plans.LATE_READINGS_SQL),
     (plans.rejected_temperature_readings, plans.REJECTED_TEMPERATURE_READINGS_SQL),
     (plans.reading_quality_by_file, plans.READING_QUALITY_BY_FILE_SQL),
+    (plans.station_count_by_year, plans.STATION_COUNT_BY_YEAR_SQL),
 ]
 
 

@@ -217,6 +217,7 @@ ORACLES = [
     (plans.top_k_distinct_ranks, plans.TOP_K_DISTINCT_RANKS_SQL),
     (plans.adjacency_text_io, plans.ADJACENCY_TEXT_IO_SQL),
     (plans.rank_snapshot_io, plans.RANK_SNAPSHOT_IO_SQL),
+    (plans.rank_changes, plans.RANK_CHANGES_SQL),
 ]
 
 
