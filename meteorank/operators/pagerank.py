@@ -66,6 +66,7 @@ class RankGraph:
     n_nodes: int
     n_pages: int
     partitions: int
+    has_hot_sources: bool = True
 
 
 def _partitions(spark: SparkSession) -> int:
@@ -134,8 +135,10 @@ def prepare_graph(pages: DataFrame, links: DataFrame,
                  .sortWithinPartitions("skey")
                  .checkpoint(eager=True))
 
-    totals = nodes.agg(F.count(F.lit(1)).alias("n"), F.count_if("is_page").alias("p")).first()
-    return RankGraph(nodes, edges, int(totals["n"]), int(totals["p"]), p)
+    totals = nodes.agg(F.count(F.lit(1)).alias("n"), F.count_if("is_page").alias("p"),
+                       F.max("n_chunks").alias("chunks")).first()
+    return RankGraph(nodes, edges, int(totals["n"]), int(totals["p"]), p,
+                     bool((totals["chunks"] or 1) > 1))
 
 
 KEY_TYPE = "struct<name:string,chunk:bigint>"
@@ -185,13 +188,15 @@ def incoming(graph: RankGraph, ranks: DataFrame) -> DataFrame:
     # sources are exchanged.  The union keeps the edges' partitioning.
     normal = (ranks.where((F.col("out_degree") > 0) & (F.col("n_chunks") == 1))
               .select(F.col("key").alias("skey"), share))
-    hot = (ranks.where(F.col("n_chunks") > 1)
-           .select("page", share,
-                   F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_chunks") - 1))
-                   .alias("chunk"))
-           .select(node_key(F.col("page"), F.col("chunk")).alias("skey"), "share")
-           .repartition(graph.partitions, "skey"))
-    senders = normal.unionByName(hot)
+    senders = normal
+    if graph.has_hot_sources:
+        hot = (ranks.where(F.col("n_chunks") > 1)
+               .select("page", share,
+                       F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_chunks") - 1))
+                       .alias("chunk"))
+               .select(node_key(F.col("page"), F.col("chunk")).alias("skey"), "share")
+               .repartition(graph.partitions, "skey"))
+        senders = normal.unionByName(hot)
     # A merge join keeps the edges where they lie; broadcasting them would resend the
     # largest table in every step.
     return (graph.edges.hint("merge").join(senders, "skey")
