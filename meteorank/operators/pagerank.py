@@ -121,6 +121,7 @@ def prepare_graph(pages: DataFrame, links: DataFrame,
              .unionByName(chunked.select(F.col("src").alias("page"), F.lit(0).alias("is_page")))
              .unionByName(chunked.select(F.col("dst").alias("page"), F.lit(0).alias("is_page")))
              .groupBy("page").agg((F.max("is_page") == 1).alias("is_page")))
+    totals = Observation(f"pagerank-graph-{uuid.uuid4().hex}")
     with static_plans(spark):
         nodes = (names.join(degree, names.page == degree.src, "left")
                  .select("page", node_key(F.col("page")).alias("key"), "is_page",
@@ -128,6 +129,8 @@ def prepare_graph(pages: DataFrame, links: DataFrame,
                          F.coalesce("n_chunks", F.lit(1).cast("long")).alias("n_chunks"))
                  .repartition(p, "key")
                  .sortWithinPartitions("key")
+                 .observe(totals, F.count(F.lit(1)).alias("n"), F.count_if("is_page").alias("p"),
+                          F.max("n_chunks").alias("chunks"))
                  .checkpoint(eager=True))
         edges = (chunked.select(node_key(F.col("src"), F.col("chunk")).alias("skey"),
                                 node_key(F.col("dst")).alias("dkey"), "mult")
@@ -135,10 +138,9 @@ def prepare_graph(pages: DataFrame, links: DataFrame,
                  .sortWithinPartitions("skey")
                  .checkpoint(eager=True))
 
-    totals = nodes.agg(F.count(F.lit(1)).alias("n"), F.count_if("is_page").alias("p"),
-                       F.max("n_chunks").alias("chunks")).first()
-    return RankGraph(nodes, edges, int(totals["n"]), int(totals["p"]), p,
-                     bool((totals["chunks"] or 1) > 1))
+    counts = totals.get
+    return RankGraph(nodes, edges, int(counts.get("n") or 0), int(counts.get("p") or 0), p,
+                     bool((counts.get("chunks") or 1) > 1))
 
 
 KEY_TYPE = "struct<name:string,chunk:bigint>"
