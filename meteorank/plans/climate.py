@@ -174,7 +174,7 @@ def reading_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{root}/quarantine")
 
 
-# Reference SQL (DuckDB dialect) stating what the queries above return, over views
+# Expected-result SQL (DuckDB dialect) stating what the queries above return, over views
 # named after the stored tables.  Tests run it on the same tables and compare.
 
 _COUNTED = """

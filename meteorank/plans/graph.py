@@ -239,7 +239,7 @@ def rank_changes(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
     return ranking.rank_changes(pick(latest[1]), pick(latest[0]), k)
 
 
-# Reference SQL (DuckDB dialect) stating what the queries above return, over views
+# Expected-result SQL (DuckDB dialect) stating what the queries above return, over views
 # named after the stored tables.  Tests run it on the same tables and compare.
 
 _DISTINCT_ROWS = """

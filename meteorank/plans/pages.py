@@ -56,7 +56,7 @@ def write_quarantine(clean: DataFrame, rejected: DataFrame, clean_path: str,
     rejected.write.parquet(quarantine_path)
 
 
-# Reference SQL (DuckDB dialect) over the stored ``page_dump`` view.
+# Expected-result SQL (DuckDB dialect) over the stored ``page_dump`` view.
 
 SCAN_PAGE_DUMP_SQL = """
 SELECT substr(line, 1, instr(line, ':') - 1) AS page, substr(line, instr(line, ':') + 1) AS html

@@ -1,4 +1,4 @@
-"""Comparison helpers for tests: run reference SQL on DuckDB over the same Parquet
+"""Comparison helpers for tests: run expected-result SQL on DuckDB over the same Parquet
 tables and compare row multisets, with a relative tolerance for doubles."""
 
 from __future__ import annotations

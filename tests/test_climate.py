@@ -1,4 +1,4 @@
-"""Climate operators: hand-checked golden rows, odd values, and the reference SQL
+"""Climate operators: hand-checked golden rows, odd values, and the expected-result SQL
 on the stored tables."""
 
 from __future__ import annotations
@@ -115,7 +115,7 @@ def test_secondary_sort_layout(spark, small):
     assert df.count() == plans.station_year_means(spark, small).count()
 
 
-ORACLES = [
+SQL_CHECKS = [
     (plans.station_summaries, plans.STATION_SUMMARIES_SQL),
     (plans.station_year_summaries, plans.STATION_YEAR_SUMMARIES_SQL),
     (plans.station_mean_min_max, plans.STATION_MEAN_MIN_MAX_SQL),
@@ -136,9 +136,9 @@ ORACLES = [
 ]
 
 
-@pytest.mark.parametrize("query,sql", ORACLES, ids=[q.__name__ for q, _ in ORACLES])
+@pytest.mark.parametrize("query,sql", SQL_CHECKS, ids=[q.__name__ for q, _ in SQL_CHECKS])
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_dir, query, sql, which):
+def test_matches_expected_sql(spark, data_dir, query, sql, which):
     folder = str(data_dir / which)
     compare_with_sql(query(spark, folder), sql, folder)
 

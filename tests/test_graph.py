@@ -1,5 +1,5 @@
 """Link-graph tables and PageRank: a hand-checked graph, brute-force ranks with
-NumPy, and the reference SQL on the stored tables."""
+NumPy, and the expected-result SQL on the stored tables."""
 
 from __future__ import annotations
 
@@ -201,7 +201,7 @@ def test_adjacency_text_refuses_bad_names(spark, scratch):
         graph_text.write_adjacency_text(bad, f"{scratch}/adj")
 
 
-ORACLES = [
+SQL_CHECKS = [
     (plans.graph_nodes, plans.GRAPH_NODES_SQL),
     (plans.graph_edges, plans.GRAPH_EDGES_SQL),
     (plans.missing_pages, plans.MISSING_PAGES_SQL),
@@ -221,9 +221,9 @@ ORACLES = [
 ]
 
 
-@pytest.mark.parametrize("query,sql", ORACLES, ids=[q.__name__ for q, _ in ORACLES])
+@pytest.mark.parametrize("query,sql", SQL_CHECKS, ids=[q.__name__ for q, _ in SQL_CHECKS])
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_dir, query, sql, which):
+def test_matches_expected_sql(spark, data_dir, query, sql, which):
     folder = str(data_dir / which)
     compare_with_sql(query(spark, folder), sql, folder, rel=1e-12)
 

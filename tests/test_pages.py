@@ -1,5 +1,5 @@
 """Page-dump parsing: statuses, link extraction and normalization on hand-built
-pages, and the reference SQL for the simple splits."""
+pages, and the expected-result SQL for the simple splits."""
 
 from __future__ import annotations
 
@@ -98,7 +98,7 @@ def test_lenient_on_navigation_links(spark, data_dir):
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_split_matches_reference_sql(spark, data_dir, which):
+def test_split_matches_expected_sql(spark, data_dir, which):
     folder = str(data_dir / which)
     compare_with_sql(plans.filter_page_names(spark, folder), plans.FILTER_PAGE_NAMES_SQL, folder)
 
