@@ -51,6 +51,8 @@ REDISTRIBUTE = "redistribute"
 RETAIN = "retain"
 DROP = "drop"
 DEFAULT_CHUNK_SIZE = 100_000
+# Distinct edges per partition in the iteration layout (about 100 MB of edge rows).
+EDGES_PER_PARTITION = 2_000_000
 
 
 @dataclass
@@ -99,7 +101,6 @@ def prepare_graph(pages: DataFrame, links: DataFrame,
     """
     spark = pages.sparkSession
     work_dir(spark)
-    p = partitions or _partitions(spark)
 
     edge_mult = links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
     degree = (edge_mult.groupBy("src")
@@ -110,11 +111,17 @@ def prepare_graph(pages: DataFrame, links: DataFrame,
     # The one-time join of edges with their source's degree runs adaptively, so a
     # source holding a large share of all links is split across tasks.  Everything
     # else is derived from this one written table, so ``links`` is evaluated once.
+    edge_count = Observation(f"pagerank-edges-{uuid.uuid4().hex}")
     chunked = (edge_mult.join(degree, "src")
                .select("src",
                        F.pmod(F.xxhash64("dst"), F.col("n_chunks")).alias("chunk"),
                        "dst", "mult", "out_degree", "n_chunks")
+               .observe(edge_count, F.count(F.lit(1)).alias("edges"))
                .checkpoint(eager=True))
+    # Steps run with a fixed partition count, so it is sized here from the measured
+    # number of distinct edges rather than left to the session default.
+    n_edges = int(edge_count.get.get("edges") or 0)
+    p = partitions or max(_partitions(spark), -(-n_edges // EDGES_PER_PARTITION))
     degree = chunked.groupBy("src").agg(F.max("out_degree").alias("out_degree"),
                                         F.max("n_chunks").alias("n_chunks"))
     names = (pages.select("page", F.lit(1).alias("is_page"))
