@@ -10,6 +10,7 @@ from meteorank.operators import climate, readings as rd
 from meteorank.plans import climate as plans
 from helpers import assert_same_rows, compare_with_sql
 
+# Made-up readings for the test, including malformed values.
 GOLDEN_LINES = [
     "W1,18800101,TMAX,10,,,X,",
     "W1,18800102,TMAX,15",
@@ -56,6 +57,7 @@ def test_golden_series(golden):
 
 
 def test_odd_lines(spark):
+    # Made-up lines: blank, short, several records on a line, bad years, overflow.
     lines = spark.createDataFrame(
         [("f", ""), ("f", "W5,18800101"), ("f", "W5,18800101,TMAX,"),
          ("f", "W5,18800101,TMAX,4 W5,18800101,TMIN,2"), ("f", "W6,xx,TMAX,4"),

@@ -12,6 +12,8 @@ from meteorank.operators import pages as pg
 from meteorank.plans import pages as plans
 from helpers import compare_with_sql
 
+# Made-up dump lines for the test, including a malformed page and a line without
+# a delimiter.
 DUMP = [
     'A:<html><a href="./Out.html"/><div id="bodyContent"><div><a href="./B.html"/></div>'
     '<a href="./C.html"/><a href="./C.html"/></div><a href="./Out.html"/></html>',
@@ -47,6 +49,7 @@ def test_adjacency(dump, spark):
 
 
 def test_duplicate_lines_and_names(spark):
+    # Made-up pages: repeated lines, one name with several pages, a malformed one.
     lines = [
         'P:<html><div id="bodyContent"><a href="./Z.html"/></div></html>',
         'P:<html><div id="bodyContent"><a href="./Z.html"/></div></html>',
