@@ -86,3 +86,42 @@ def test_means_and_series_follow_the_rules(spark, data, parts):
     series = {r.station_id: [tuple(p) for p in r.series]
               for r in climate.station_series(df).collect()}
     assert series == expected_series(data)
+
+
+# Made-up XHTML trees: nested div, p and a elements, some divs marked as the body
+# container in any case, anchors with and without href.
+def _tree(depth):
+    href = st.from_regex(r"\./[A-Za-z]{1,5}\.html", fullmatch=True)
+    leaf = st.tuples(st.just("a"), st.one_of(st.none(), href), st.just(()))
+    if depth == 0:
+        return leaf
+    node = st.tuples(st.sampled_from(["div", "DIV", "p"]),
+                     st.sampled_from([None, "bodyContent", "BODYCONTENT", "other"]),
+                     st.lists(_tree(depth - 1), max_size=3).map(tuple))
+    return st.one_of(leaf, node)
+
+
+def _render(node):
+    tag, attr, children = node
+    if tag == "a":
+        return f'<a href="{attr}"/>' if attr is not None else "<a name='x'/>"
+    ident = f' id="{attr}"' if attr is not None else ""
+    return f"<{tag}{ident}>" + "".join(_render(c) for c in children) + f"</{tag}>"
+
+
+def _expected(node, inside=False):
+    tag, attr, children = node
+    if tag == "a":
+        return [attr] if inside and attr is not None else []
+    here = inside or (tag.lower() == "div" and (attr or "").lower() == "bodycontent")
+    return [h for c in children for h in _expected(c, here)]
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(_tree(4), max_size=4))
+def test_anchor_scanner_on_random_trees(children):
+    from meteorank.functions.xhtml import scan_html_anchors, scan_xml_anchors
+    html = "<html>" + "".join(_render(c) for c in children) + "</html>"
+    expected = [h for c in children for h in _expected(c)]
+    assert scan_xml_anchors(html) == (True, expected)
+    assert scan_html_anchors(html)[1] == expected
