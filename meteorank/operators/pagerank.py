@@ -13,9 +13,10 @@ propagation).
 Execution plan, built for graphs far larger than memory:
 
 * The static graph is prepared once: repeated links collapse into one edge with a
-  multiplicity, and edges are hash-partitioned by ``(src, chunk)``, sorted within
-  partitions and written to the checkpoint folder.  Steps never shuffle or sort
-  edges again.
+  multiplicity, and edges are hash-partitioned by their source key
+  ``struct(src, chunk)``, sorted within partitions and written to the checkpoint
+  folder.  Steps never shuffle, sort or broadcast edges again.  The partition
+  count is sized from the measured number of edges.
 * Steps are planned with adaptive execution switched off for their duration:
   adaptive plans do not report the partitioning of checkpointed data, which would
   force a reshuffle of the ranks in every step.  The layouts above are chosen so
@@ -27,8 +28,8 @@ Execution plan, built for graphs far larger than memory:
   edges without moving; only a hot source's extra chunk rows are exchanged.  Each
   step then has one real shuffle: contributions, pre-summed per task (popular
   targets cost one partial row per task), go to their target's partition, where
-  the ranks already lie.  The new ranks are checkpointed reliably, which cuts the lineage and
-  survives executor loss.
+  the ranks already lie.  The new ranks are checkpointed reliably, which cuts the
+  lineage and survives executor loss.
 * Scalars (``N``, ``D`` and the convergence figures) are the only values brought
   to the driver; a step's figures are observed while the step is written, so they
   cost no extra pass.
@@ -90,6 +91,21 @@ def static_plans(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(ADAPTIVE, previous)
 
 
+KEY_TYPE = "struct<name:string,chunk:bigint>"
+
+
+def node_key(name, chunk=None):
+    """The join key of a node, or of one chunk of a hot source: ``struct(name, chunk)``.
+
+    Ranks are keyed by ``(page, 0)``, a normal source's edges by ``(src, 0)`` and a
+    hot source's edges by ``(src, chunk)``.  So a normal node's rank row already lies
+    in the partition of its edges, and only a hot source's extra chunk rows move.
+    """
+    chunk = F.lit(0).cast("long") if chunk is None else chunk.cast("long")
+    # One explicit type, so keys built in different places compare without casts.
+    return F.struct(name.alias("name"), chunk.alias("chunk")).cast(KEY_TYPE)
+
+
 def prepare_graph(pages: DataFrame, links: DataFrame,
                   chunk_size: int = DEFAULT_CHUNK_SIZE,
                   partitions: int | None = None) -> RankGraph:
@@ -150,24 +166,6 @@ def prepare_graph(pages: DataFrame, links: DataFrame,
                      bool((counts.get("chunks") or 1) > 1))
 
 
-KEY_TYPE = "struct<name:string,chunk:bigint>"
-
-
-def node_key(name, chunk=None):
-    """The join key of a node, or of one chunk of a hot source: ``struct(name, chunk)``.
-
-    Ranks are keyed by ``(page, 0)``, a normal source's edges by ``(src, 0)`` and a
-    hot source's edges by ``(src, chunk)``.  So a normal node's rank row already lies
-    in the partition of its edges, and only a hot source's extra chunk rows move.
-    """
-    chunk = F.lit(0).cast("long") if chunk is None else chunk.cast("long")
-    # One explicit type, so keys built in different places compare without casts.
-    return F.struct(name.alias("name"), chunk.alias("chunk")).cast(KEY_TYPE)
-
-
-RANK_COLUMNS = ("page", "key", "rank", "out_degree", "n_chunks")
-
-
 def initial_ranks(graph: RankGraph, count_missing: bool = True) -> DataFrame:
     """Start ranks: ``1/N`` for every node, or with ``count_missing=False`` ``1/P`` for
     pages and 0 for missing pages."""
