@@ -70,6 +70,8 @@ class RankGraph:
     n_pages: int
     partitions: int
     has_hot_sources: bool = True
+    n_dangling: int = 0
+    n_dangling_pages: int = 0
 
 
 def _partitions(spark: SparkSession) -> int:
@@ -153,7 +155,10 @@ def prepare_graph(pages: DataFrame, links: DataFrame,
                  .repartition(p, "key")
                  .sortWithinPartitions("key")
                  .observe(totals, F.count(F.lit(1)).alias("n"), F.count_if("is_page").alias("p"),
-                          F.max("n_chunks").alias("chunks"))
+                          F.max("n_chunks").alias("chunks"),
+                          F.count_if(F.col("out_degree") == 0).alias("dangling"),
+                          F.count_if((F.col("out_degree") == 0) & F.col("is_page"))
+                          .alias("dangling_pages"))
                  .checkpoint(eager=True))
         edges = (chunked.select(node_key(F.col("src"), F.col("chunk")).alias("skey"),
                                 node_key(F.col("dst")).alias("dkey"), "mult")
@@ -163,7 +168,8 @@ def prepare_graph(pages: DataFrame, links: DataFrame,
 
     counts = totals.get
     return RankGraph(nodes, edges, int(counts.get("n") or 0), int(counts.get("p") or 0), p,
-                     bool((counts.get("chunks") or 1) > 1))
+                     bool((counts.get("chunks") or 1) > 1), int(counts.get("dangling") or 0),
+                     int(counts.get("dangling_pages") or 0))
 
 
 def initial_ranks(graph: RankGraph, count_missing: bool = True) -> DataFrame:
@@ -272,19 +278,21 @@ def _report(iteration: int, observation: Observation) -> StepReport:
 def iterate(graph: RankGraph, ranks: DataFrame, iterations: int = 10,
             damping: float = DAMPING, dangling: str = REDISTRIBUTE,
             n: int | None = None, first_iteration: int = 1,
-            until_l1: float | None = None,
+            until_l1: float | None = None, mass: float | None = None,
             on_step: Callable[[int, DataFrame], None] | None = None
             ) -> tuple[DataFrame, list[StepReport]]:
     """Run up to ``iterations`` steps; stop early only when ``until_l1`` is given and
     the L1 change of a step is at most that.
 
     Every step's ranks are checkpointed before the next begins, and ``on_step`` (for
-    example a snapshot writer) sees each step's ranks.
+    example a snapshot writer) sees each step's ranks.  ``mass``, the dangling mass
+    of ``ranks``, is computed when not given.
     """
     reports: list[StepReport] = []
     spark = ranks.sparkSession
     with static_plans(spark):
-        mass = dangling_mass(ranks) if dangling == REDISTRIBUTE else None
+        if dangling == REDISTRIBUTE and mass is None:
+            mass = dangling_mass(ranks)
         for i in range(first_iteration, first_iteration + iterations):
             observed, observation = _observed_step(step(graph, ranks, damping, dangling, mass, n))
             ranks = observed.checkpoint(eager=True)
@@ -309,7 +317,11 @@ def pagerank(pages: DataFrame, links: DataFrame, iterations: int = 10,
         return graph.nodes.select("page", F.lit(0.0).alias("rank")), []
     n = graph.n_nodes if count_missing else graph.n_pages
     ranks = initial_ranks(graph, count_missing)
-    final, reports = iterate(graph, ranks, iterations, damping, dangling, n, until_l1=until_l1)
+    # Uniform start: the dangling mass is the share of dangling nodes (or pages).
+    start_mass = ((graph.n_dangling / graph.n_nodes) if count_missing
+                  else (graph.n_dangling_pages / graph.n_pages if graph.n_pages else 0.0))
+    final, reports = iterate(graph, ranks, iterations, damping, dangling, n, until_l1=until_l1,
+                             mass=start_mass)
     return final.select("page", "rank"), reports
 
 
