@@ -24,6 +24,7 @@ from meteorank import tables
 from meteorank.functions.values import TMAX, float_value
 from meteorank.operators import climate, pages as pg
 from meteorank.operators.readings import split_temperature_readings
+from meteorank.sources import versioned
 from meteorank.sources.batch_log import BatchLog
 
 TMAX_TOTALS = T.StructType([
@@ -128,18 +129,30 @@ def read_station_series(spark: SparkSession, store_root: str) -> DataFrame:
 def reading_quarantine_stream(spark: SparkSession, source: str, schema: T.StructType,
                               clean_path: str, quarantine_path: str, checkpoint: str,
                               files_per_batch: int | None = None,
-                              available_now: bool = True) -> list[StreamingQuery]:
+                              available_now: bool = True) -> StreamingQuery:
     """Append passing temperature rows to ``clean_path`` and rejected ones, with their
-    reason, to ``quarantine_path``; two exactly-once file sinks."""
-    clean, rejected = split_temperature_readings(
-        _reading_stream(spark, source, schema, files_per_batch))
-    started = []
-    for df, path, name in ((clean, clean_path, "clean"), (rejected, quarantine_path, "quarantine")):
-        writer = (df.writeStream.format("parquet").option("path", path)
-                  .option("checkpointLocation", f"{checkpoint.rstrip('/')}/{name}"))
-        writer = writer.trigger(availableNow=True) if available_now else writer
-        started.append(writer.start())
-    return started
+    reason, to ``quarantine_path``.
+
+    Each micro-batch is read once and cached while both outputs are written; each
+    output gets one committed folder per batch id, so a replayed batch appends
+    nothing twice.  Read the tables back with :func:`read_appended`.
+    """
+    def split(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            clean, rejected = split_temperature_readings(batch)
+            versioned.commit(clean, clean_path, version=batch_id)
+            versioned.commit(rejected, quarantine_path, version=batch_id)
+        finally:
+            batch.unpersist()
+
+    return _start(_reading_stream(spark, source, schema, files_per_batch), split, checkpoint,
+                  available_now)
+
+
+def read_appended(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All committed batches of an output of :func:`reading_quarantine_stream`."""
+    return versioned.read_all(spark, path, schema)
 
 
 def page_parse_status_stream(spark: SparkSession, source: str, store_root: str,
