@@ -74,8 +74,10 @@ class RankGraph:
     n_dangling_pages: int = 0
 
 
-def _partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _partitions(spark: SparkSession, n_edges: int) -> int:
+    """Partitions of the iteration layout: one per core at least, and enough that no
+    partition holds more than ``EDGES_PER_PARTITION`` distinct edges."""
+    return max(spark.sparkContext.defaultParallelism, -(-n_edges // EDGES_PER_PARTITION))
 
 
 ADAPTIVE = "spark.sql.adaptive.enabled"
@@ -139,7 +141,7 @@ def prepare_graph(pages: DataFrame, links: DataFrame,
     # Steps run with a fixed partition count, so it is sized here from the measured
     # number of distinct edges rather than left to the session default.
     n_edges = int(edge_count.get.get("edges") or 0)
-    p = partitions or max(_partitions(spark), -(-n_edges // EDGES_PER_PARTITION))
+    p = partitions or _partitions(spark, n_edges)
     degree = chunked.groupBy("src").agg(F.max("out_degree").alias("out_degree"),
                                         F.max("n_chunks").alias("n_chunks"))
     names = (pages.select("page", F.lit(1).alias("is_page"))
