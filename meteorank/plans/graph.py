@@ -84,8 +84,10 @@ def initial_ranks(spark: SparkSession, folder: str, count_missing: bool = True)
 
 
 def _adjacency_graph(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    rows = g.distinct_rows(_adjacency(spark, folder))
-    return rows.select("page"), g.link_occurrences(rows)
+    """Page names straight from the scan (repeats are harmless) and the link
+    occurrences of the distinct rows."""
+    adjacency = _adjacency(spark, folder)
+    return adjacency.select("page"), g.link_occurrences(g.distinct_rows(adjacency))
 
 
 def pagerank(spark: SparkSession, folder: str) -> DataFrame:
