@@ -311,17 +311,25 @@ def iterate(graph: RankGraph, ranks: DataFrame, iterations: int = 10,
 def pagerank(pages: DataFrame, links: DataFrame, iterations: int = 10,
              damping: float = DAMPING, dangling: str = REDISTRIBUTE,
              count_missing: bool = True, until_l1: float | None = None,
-             chunk_size: int = DEFAULT_CHUNK_SIZE) -> tuple[DataFrame, list[StepReport]]:
+             chunk_size: int = DEFAULT_CHUNK_SIZE, initial: DataFrame | None = None
+             ) -> tuple[DataFrame, list[StepReport]]:
     """PageRank from page names and link occurrences; returns ``(page, rank)`` and the
-    per-step reports.  An empty graph gives no rows."""
+    per-step reports.  An empty graph gives no rows.
+
+    ``initial``, optional ``(page, rank)`` rows such as a saved snapshot, replaces the
+    uniform start; nodes it does not list start at 0.
+    """
     graph = prepare_graph(pages, links, chunk_size)
     if graph.n_nodes == 0:
         return graph.nodes.select("page", F.lit(0.0).alias("rank")), []
     n = graph.n_nodes if count_missing else graph.n_pages
-    ranks = initial_ranks(graph, count_missing)
-    # Uniform start: the dangling mass is the share of dangling nodes (or pages).
-    start_mass = ((graph.n_dangling / graph.n_nodes) if count_missing
-                  else (graph.n_dangling_pages / graph.n_pages if graph.n_pages else 0.0))
+    if initial is not None:
+        ranks, start_mass = ranks_with_structure(graph, initial), None
+    else:
+        ranks = initial_ranks(graph, count_missing)
+        # Uniform start: the dangling mass is the share of dangling nodes (or pages).
+        start_mass = ((graph.n_dangling / graph.n_nodes) if count_missing
+                      else (graph.n_dangling_pages / graph.n_pages if graph.n_pages else 0.0))
     final, reports = iterate(graph, ranks, iterations, damping, dangling, n, until_l1=until_l1,
                              mass=start_mass)
     return final.select("page", "rank"), reports

@@ -310,3 +310,16 @@ def test_carries_from_boundaries():
     bounds = [(0, 0, "a", 5), (1, 0, "a", 2), (1, 1, "b", 3), (2, 0, "b", 4),
               (3, 0, "b", 1), (3, 1, "c", 6)]
     assert g.carries_from_boundaries(bounds) == {0: 0, 1: 5, 2: 3, 3: 7}
+
+
+def test_four_steps_then_six_equal_ten(spark, golden):
+    rows = g.distinct_rows(golden)
+    pages, links = rows.select("page"), g.link_occurrences(rows)
+    ten, _ = pr.pagerank(pages, links, iterations=10)
+    four, _ = pr.pagerank(pages, links, iterations=4)
+    resumed, _ = pr.pagerank(pages, links, iterations=6, initial=four)
+    a = {r.page: r.rank for r in ten.collect()}
+    b = {r.page: r.rank for r in resumed.collect()}
+    assert a.keys() == b.keys()
+    for page in a:
+        assert b[page] == pytest.approx(a[page], rel=1e-12)
