@@ -51,9 +51,11 @@ def summarize(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def station_summaries(readings: DataFrame) -> DataFrame:
-    """Per-station summary of valid integer TMIN and TMAX readings."""
-    return summarize(counted_readings(readings), ["station_id"])
+def station_summaries(readings: DataFrame, keys: Sequence[str] = ("station_id",)) -> DataFrame:
+    """Summary of valid integer TMIN and TMAX readings per ``keys`` (by default per
+    station).  A ``year`` key is the year of the observation date, and rows without
+    a valid year are then left out."""
+    return summarize(counted_readings(readings, with_year="year" in keys), list(keys))
 
 
 def station_year_summaries(readings: DataFrame) -> DataFrame:
