@@ -187,11 +187,8 @@ def adjacency_text_io(spark: SparkSession, folder: str) -> DataFrame:
 def rank_snapshot_io(spark: SparkSession, folder: str) -> DataFrame:
     """Write every saved iteration as snapshot text, one folder each, and read the
     greatest back."""
-    rows = _snapshot_rows(spark, folder)
     root = new_work_path(spark, "rank-snapshots")
-    iterations = sorted(r[0] for r in rows.select("iteration").distinct().collect())
-    for i in iterations:
-        graph_text.write_snapshot(rows.where(F.col("iteration") == F.lit(i)), root, i)
+    graph_text.write_snapshots(_snapshot_rows(spark, folder), root)
     return graph_text.read_snapshot(spark, root)
 
 

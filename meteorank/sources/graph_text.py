@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteorank.sources.files import exists, list_dirs
+from meteorank.sources.files import exists, list_dirs, write_text_file
 
 ADJACENCY_FORBIDDEN = r"[\t\n\r\[\]]|, "
 SNAPSHOT_FORBIDDEN = r"[\t\n\r]"
@@ -56,13 +56,14 @@ def read_adjacency_text(spark: SparkSession, path: str | list[str]) -> DataFrame
     return parse_adjacency_lines(spark.read.text(path))
 
 
-def snapshot_lines(nodes: DataFrame) -> DataFrame:
-    """``page<TAB>rank[<TAB>link]...`` per node of ``(page, rank, links)``."""
+def snapshot_lines(nodes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``page<TAB>rank[<TAB>link]...`` per node of ``(page, rank, links)``, with the
+    ``keep`` columns carried alongside."""
     links = F.coalesce(F.col("links"), F.array().cast("array<string>"))
     ok = (~F.col("page").rlike(SNAPSHOT_FORBIDDEN)
           & ~F.exists(links, lambda x: x.rlike(SNAPSHOT_FORBIDDEN)))
     line = F.concat_ws("\t", F.col("page"), F.col("rank").cast("string"), links)
-    return nodes.select(_guard(line, ok, "snapshot name holds a tab or newline")
+    return nodes.select(*keep, _guard(line, ok, "snapshot name holds a tab or newline")
                         .alias("value"))
 
 
@@ -77,6 +78,20 @@ def write_snapshot(nodes: DataFrame, root: str, iteration: int) -> str:
     return path
 
 
+def write_snapshots(rows: DataFrame, root: str) -> None:
+    """Write ``(iteration, page, rank, links)`` rows of many iterations at once, one
+    folder per iteration under ``root``, in a single job.
+
+    The job commits all folders together; each then gets its own completion marker,
+    as a folder written by :func:`write_snapshot` has.
+    """
+    (snapshot_lines(rows, keep=("iteration",)).write
+     .partitionBy("iteration").text(root))
+    for name in list_dirs(rows.sparkSession, root):
+        if name.startswith(ITERATION_DIR):
+            write_text_file(rows.sparkSession, f"{root.rstrip('/')}/{name}/_SUCCESS", "")
+
+
 def saved_iterations(spark: SparkSession, root: str) -> list[int]:
     """Iterations with a completed snapshot folder under ``root``."""
     found = []
