@@ -57,6 +57,13 @@ def station_summaries(spark: SparkSession, folder: str) -> DataFrame:
     return climate.station_summaries(_readings(spark, folder))
 
 
+def station_summaries_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Per yearly source file and station: the sums and counts a separate run over that
+    file would store.  Merged by station they equal ``station_summaries``."""
+    return climate.station_summaries(_readings(spark, folder, ["source_file"]),
+                                     keys=("source_file", "station_id"))
+
+
 def station_year_summaries(spark: SparkSession, folder: str) -> DataFrame:
     """Mergeable per-station-year sums and counts."""
     return climate.station_year_summaries(_readings(spark, folder))
@@ -332,3 +339,16 @@ SELECT year, count(DISTINCT station_id) AS n_stations
 FROM (SELECT station_id, {_YEAR_OF.format(c='obs_date')} AS year FROM readings) r
 WHERE year IS NOT NULL GROUP BY year
 """
+
+STATION_SUMMARIES_BY_FILE_SQL = """
+WITH c AS (
+  SELECT source_file, station_id, element, CAST(value_raw AS BIGINT) AS v FROM readings
+  WHERE element IN ('TMIN', 'TMAX') AND regexp_full_match(value_raw, '[+-]?[0-9]+')
+    AND TRY_CAST(value_raw AS INTEGER) IS NOT NULL)
+SELECT source_file, station_id,
+  CAST(sum(CASE WHEN element = 'TMIN' THEN v ELSE 0 END) AS BIGINT) AS min_sum,
+  count(*) FILTER (WHERE element = 'TMIN') AS min_count,
+  CAST(sum(CASE WHEN element = 'TMAX' THEN v ELSE 0 END) AS BIGINT) AS max_sum,
+  count(*) FILTER (WHERE element = 'TMAX') AS max_count
+FROM c GROUP BY source_file, station_id
+"""

@@ -135,6 +135,7 @@ SQL_CHECKS = [
     (plans.rejected_temperature_readings, plans.REJECTED_TEMPERATURE_READINGS_SQL),
     (plans.reading_quality_by_file, plans.READING_QUALITY_BY_FILE_SQL),
     (plans.station_count_by_year, plans.STATION_COUNT_BY_YEAR_SQL),
+    (plans.station_summaries_by_file, plans.STATION_SUMMARIES_BY_FILE_SQL),
 ]
 
 
@@ -157,3 +158,8 @@ def test_station_count_by_year_close(spark, data_dir):
     assert approx.keys() == exact.keys()
     for year, n in exact.items():
         assert abs(approx[year] - n) <= 0.03 * n
+
+
+def test_file_summaries_merge_to_the_whole(spark, small):
+    merged = climate.merge_summaries(plans.station_summaries_by_file(spark, small))
+    assert_same_rows(merged.collect(), plans.station_summaries(spark, small).collect())
