@@ -121,10 +121,12 @@ def pagerank_convergence(spark: SparkSession, folder: str) -> DataFrame:
         rows, "iteration int, l1_delta double, max_delta double, total_rank double")
 
 
-def pagerank_until_converged(spark: SparkSession, folder: str) -> DataFrame:
-    """Damped PageRank until one step moves ranks by at most 1e-10 in L1 (at most 200)."""
+def pagerank_until_converged(spark: SparkSession, folder: str, tolerance: float = 1e-10,
+                             max_steps: int = 200) -> DataFrame:
+    """Damped PageRank until one step moves ranks by at most ``tolerance`` in L1, or
+    ``max_steps`` steps have run."""
     pages, links = _adjacency_graph(spark, folder)
-    ranks, reports = pr.pagerank(pages, links, iterations=200, until_l1=1e-10)
+    ranks, reports = pr.pagerank(pages, links, iterations=max_steps, until_l1=tolerance)
     return ranks.withColumn("steps", F.lit(len(reports)).cast("int"))
 
 

@@ -323,3 +323,14 @@ def test_four_steps_then_six_equal_ten(spark, golden):
     assert a.keys() == b.keys()
     for page in a:
         assert b[page] == pytest.approx(a[page], rel=1e-12)
+
+
+def test_until_converged_parameters(spark, small):
+    loose = plans.pagerank_until_converged(spark, small, tolerance=1e-3, max_steps=50)
+    steps = loose.select("steps").first()[0]
+    assert 1 <= steps < 50
+    capped = plans.pagerank_until_converged(spark, small, tolerance=0.0, max_steps=3)
+    assert capped.select("steps").first()[0] == 3
+    expected = brute_force(small, steps=3)
+    got = {r.page: r.rank for r in capped.collect()}
+    assert max(abs(got[p] - expected[p]) for p in expected) < 1e-12
