@@ -37,6 +37,7 @@ Execution plan, built for graphs far larger than memory:
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -83,16 +84,35 @@ def _partitions(spark: SparkSession, n_edges: int) -> int:
 ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
+_STATIC_LOCK = threading.Lock()
+_STATIC_USERS: dict[int, tuple[int, str]] = {}
+
+
 @contextmanager
 def static_plans(spark: SparkSession) -> Iterator[None]:
-    """Plan queries without adaptive execution inside the block, restoring the setting
-    afterwards, so checkpointed layouts keep their known partitioning."""
-    previous = spark.conf.get(ADAPTIVE)
-    spark.conf.set(ADAPTIVE, "false")
+    """Plan queries without adaptive execution inside the block, so checkpointed
+    layouts keep their known partitioning.
+
+    Nested or concurrent blocks on one session share the change; the original
+    setting comes back when the last of them ends.
+    """
+    key = id(spark)
+    with _STATIC_LOCK:
+        users, previous = _STATIC_USERS.get(key, (0, ""))
+        if users == 0:
+            previous = spark.conf.get(ADAPTIVE)
+            spark.conf.set(ADAPTIVE, "false")
+        _STATIC_USERS[key] = (users + 1, previous)
     try:
         yield
     finally:
-        spark.conf.set(ADAPTIVE, previous)
+        with _STATIC_LOCK:
+            users, previous = _STATIC_USERS[key]
+            if users == 1:
+                spark.conf.set(ADAPTIVE, previous)
+                del _STATIC_USERS[key]
+            else:
+                _STATIC_USERS[key] = (users - 1, previous)
 
 
 KEY_TYPE = "struct<name:string,chunk:bigint>"

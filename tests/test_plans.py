@@ -57,3 +57,13 @@ def test_pagerank_step_moves_only_hot_chunks(spark):
     # The contributions exchange, plus the repartition of the hot source's chunk rows.
     assert plan.count("Exchange hashpartitioning") == 2
     assert "REPARTITION_BY_NUM" in plan
+
+
+def test_static_plans_restore_the_setting(spark):
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key)
+    with pr.static_plans(spark):
+        with pr.static_plans(spark):
+            assert spark.conf.get(key) == "false"
+        assert spark.conf.get(key) == "false"
+    assert spark.conf.get(key) == before
