@@ -111,3 +111,15 @@ def test_quarantine_partitions_lines(spark, small):
     rejected = plans.page_dump_quarantine(spark, small)
     assert rejected.count() == status.where("status <> 'ok'").count()
     assert set(r.reason for r in rejected.collect()) <= {"no_delimiter", "excluded_name", "malformed"}
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_lenient_agrees_with_strict_on_well_formed_pages(spark, data_dir, which):
+    from meteorank.functions.xhtml import extract_anchors
+    lines = spark.read.parquet(str(data_dir / which / "page_dump.parquet"))
+    split = pg.split_lines(lines).where(pg.acceptable_name())
+    both = split.select(extract_anchors("html", True).alias("s"),
+                        extract_anchors("html", False).alias("l"))
+    checked = both.where("s.ok")
+    assert checked.count() > 0
+    assert checked.where("NOT (s.hrefs <=> l.hrefs)").count() == 0
