@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteorank.llm import bpe, decontamination, quality_rules, shards, token_files, url_filter
+from meteorank.llm import (bpe, decontamination, licenses, private_data, quality_rules, shards,
+                           similarity, token_files, toxicity, url_filter)
 from meteorank.session import new_work_path
 from meteorank.tables import read_table
 
@@ -36,6 +37,22 @@ def token_blocks(spark: SparkSession, folder: str) -> DataFrame:
     return token_files.read_documents(spark, path)
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Count each document's personal data by kind and list where it stands."""
+    docs = _documents(spark, folder)
+    found = private_data.private_data(docs, private_data.train_field(docs))
+
+    def count(kind: str):
+        return F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("long")
+
+    def places(spans: str):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select("row.doc_id", *[count(kind).alias(f"n_{kind}") for kind in private_data.KINDS],
+                        F.sha2(places("base"), 256).alias("base_sha256"), places("spans").alias("spans"))
+
+
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document, with checksums of the ids and of the decoded text."""
     coded = bpe.coded(_documents(spark, folder), _tokenizer(WORD_TOKENIZER))
@@ -47,6 +64,11 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return url_filter.judge_urls(read_table(spark, folder, "pages", ["page_id", "url"]))
 
 
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Find license phrases and notices in every document."""
+    return licenses.scan_licenses(_documents(spark, folder))
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document stands verbatim in benchmark items, and in which."""
     found = decontamination.benchmark_matches(
@@ -57,6 +79,11 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         decontamination.is_contaminated(F.col("n_words"), F.col("n_hit")).alias("contaminated"))
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents that share most of their word shingles."""
+    return similarity.similar_documents(_documents(spark, folder))
+
+
 def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """Place every document in one of forty contiguous shards of nearly equal size."""
     plan = shards.shard_plan(_documents(spark, folder), SHARDS)
@@ -64,6 +91,17 @@ def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
                        F.lit(None).cast("int").alias("grown_shard"))
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document, learning from labels outside a fixed quarter of the ids."""
+    docs = _documents(spark, folder)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labels = read_table(spark, folder, "labels", ["doc_id", "toxic"]).where(~held_out)
+    found = toxicity.scored(docs, toxicity.train(docs.join(labels, "doc_id")))
+    return found.select("row.doc_id", "score",
+                        (F.col("score") >= toxicity.TOXIC_FROM).cast("int").alias("predicted")
+                        ).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Count each document's quality signals and say whether it survives line cleaning."""
     return quality_rules.judged(_documents(spark, folder)).drop("clean_text")
