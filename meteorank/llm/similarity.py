@@ -34,12 +34,14 @@ THRESHOLD = 85
 #: shingles that share a slot cost time but never a link.
 _WEIGHT_BITS = 18
 _FILTER_BITS = 23
+#: A base's signature differs in at most this share of its bits; unlike sets differ in half.
+_ALIKE = 0.35
 _HASH_BITS = 51
 
 
 def _set_hash(shingles: np.ndarray) -> int:
     total = np.add.reduce(mix(shingles), dtype=np.uint64) + np.uint64(len(shingles))
-    return int(mix(np.array([total], np.uint64))[0])
+    return int(mix(np.array([total], np.uint64))[0]) >> (64 - _HASH_BITS)
 
 
 def _scan(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -65,7 +67,7 @@ class _Order:
         """Identifies a set.  Smaller keys go to sets whose shingles are more common, which
         makes the centre of a group of variants its smallest member."""
         rarity = 4095 - min(4095, int(100 * self._logs[_slots(shingles)].mean()))
-        return rarity << _HASH_BITS | _set_hash(shingles) >> (64 - _HASH_BITS)
+        return rarity << _HASH_BITS | _set_hash(shingles)
 
 
 def _signature(shingles: np.ndarray) -> bytes:
@@ -81,12 +83,13 @@ def _fold(signature: bytes, size: int) -> bytes:
     return np.packbits(bits.reshape(size * 8, -1).sum(axis=1) & 1).tobytes()
 
 
-def _may_link(signature_a: bytes, signature_b: bytes, allowed: float) -> bool:
+def _differing(signature_a: bytes, signature_b: bytes) -> tuple[int, int]:
+    """In how many bits two signatures differ, and how many the smaller one has."""
     size = min(len(signature_a), len(signature_b))
     if len(signature_a) != len(signature_b):
         signature_a, signature_b = _fold(signature_a, size), _fold(signature_b, size)
-    differing = int.from_bytes(signature_a, "big") ^ int.from_bytes(signature_b, "big")
-    return differing.bit_count() <= allowed
+    bits = int.from_bytes(signature_a, "big") ^ int.from_bytes(signature_b, "big")
+    return bits.bit_count(), 8 * size
 
 
 class SimilarityJoin:
@@ -104,38 +107,45 @@ class SimilarityJoin:
         order = self.context.broadcast(_Order(self._weights(sets.where("slot IS NOT NULL"))))
         sets = sets.where("slot IS NULL").drop("slot")
         shared = self._shared_lists(order)
-        self.involved = self._involved_sets(shared, order)
+        self.involved = self._involved_sets(sets, shared)
         bases = self._bases(shared)
-        diffs = stored(self._differences(bases, order), "set-differences")
-        pairs = self._variant_pairs(diffs).union(self._other_pairs(shared, diffs)).distinct()
-        direct = diffs.where("linked AND key <> base").select(
-            F.col("key").alias("a"), F.col("base").alias("b"))
-        found = components(direct.union(self._verified(pairs)))
-        return self._labelled(sets, found)
+        others = stored(self._possible(self._other_pairs(shared, bases)), "near-pairs")
+        variants = bases.where("key <> base")
+        whole = self._whole_sets(variants.select("key").union(variants.select("base"))
+                                 .union(others.select("a")).union(others.select("b")), order)
+        diffs = stored(self._differences(variants, whole, order), "set-differences")
+        pairs = self._possible(self._variant_pairs(diffs)).union(others)
+        direct = diffs.where("linked").select(F.col("key").alias("a"), F.col("base").alias("b"))
+        return self._labelled(sets, components(direct.union(self._linked(pairs, whole))))
 
     def _sets_and_weights(self) -> DataFrame:
-        """Each document's set size and hash, and per task how many sets use each slot."""
+        """Each document's set size, hash and signature, and per task how many sets use each
+        slot of shingles."""
         words = self.words
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             weights = np.zeros(1 << _WEIGHT_BITS, np.int64)
 
-            def rows(ids, sizes, hashes, slots) -> pa.RecordBatch:
+            def rows(ids, sizes, hashes, signatures, slots) -> pa.RecordBatch:
                 return pa.RecordBatch.from_arrays(
                     [ids, pa.array(sizes, pa.int64()), pa.array(hashes, pa.int64()),
-                     pa.array(slots, pa.int32())], ["doc_id", "size", "hash", "slot"])
+                     pa.array(signatures, pa.binary()), pa.array(slots, pa.int32())],
+                    ["doc_id", "size", "hash", "signature", "slot"])
 
             for batch in batches:
-                sizes, hashes = [], []
+                sizes, hashes, signatures = [], [], []
                 for shingles in _scan(batch.column(1), words):
                     sizes.append(len(shingles))
-                    hashes.append(_set_hash(shingles) - (1 << 63))
+                    hashes.append(_set_hash(shingles))
+                    signatures.append(_signature(shingles))
                     np.add.at(weights, _slots(shingles), 1)
-                yield rows(batch.column(0), sizes, hashes, [None] * len(sizes))
+                yield rows(batch.column(0), sizes, hashes, signatures, [None] * len(sizes))
             used = np.flatnonzero(weights)
-            yield rows(pa.nulls(len(used), pa.int64()), weights[used], np.zeros(len(used), int), used)
+            nothing = [None] * len(used)
+            yield rows(pa.nulls(len(used), pa.int64()), weights[used], nothing, nothing, used)
 
-        return self.docs.mapInArrow(scan, "doc_id bigint, size bigint, hash bigint, slot int")
+        return self.docs.mapInArrow(
+            scan, "doc_id bigint, size bigint, hash bigint, signature binary, slot int")
 
     def _weights(self, counted: DataFrame) -> np.ndarray:
         """How many sets use each slot; the result has a fixed size."""
@@ -170,22 +180,29 @@ class SimilarityJoin:
         lists = lists.where("lead < last").select("token", "lead")
         return stored(index.join(lists, "token").distinct(), "shared-lists")
 
-    def _involved_sets(self, shared: DataFrame, order) -> DataFrame:
-        """The whole sets that stand in shared lists.
+    def _involved_sets(self, sets: DataFrame, shared: DataFrame) -> DataFrame:
+        """Size, hash and signature of the sets that stand in shared lists."""
+        keys = shared.select("key").distinct().withColumn(
+            "hash", F.col("key").bitwiseAND(F.lit((1 << _HASH_BITS) - 1)))
+        return stored(keys.join(sets.drop("doc_id").dropDuplicates(["hash"]), "hash"),
+                      "involved-sets")
 
-        A bitmap of fixed size lets most other documents pass by unwritten; the few it
-        lets through are never asked for.
+    def _whole_sets(self, keys: DataFrame, order) -> DataFrame:
+        """All shingles of the sets that must be compared.
+
+        A bitmap of fixed size lets the other documents pass by unwritten; the few it lets
+        through are never asked for.
         """
         words = self.words
         slot = F.col("key").bitwiseAND(F.lit((1 << _FILTER_BITS) - 1))
-        marked = (shared.select(slot.alias("slot"))
+        marked = (keys.select(slot.alias("slot"))
                   .groupBy(F.expr("bitmap_bucket_number(slot)").alias("bucket"))
                   .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(slot))").alias("bits")))
         bits = np.zeros((1 << _FILTER_BITS) + (1 << 16), bool)
         for row in marked.collect():
             start = (row.bucket - 1) * 32768 + 1 if row.bucket else 0
             part = np.unpackbits(np.frombuffer(row.bits, np.uint8), bitorder="little")
-            bits[start:start + len(part)] = part.astype(bool)
+            bits[start:start + len(part)] |= part.astype(bool)
         wanted = self.context.broadcast(np.packbits(bits))
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,25 +210,23 @@ class SimilarityJoin:
             for batch in batches:
                 rows: list[tuple] = []
                 for shingles in _scan(batch.column(0), words):
-                    if len(shingles):
+                    if len(shingles) and known[_set_hash(shingles) & ((1 << _FILTER_BITS) - 1)]:
                         key = order.value.key(shingles)
-                        if known[key & ((1 << _FILTER_BITS) - 1)] and key not in seen:
+                        if key not in seen:
                             seen.add(key)
-                            rows.append((key, len(shingles), _set_hash(shingles) - (1 << 63),
-                                         _signature(shingles), shingles.tobytes()))
+                            rows.append((key, len(shingles), shingles.tobytes()))
                 if rows:
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(column) for column in zip(*rows)],
-                        ["key", "size", "hash", "signature", "shingles"])
+                        [pa.array(column) for column in zip(*rows)], ["key", "size", "shingles"])
 
-        sets = self.docs.select("text").mapInArrow(
-            scan, "key bigint, size bigint, hash bigint, signature binary, shingles binary")
-        return stored(sets.dropDuplicates(["key"]), "involved-sets")
+        sets = self.docs.select("text").mapInArrow(scan, "key bigint, size bigint, shingles binary")
+        return stored(sets.dropDuplicates(["key"]), "whole-sets")
 
     def _bases(self, shared: DataFrame) -> DataFrame:
         """For each set the base that most of its lists lead to, followed to its own base.
 
-        Only bases of similar size are taken.  Keys fall along the way, so it ends.
+        Only bases of like size and signature are taken; a set without one is its own base.
+        Keys fall along the way, so it ends.
         """
         sizes = self.involved.select("key", "size")
         votes = shared.groupBy("key", "lead").count()
@@ -220,7 +235,9 @@ class SimilarityJoin:
         votes = votes.where("lead_size <= 2 * size AND size <= 2 * lead_size")
         chosen = votes.groupBy("key").agg(F.max_by(
             "lead", F.struct("count", -F.col("lead"))).alias("base"))
-        bases = stored(sizes.join(chosen, "key", "left").select(
+        chosen = self._kept(chosen.where("key <> base").toDF("a", "b"), self.involved, "signature",
+                            lambda size_a, size_b, a, b: np.divide(*_differing(a, b)) <= _ALIKE)
+        bases = stored(sizes.join(chosen.toDF("key", "base"), "key", "left").select(
             "key", F.coalesce("base", "key").alias("base")), "bases")
         while True:
             above = bases.select(F.col("key").alias("base"), F.col("base").alias("next"))
@@ -229,9 +246,9 @@ class SimilarityJoin:
                 "bases")
             bases = jumped.select("key", "base")
             if jumped.where("moved").isEmpty():
-                return bases
+                return bases.join(sizes, "key")
 
-    def _differences(self, bases: DataFrame, order) -> DataFrame:
+    def _differences(self, variants: DataFrame, whole: DataFrame, order) -> DataFrame:
         """Each set's differences from its base, those outside the base and rare ones first.
 
         ``linked`` tells whether it links with the base.  ``short`` and ``long`` are how
@@ -239,8 +256,8 @@ class SimilarityJoin:
         fewer, differences.
         """
         apart, ratio = self.apart, 100 / self.percent
-        mine = self.involved.select("key", "size", "shingles")
-        base = self.involved.select(F.col("key").alias("base"), F.col("shingles").alias("of_base"))
+        mine = whole.select("key", "shingles")
+        base = whole.select(F.col("key").alias("base"), F.col("shingles").alias("of_base"))
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -264,7 +281,7 @@ class SimilarityJoin:
                         [pa.array(column) for column in zip(*rows)],
                         ["key", "base", "size", "count", "linked", "short", "long", "differences"])
 
-        return (bases.join(mine, "key").join(base, "base")
+        return (variants.join(mine, "key").join(base, "base")
                 .select("key", "base", "size", "shingles", "of_base")
                 .mapInArrow(compare, "key bigint, base bigint, size bigint, count bigint, "
                                      "linked boolean, short bigint, long bigint, "
@@ -286,9 +303,9 @@ class SimilarityJoin:
                          & self._sizes_fit(F.col("size_a"), F.col("size_b"))).select(
             F.least("a.key", "b.key").alias("a"), F.greatest("a.key", "b.key").alias("b"))
 
-    def _other_pairs(self, shared: DataFrame, diffs: DataFrame) -> DataFrame:
+    def _other_pairs(self, shared: DataFrame, bases: DataFrame) -> DataFrame:
         """Sets of different bases that meet in a list."""
-        entries = shared.join(diffs.select("key", "base", "size"), "key")
+        entries = shared.join(bases, "key")
         mixed = entries.groupBy("token").agg(F.min("base").alias("low"), F.max("base").alias("high"))
         entries = entries.join(mixed.where("low < high").select("token"), "token")
         a = entries.select("token", F.col("key").alias("a"), F.col("base").alias("base_a"),
@@ -299,35 +316,39 @@ class SimilarityJoin:
             (F.col("a") < F.col("b")) & (F.col("base_a") != F.col("base_b"))
             & self._sizes_fit(F.col("size_a"), F.col("size_b"))).select("a", "b")
 
-    def _verified(self, pairs: DataFrame) -> DataFrame:
-        """The pairs that link: first by their small signatures, then by the whole sets."""
-        apart, percent = self.apart, self.percent
+    @staticmethod
+    def _kept(pairs: DataFrame, sets: DataFrame, column: str, test) -> DataFrame:
+        """The distinct pairs a and b for which ``test(size_a, size_b, a's column, b's)``."""
+        pairs = pairs.distinct()
+        for end in ("a", "b"):
+            pairs = pairs.join(sets.select(F.col("key").alias(end), F.col("size").alias(f"size_{end}"),
+                                           F.col(column).alias(f"set_{end}")), end)
+
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                columns = [c.to_pylist() for c in batch.columns[2:]]
+                passed = pa.array([bool(test(*row)) for row in zip(*columns)], pa.bool_())
+                yield batch.select(["a", "b"]).filter(passed)
 
-        def with_sets(some: DataFrame, column: str) -> DataFrame:
-            for end in ("a", "b"):
-                some = some.join(self.involved.select(
-                    F.col("key").alias(end), F.col("size").alias(f"size_{end}"),
-                    F.col(column).alias(f"set_{end}")), end)
-            return some.select("a", "b", "size_a", "size_b", "set_a", "set_b")
+        return pairs.select("a", "b", "size_a", "size_b", "set_a", "set_b").mapInArrow(
+            keep, "a bigint, b bigint")
 
-        def keep(test):
-            def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                for batch in batches:
-                    columns = [c.to_pylist() for c in batch.columns[2:]]
-                    yield batch.select(["a", "b"]).filter(pa.array(map(test, *columns), pa.bool_()))
-            return run
+    def _possible(self, pairs: DataFrame) -> DataFrame:
+        """Pairs whose signatures don't rule out a link."""
+        apart = self.apart
+        return self._kept(pairs, self.involved, "signature", lambda size_a, size_b, a, b:
+                          _differing(a, b)[0] <= apart * (size_a + size_b) + 1e-9)
 
-        def possible(size_a, size_b, set_a, set_b) -> bool:
-            return _may_link(set_a, set_b, apart * (size_a + size_b) + 1e-9)
+    def _linked(self, pairs: DataFrame, whole: DataFrame) -> DataFrame:
+        """Pairs whose whole sets overlap enough."""
+        percent = self.percent
 
         def linked(size_a, size_b, set_a, set_b) -> bool:
             common = len(np.intersect1d(np.frombuffer(set_a, np.uint64),
                                         np.frombuffer(set_b, np.uint64), assume_unique=True))
             return 100 * common >= percent * (size_a + size_b - common)
 
-        near = stored(with_sets(pairs, "signature").mapInArrow(keep(possible), "a bigint, b bigint"),
-                      "near-pairs")
-        return with_sets(near, "shingles").mapInArrow(keep(linked), "a bigint, b bigint")
+        return self._kept(pairs, whole, "shingles", linked)
 
     def _labelled(self, sets: DataFrame, found: DataFrame) -> DataFrame:
         """Each document with the smallest id of its component."""
