@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 
 from meteorank.llm.steps import text_groups, text_results
 
-CACHED_CHUNKS = 500_000
+CACHED_CHUNKS = 300_000
 WORD_END = "</w>"
 #: How the tokenizer splits lower-cased text into words.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
@@ -73,7 +73,7 @@ class WordEncoder:
         widths = 1 << np.ceil(np.log2(np.maximum(sizes, 2))).astype(np.int64)
         for width in np.unique(widths).tolist():
             rows = np.flatnonzero(widths == width)
-            step = max(1, (1 << 20) // width)
+            step = max(1, (1 << 18) // width)
             for i in range(0, len(rows), step):
                 some = rows[i:i + step]
                 symbols = self._merge([words[r] for r in some], sizes[some], width)
@@ -200,7 +200,7 @@ def coded(docs: DataFrame, tokenizer_file: str, texts: bool = False) -> DataFram
             id_sums.append(digest(some_ids))
             text_sums.append(digest(tokens))
             if texts:
-                ids.append([int(i) for i in some_ids.split()])
+                ids.append(np.fromstring(some_ids, np.int32, sep=" "))
                 decoded.append(tokens)
         return [counts, id_sums, text_sums, *([ids, decoded] if texts else [])]
 

@@ -29,7 +29,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def text_groups(texts: pa.Array, chars: int = 1 << 22) -> Iterator[list[str]]:
+def text_groups(texts: pa.Array, chars: int = 1 << 20) -> Iterator[list[str]]:
     """The texts in order, in lists of about ``chars`` characters or one longer text."""
     group, size = [], 0
     for text in texts:

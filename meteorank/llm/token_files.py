@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from meteorank.llm.steps import text_groups
 
 BLOCK_TOKENS = 1 << 21
-CACHED_PIECES = 800_000
+CACHED_PIECES = 500_000
 
 BLOCK_SCHEMA = ("part int, block int, doc_ids array<bigint>, n_tokens bigint, id_bytes int, "
                 "starts binary, ids binary")
