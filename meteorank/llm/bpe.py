@@ -13,6 +13,7 @@ import hashlib
 import json
 import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 
 from meteorank.llm.steps import text_groups, text_results
 
-CACHED_CHUNKS = 300_000
+CACHED_CHUNKS = 200_000
 WORD_END = "</w>"
 #: How the tokenizer splits lower-cased text into words.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
@@ -178,6 +179,12 @@ class TextCoder:
                 yield "", "", 0
 
 
+@lru_cache(maxsize=1)
+def _coder(tokenizer_file: str) -> TextCoder:
+    """One coder for all tasks that a worker process runs."""
+    return TextCoder(tokenizer_file)
+
+
 def coded(docs: DataFrame, tokenizer_file: str, texts: bool = False) -> DataFrame:
     """Encode every text and decode its ids again.
 
@@ -186,14 +193,11 @@ def coded(docs: DataFrame, tokenizer_file: str, texts: bool = False) -> DataFram
     A null or empty text has no tokens and decodes to an empty text.  ``tokenizer_file``
     must be readable on every executor.
     """
-    coders: list[TextCoder] = []
-
     def digest(text: str) -> str:
         return hashlib.sha256(text.encode()).hexdigest()
 
     def compute(column: pa.Array) -> list:
-        coder = coders[0] if coders else TextCoder(tokenizer_file)
-        coders[:] = [coder]
+        coder = _coder(tokenizer_file)
         counts, id_sums, text_sums, ids, decoded = [], [], [], [], []
         for some_ids, tokens, count in chain.from_iterable(map(coder.code, text_groups(column))):
             counts.append(count)
