@@ -165,7 +165,8 @@ def fit_field(texts: list[str]) -> SkipChainField:
     """
     states = len(KINDS) + 1
     features, labels = [np.zeros((0, 11))], [np.zeros(0, int)]
-    near, alike = np.full((states, states), 0.5), np.full((states, states), 0.5)
+    #: Like mentions are expected to agree until the texts say otherwise.
+    near, alike = np.full((states, states), 0.5), 4 * np.eye(states) + 0.02
     for text in texts:
         some = candidates(text, pattern_spans(text))
         if not some.spans:
