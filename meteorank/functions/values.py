@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional sign followed by ASCII digits only: the accepted form of an integer reading.
-INT_TEXT = r"^[+-]?[0-9]+$"
+INT_TEXT = r"^[+-]?[0-9]+\z"
 
 # A decimal number with optional fraction and exponent, or NaN / Infinity, optionally signed,
 # with surrounding white space allowed: the accepted form of a floating-point reading.

@@ -1,116 +1,52 @@
 """Approximate graph reports for fast sizing of very large link graphs.
 
-* :func:`top_inlinked_estimate` keeps a Misra-Gries summary of at most
-  ``capacity`` counters per task (mergeable summaries): each task folds its
-  Arrow batches into the summary, and the summaries are then added per name.
-  Every estimate undercounts by at most ``L / (capacity + 1)``, ``L`` being the
-  number of link occurrences, whatever the data, and memory per task is bounded.
-* :func:`graph_counts_estimate` counts a hash sample of the names: only sampled
-  names are shuffled, so the shuffle shrinks by the sampling rate.  Counts are
-  scaled back up; when a sampled count is too small to meet the requested
-  relative error at the requested confidence, that figure is computed exactly.
+Both use Spark's mergeable sketches: each task fills one of fixed size, so neither the
+memory of a task nor what it sends grows with the graph.
 """
 
 from __future__ import annotations
 
-import math
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteorank.operators.graph import distinct_rows, link_occurrences, with_positions
-
-# Executors may not have this package installed, so the functions that run there
-# are shipped with the task by value rather than imported by name.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-DEFAULT_CAPACITY = 2048
-
-
-def _misra_gries(capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        for batch in batches:
-            merged = counters.add(batch["name"].value_counts(), fill_value=0)
-            if len(merged) > capacity:
-                cut = merged.nlargest(capacity + 1).iloc[-1]
-                merged = merged[merged > cut] - cut
-            counters = merged.astype("int64")
-        yield pd.DataFrame({"name": counters.index.astype(str),
-                            "n": counters.to_numpy(dtype="int64")})
-    return summarize
-
-
-def heavy_hitters(names: DataFrame, capacity: int = DEFAULT_CAPACITY) -> DataFrame:
-    """``(name, n)`` estimates for the frequent values of the ``name`` column.
+from meteorank.operators.graph import distinct_rows, empty_links, link_occurrences, with_positions
 
-    Each estimate is at most the true count and at least the true count minus
-    (rows / (capacity + 1)).  A value absent from the result occurs at most that
-    often.
-    """
-    summaries = names.select("name").mapInPandas(_misra_gries(capacity), "name string, n long")
-    return summaries.groupBy("name").agg(F.sum("n").alias("n"))
+#: Counters kept for the most frequent names.  A count is off by at most about 3.5 link
+#: occurrences in this many.
+TRACKED_NAMES = 16384
+#: Two to this power hashes are kept per set of names.
+SKETCH_BITS = 20
 
 
-def top_inlinked_estimate(adjacency: DataFrame, k: int = 100,
-                          capacity: int = DEFAULT_CAPACITY) -> DataFrame:
-    """About the ``k`` most linked-to nodes, from bounded per-task summaries."""
+def top_inlinked_estimate(adjacency: DataFrame, k: int = 100, tracked: int = TRACKED_NAMES) -> DataFrame:
+    """About the ``k`` most linked-to nodes."""
     targets = link_occurrences(distinct_rows(adjacency)).select(F.col("dst").alias("name"))
-    estimates = heavy_hitters(targets, capacity)
-    order = [F.col("n").desc(), F.col("name").asc()]
-    top = estimates.orderBy(*order).limit(k)
-    return with_positions(top, *order).select(
-        "position", F.col("name").alias("page"), F.col("n").alias("n_inlinks"))
-
-
-def _required_sample(relative_error: float, confidence: float) -> int:
-    """Sampled count needed so a binomial estimate is within ``relative_error`` at
-    ``confidence`` (normal approximation)."""
-    z = {0.95: 1.96, 0.99: 2.576, 0.999: 3.291}.get(confidence, 2.576)
-    return math.ceil((z / relative_error) ** 2)
-
-
-def _name_flags(adjacency: DataFrame, keep=None) -> DataFrame:
-    """Per name: whether it is a page and whether any of its rows has links."""
-    pages = adjacency.select(F.col("page").alias("name"), F.lit(1).alias("is_page"),
-                             (F.coalesce(F.size("links"), F.lit(0)) > 0).cast("int").alias("linked"))
-    targets = adjacency.select(F.explode("links").alias("name"), F.lit(0).alias("is_page"),
-                               F.lit(0).alias("linked"))
-    both = pages.unionByName(targets)
-    if keep is not None:
-        both = both.where(keep)
-    return both.groupBy("name").agg(F.max("is_page").alias("is_page"),
-                                    F.max("linked").alias("linked"))
-
-
-def _counts(flags: DataFrame) -> dict[str, int]:
-    row = flags.agg(
-        F.count_if(F.col("is_page") == 1).alias("n_pages"),
-        F.count_if(F.col("is_page") == 0).alias("n_missing"),
-        F.count_if(F.col("linked") == 0).alias("n_dangling")).first()
-    return {key: int(row[key] or 0) for key in ("n_pages", "n_missing", "n_dangling")}
+    top = (targets.where("name IS NOT NULL")
+           .agg(F.expr(f"approx_top_k(name, {k}, {tracked})").alias("top"))
+           .select(F.explode("top").alias("entry"))
+           .select(F.col("entry.item").alias("page"), F.col("entry.count").alias("n_inlinks")))
+    order = [F.col("n_inlinks").desc(), F.col("page").asc()]
+    return with_positions(top, *order).select("position", "page", "n_inlinks")
 
 
-def graph_counts_estimate(adjacency: DataFrame, rate: float = 1 / 64,
-                          relative_error: float = 0.02, confidence: float = 0.99
-                          ) -> dict[str, int]:
-    """Estimated pages, missing pages, nodes and dangling nodes of an adjacency list.
+def graph_counts_estimate(adjacency: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFrame:
+    """One row: estimated pages, missing pages, all nodes and dangling nodes.
 
-    A name is sampled when a 53-bit hash of it falls below ``rate``; its flags do
-    not depend on repeated rows, so no de-duplication is needed.
+    Names are sketched three times: all of them, those of pages, and those of pages with
+    links.  Missing and dangling nodes are differences of these sets.  Repeated rows
+    change none of them.
     """
-    bits53 = F.shiftrightunsigned(F.xxhash64(F.col("name")), 11)
-    sampled = _counts(_name_flags(adjacency, keep=bits53 < F.lit(int(rate * (1 << 53)))))
-    need = _required_sample(relative_error, confidence)
-    if min(sampled.values()) >= need:
-        result = {key: round(value / rate) for key, value in sampled.items()}
-    else:
-        exact = _counts(_name_flags(adjacency))
-        result = {key: (round(sampled[key] / rate) if sampled[key] >= need else exact[key])
-                  for key in sampled}
-    result["n_nodes"] = result["n_pages"] + result["n_missing"]
-    return result
+    linked = F.size(F.coalesce("links", empty_links())) > 0
+    pages = adjacency.select(F.col("page").alias("name"), F.col("page").alias("page"),
+                             F.when(linked, F.col("page")).alias("linked"))
+    nothing = F.lit(None).cast("string")
+    targets = adjacency.select(F.explode("links").alias("name"), nothing.alias("page"),
+                               nothing.alias("linked"))
+    sketches = pages.union(targets).agg(*[
+        F.expr(f"theta_sketch_agg({name}, {sketch_bits})").alias(name)
+        for name in ("name", "page", "linked")])
+    return sketches.selectExpr(
+        "theta_sketch_estimate(page) AS n_pages",
+        "theta_sketch_estimate(theta_difference(name, page)) AS n_missing",
+        "theta_sketch_estimate(name) AS n_nodes",
+        "theta_sketch_estimate(theta_difference(name, linked)) AS n_dangling")

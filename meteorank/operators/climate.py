@@ -187,15 +187,15 @@ def exact_station_count_by_year(readings: DataFrame) -> DataFrame:
     return pairs.groupBy("year").agg(F.count(F.lit(1)).alias("n_stations"))
 
 
-def station_count_by_year(readings: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Approximate distinct reporting stations per observation year (HyperLogLog++).
+def station_count_by_year(readings: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """Approximate distinct reporting stations per observation year (HyperLogLog).
 
-    The default relative standard deviation of 1% puts the error well within 3% at
-    99% confidence.  Each task keeps one fixed-size sketch per year, so memory does
+    The default sketch has a relative standard deviation of 0.8%, and counts small years
+    almost exactly, so the error stays within 3% at 99% confidence.  Each task keeps one fixed-size sketch per year, so memory does
     not grow with the number of stations.
     """
     return (readings.withColumn("year", year_value("obs_date"))
             .where(F.col("year").isNotNull())
             .groupBy("year")
-            .agg(F.approx_count_distinct("station_id", rsd=relative_sd).cast("long")
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("station_id", sketch_bits))
                  .alias("n_stations")))

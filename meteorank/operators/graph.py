@@ -155,10 +155,10 @@ def adjacency_from_edges(pages: DataFrame, edges: DataFrame) -> DataFrame:
 def node_stats(rows: DataFrame) -> DataFrame:
     """Per node: ``page``, ``is_missing``, ``out_degree`` and ``in_degree``.
 
-    One aggregation over page rows and link occurrences, keyed by name.
+    One aggregation over page rows and link occurrences, keyed by name.  Null lists are empty.
     """
     as_page = rows.select(F.col("page"), F.lit(1).alias("is_page"),
-                          F.size("links").cast("long").alias("out_n"),
+                          F.size(F.coalesce("links", empty_links())).cast("long").alias("out_n"),
                           F.lit(0).cast("long").alias("in_n"))
     as_target = link_occurrences(rows).select(
         F.col("dst").alias("page"), F.lit(0).alias("is_page"),
@@ -177,12 +177,15 @@ def graph_nodes(adjacency: DataFrame) -> DataFrame:
 
 def missing_pages(adjacency: DataFrame) -> DataFrame:
     """Distinct link targets that never occur as a page."""
-    return node_stats(distinct_rows(adjacency)).where("is_missing").select("page")
+    return node_stats(adjacency).where("is_missing").select("page")
 
 
 def graph_counts(adjacency: DataFrame) -> DataFrame:
-    """One row: pages, missing pages, all nodes and dangling nodes (no outgoing links)."""
-    stats = node_stats(distinct_rows(adjacency))
+    """One row: pages, missing pages, all nodes and dangling nodes (no outgoing links).
+
+    Repeated rows change none of these, so whole link lists need not be compared.
+    """
+    stats = node_stats(adjacency)
     return stats.agg(
         F.count_if(~F.col("is_missing")).alias("n_pages"),
         F.count_if(F.col("is_missing")).alias("n_missing"),

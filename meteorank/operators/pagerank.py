@@ -82,26 +82,29 @@ def _partitions(spark: SparkSession, n_edges: int) -> int:
 
 
 ADAPTIVE = "spark.sql.adaptive.enabled"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 _STATIC_LOCK = threading.Lock()
-_STATIC_USERS: dict[int, tuple[int, str]] = {}
+_STATIC_USERS: dict[int, tuple[int, dict[str, str]]] = {}
 
 
 @contextmanager
-def static_plans(spark: SparkSession) -> Iterator[None]:
-    """Plan queries without adaptive execution inside the block, so checkpointed
-    layouts keep their known partitioning.
+def static_plans(spark: SparkSession, partitions: int | None = None) -> Iterator[None]:
+    """Plan queries without adaptive execution inside the block, and with ``partitions``
+    shuffle partitions when given, so checkpointed layouts are joined where they lie.
 
-    Nested or concurrent blocks on one session share the change; the original
-    setting comes back when the last of them ends.
+    Nested or concurrent blocks on one session share the settings of the first; the
+    original ones come back when the last of them ends.
     """
     key = id(spark)
     with _STATIC_LOCK:
-        users, previous = _STATIC_USERS.get(key, (0, ""))
+        users, previous = _STATIC_USERS.get(key, (0, {}))
         if users == 0:
-            previous = spark.conf.get(ADAPTIVE)
+            previous = {name: spark.conf.get(name) for name in (ADAPTIVE, SHUFFLE_PARTITIONS)}
             spark.conf.set(ADAPTIVE, "false")
+            if partitions:
+                spark.conf.set(SHUFFLE_PARTITIONS, str(partitions))
         _STATIC_USERS[key] = (users + 1, previous)
     try:
         yield
@@ -109,7 +112,8 @@ def static_plans(spark: SparkSession) -> Iterator[None]:
         with _STATIC_LOCK:
             users, previous = _STATIC_USERS[key]
             if users == 1:
-                spark.conf.set(ADAPTIVE, previous)
+                for name, value in previous.items():
+                    spark.conf.set(name, value)
                 del _STATIC_USERS[key]
             else:
                 _STATIC_USERS[key] = (users - 1, previous)
@@ -169,7 +173,7 @@ def prepare_graph(pages: DataFrame, links: DataFrame,
              .unionByName(chunked.select(F.col("dst").alias("page"), F.lit(0).alias("is_page")))
              .groupBy("page").agg((F.max("is_page") == 1).alias("is_page")))
     totals = Observation(f"pagerank-graph-{uuid.uuid4().hex}")
-    with static_plans(spark):
+    with static_plans(spark, p):
         nodes = (names.join(degree, names.page == degree.src, "left")
                  .select("page", node_key(F.col("page")).alias("key"), "is_page",
                          F.coalesce("out_degree", F.lit(0).cast("long")).alias("out_degree"),
@@ -312,7 +316,7 @@ def iterate(graph: RankGraph, ranks: DataFrame, iterations: int = 10,
     """
     reports: list[StepReport] = []
     spark = ranks.sparkSession
-    with static_plans(spark):
+    with static_plans(spark, graph.partitions):
         if dangling == REDISTRIBUTE and mass is None:
             mass = dangling_mass(ranks)
         for i in range(first_iteration, first_iteration + iterations):

@@ -84,12 +84,10 @@ def split_temperature_readings(readings: DataFrame) -> tuple[DataFrame, DataFram
 def row_copies(df: DataFrame) -> DataFrame:
     """Distinct rows (nulls equal to nulls) with their number of ``copies``.
 
-    Almost every row is distinct, so a map-side partial count would shrink nothing:
-    rows are hash-partitioned on all columns and counted once after the exchange.
-    Hashing whole rows also spreads a station that holds many of them.
+    Each task counts its own rows first, so a row repeated very often moves once per task.
     """
     cols = df.columns
-    return df.repartition(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def duplicate_readings(readings: DataFrame) -> DataFrame:

@@ -74,7 +74,7 @@ def sample_adjacency(spark: SparkSession, folder: str, fraction: float = 0.01,
 def initial_ranks(spark: SparkSession, folder: str, count_missing: bool = True) -> DataFrame:
     """Every node of the stored graph at ``1/N``; with ``count_missing=False`` pages get
     one over the number of pages and missing pages 0."""
-    stats = g.node_stats(g.distinct_rows(_adjacency(spark, folder)))
+    stats = g.node_stats(_adjacency(spark, folder))
     counts = stats.agg(F.count(F.lit(1)).alias("n"),
                        F.count_if(~F.col("is_missing")).alias("p")).first()
     n = counts["n"] if count_missing else counts["p"]
@@ -138,11 +138,9 @@ def rank_contributions(spark: SparkSession, folder: str) -> DataFrame:
 def incoming_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Rank flowing into every node of the latest snapshot, 0 where none does."""
     _, rows = latest_snapshot(spark, folder)
-    nodes = pr.snapshot_nodes(rows).select("page")
-    flow = (pr.rank_contributions(rows).groupBy("dst")
-            .agg(F.sum("contribution").alias("incoming")))
-    return (nodes.join(flow, nodes.page == flow.dst, "left")
-            .select("page", F.coalesce("incoming", F.lit(0.0)).alias("incoming")))
+    flow = pr.rank_contributions(rows).select(F.col("dst").alias("page"), "contribution")
+    nothing = rows.select("page", F.lit(0.0).alias("contribution"))
+    return flow.union(nothing).groupBy("page").agg(F.sum("contribution").alias("incoming"))
 
 
 def pagerank_step(spark: SparkSession, folder: str) -> DataFrame:
@@ -221,11 +219,8 @@ def approx_top_inlinked_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_graph_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated page, missing-page, node and dangling-node counts (within 2% at 99%)."""
-    counts = approximate.graph_counts_estimate(_adjacency(spark, folder))
-    return spark.createDataFrame(
-        [(counts["n_pages"], counts["n_missing"], counts["n_nodes"], counts["n_dangling"])],
-        "n_pages bigint, n_missing bigint, n_nodes bigint, n_dangling bigint")
+    """Estimated page, missing-page, node and dangling-node counts."""
+    return approximate.graph_counts_estimate(_adjacency(spark, folder))
 
 
 def rank_changes(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:

@@ -10,7 +10,7 @@ fails the job with an error instead of writing an unreadable file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteorank.sources.files import exists, list_dirs, write_text_file
@@ -24,19 +24,29 @@ def _guard(value, names_ok, message: str):
     return F.when(names_ok, value).otherwise(F.raise_error(F.lit(message)).cast("string"))
 
 
-def adjacency_lines(adjacency: DataFrame) -> DataFrame:
-    """``page<TAB>[a, b]`` per row; null lists are written as ``[]``."""
+def is_writable(page: Column, links: Column) -> Column:
+    """Whether the text form of a row reads back as the same row."""
+    return (~page.rlike(ADJACENCY_FORBIDDEN) & ~F.exists(links, lambda x: x.rlike(ADJACENCY_FORBIDDEN))
+            & ~((F.size(links) == 1) & (F.get(links, F.lit(0)) == "")))
+
+
+def adjacency_lines(adjacency: DataFrame, strict: bool = True) -> DataFrame:
+    """``page<TAB>[a, b]`` per row; null lists are written as ``[]``.
+
+    A row that could not be read back fails the job, or is written as it is when not
+    ``strict``.
+    """
     links = F.coalesce(F.col("links"), F.array().cast("array<string>"))
-    ok = (~F.col("page").rlike(ADJACENCY_FORBIDDEN)
-          & ~F.exists(links, lambda x: x.rlike(ADJACENCY_FORBIDDEN)))
+    ok = is_writable(F.col("page"), links) if strict else F.lit(True)
     line = F.concat(F.col("page"), F.lit("\t["), F.array_join(links, ", "), F.lit("]"))
     return adjacency.select(_guard(line, ok, "adjacency name holds a tab, newline, "
                                    "bracket or ', ' and cannot be written as text")
                             .alias("value"))
 
 
-def write_adjacency_text(adjacency: DataFrame, path: str, compression: str | None = None) -> None:
-    writer = adjacency_lines(adjacency).write
+def write_adjacency_text(adjacency: DataFrame, path: str, compression: str | None = None,
+                         strict: bool = True) -> None:
+    writer = adjacency_lines(adjacency, strict).write
     if compression:
         writer = writer.option("compression", compression)
     writer.text(path)
@@ -46,14 +56,14 @@ def parse_adjacency_lines(lines: DataFrame, col: str = "value") -> DataFrame:
     """Typed ``(page, links)`` rows from adjacency text lines."""
     page = F.substring_index(F.col(col), "\t", 1)
     rest = F.expr(f"substring(`{col}`, length(substring_index(`{col}`, '\t', 1)) + 2)")
-    inner = F.regexp_extract(rest, r"^\[(.*)\]$", 1)
+    inner = F.regexp_extract(rest, r"(?s)^\[(.*)\]\z", 1)
     links = F.when(F.length(inner) == 0, F.array().cast("array<string>")).otherwise(
         F.split(inner, ", ", -1))
     return lines.select(page.alias("page"), links.alias("links"))
 
 
 def read_adjacency_text(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    return parse_adjacency_lines(spark.read.text(path))
+    return parse_adjacency_lines(spark.read.text(path, lineSep="\n"))
 
 
 def snapshot_lines(nodes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

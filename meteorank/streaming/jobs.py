@@ -74,7 +74,7 @@ def _dump_stream(spark: SparkSession, source: str, files_per_batch: int | None)
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(source).select(F.col("value").alias("line"))
+    return reader.text(source, lineSep="\n").select(F.col("value").alias("line"))
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:

@@ -163,3 +163,29 @@ def test_station_count_by_year_close(spark, data_dir):
 def test_file_summaries_merge_to_the_whole(spark, small):
     merged = climate.merge_summaries(plans.station_summaries_by_file(spark, small))
     assert_same_rows(merged.collect(), plans.station_summaries(spark, small).collect())
+
+
+def test_integer_text_ends_with_its_last_digit(spark):
+    from meteorank.functions.values import int_value
+    rows = spark.createDataFrame([("12",), ("12\n",), ("-7",)], "text string")
+    assert [r[0] for r in rows.select(int_value("text")).collect()] == [12, None, -7]
+
+
+def test_lines_end_at_line_feeds_only(spark, tmp_path):
+    from meteorank.sources.text_inputs import scan_reading_files
+    (tmp_path / "1880.csv").write_bytes(b"A\rB\nC\n")
+    assert [r.line for r in scan_reading_files(spark, str(tmp_path)).collect()] == ["A\rB", "C"]
+
+
+def test_approximate_counts_of_small_years(spark):
+    from pyspark.sql import functions as F
+
+    from meteorank.operators.climate import station_count_by_year
+    # 1,000 years of 20 to 33 stations, made up for the test.
+    years = spark.range(1000, 2000).select(
+        F.col("id").cast("string").alias("obs_date"),
+        F.explode(F.sequence(F.lit(1), 20 + F.col("id") % 14)).alias("n"))
+    readings = years.select("obs_date", F.concat_ws("-", "obs_date", "n").alias("station_id"))
+    far = [r for r in station_count_by_year(readings).collect()
+           if abs(r.n_stations - (20 + r.year % 14)) > 0.03 * (20 + r.year % 14)]
+    assert len(far) <= 10

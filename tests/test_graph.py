@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from meteorank.operators import graph as g
 from meteorank.operators import pagerank as pr
 from meteorank.operators import ranking
+from meteorank.sources import graph_text
 from meteorank.plans import graph as plans
 from helpers import compare_with_sql, duck
 
@@ -228,18 +229,6 @@ def test_matches_expected_sql(spark, data_dir, query, sql, which):
     compare_with_sql(query(spark, folder), sql, folder, rel=1e-12)
 
 
-def test_heavy_hitter_bounds(spark):
-    from meteorank.operators.approximate import heavy_hitters
-    # Skewed made-up values: a few very frequent names and a long tail.
-    values = [f"hot{i}" for i in range(5) for _ in range(2000 - 300 * i)] + [f"t{i}" for i in range(20000)]
-    df = spark.createDataFrame([(v,) for v in values], "name string").repartition(5)
-    est = {r.name: r.n for r in heavy_hitters(df, capacity=64).collect()}
-    bound = len(values) / 65
-    for i in range(5):
-        true = 2000 - 300 * i
-        assert true - bound <= est[f"hot{i}"] <= true
-
-
 def test_approx_top_inlinked_within_bounds(spark, small):
     approx = plans.approx_top_inlinked_pages(spark, small).collect()
     exact = plans.graph_nodes(spark, small)
@@ -259,10 +248,23 @@ def test_approx_graph_counts(spark, small):
     from meteorank.operators.approximate import graph_counts_estimate
     adjacency = spark.read.parquet(f"{small}/adjacency.parquet")
     exact = g.graph_counts(adjacency).first().asDict()
-    for rate in (1 / 64, 1.0):
-        est = graph_counts_estimate(adjacency, rate=rate)
-        for key, value in exact.items():
-            assert abs(est[key] - value) <= 0.02 * value
+    assert graph_counts_estimate(adjacency).first().asDict() == exact
+    # A sketch much smaller than the graph has to estimate.
+    rough = graph_counts_estimate(adjacency, sketch_bits=9).first().asDict()
+    assert rough != exact
+    for key, value in exact.items():
+        assert abs(rough[key] - value) <= 0.2 * exact["n_nodes"]
+
+
+def test_names_with_line_separators_survive_text(spark, scratch):
+    rows = [("a", ["b\u2028c", "d e"]), ("f", []), ("g\u2028", ["h"])]
+    graph_text.write_adjacency_text(spark.createDataFrame(rows, "page string, links array<string>"),
+                                    f"{scratch}/graph")
+    back = graph_text.read_adjacency_text(spark, f"{scratch}/graph").collect()
+    assert sorted((r.page, r.links) for r in back) == rows
+    empty_name = spark.createDataFrame([("a", [""])], "page string, links array<string>")
+    with pytest.raises(Exception, match="cannot be written"):
+        graph_text.write_adjacency_text(empty_name, f"{scratch}/refused")
 
 
 def test_edges_round_trip(spark, small):

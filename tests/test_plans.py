@@ -47,6 +47,17 @@ def test_pagerank_step_has_one_exchange(spark, small):
     assert "BroadcastExchange" not in plan
 
 
+@pytest.mark.parametrize("partitions", [3, 8, 20])
+def test_pagerank_edges_stay_in_place_for_any_layout(spark, small, partitions):
+    rows = g.distinct_rows(spark.read.parquet(f"{small}/adjacency.parquet"))
+    prepared = pr.prepare_graph(rows.select("page"), g.link_occurrences(rows), partitions=partitions)
+    with pr.static_plans(spark, prepared.partitions):
+        first = pr.step(prepared, pr.initial_ranks(prepared), mass=0.0)
+        second = pr.step(prepared, first.checkpoint(), mass=0.0)
+        for step in (first, second):
+            assert plan_of(step).count("Exchange hashpartitioning") == 1
+
+
 def test_pagerank_step_moves_only_hot_chunks(spark):
     links = [("hub", [f"t{i}" for i in range(40)])] + [(f"t{i}", ["hub"]) for i in range(40)]
     rows = g.distinct_rows(spark.createDataFrame(links, "page string, links array<string>"))
