@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -22,7 +24,7 @@ from tokenizers import Tokenizer
 from meteorank.llm.steps import text_groups
 
 BLOCK_TOKENS = 1 << 21
-CACHED_PIECES = 500_000
+CACHED_PIECES = 400_000
 
 BLOCK_SCHEMA = ("part int, block int, doc_ids array<bigint>, n_tokens bigint, id_bytes int, "
                 "starts binary, ids binary")
@@ -93,7 +95,7 @@ class _Encoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.dtype = dtype
+        self.kind = {"<u2": "H", "<u4": "I"}[dtype]
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
@@ -108,7 +110,13 @@ class _Encoder:
 
     def _ids(self, pieces: list[str]) -> Iterator[bytes]:
         for encoded in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False):
-            yield np.array(encoded.ids, self.dtype).tobytes()
+            yield array(self.kind, encoded.ids).tobytes()
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str, dtype: str) -> _Encoder:
+    """One encoder for all tasks that a worker process runs."""
+    return _Encoder(tokenizer_file, dtype)
 
 
 def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -> None:
@@ -123,7 +131,7 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int
     width = np.dtype(dtype).itemsize
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(tokenizer_file, dtype)
+        encoder = _encoder(tokenizer_file, dtype)
         end = np.array([end_id], dtype).tobytes()
         doc_ids, texts, length, number, part = [], [], 0, 0, 0
 

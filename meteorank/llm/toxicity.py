@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ LANDMARKS = 64
 TOXIC_FROM = 0.3
 
 SENTENCES = regex.compile(r"[.!?\n]+")
-CACHED_WORDS = 600_000
+CACHED_WORDS = 400_000
 _LENGTH, _DECAY = 3, 0.7
 _MIN_MATCH = 0.7
 _WIDTH = 16
@@ -207,16 +208,19 @@ def train(labelled: DataFrame, limit: int = TRAINING_DOCS) -> ToxicityModel:
     return ToxicityModel(landmarks, weights, bias, slope, offset)
 
 
+@lru_cache(maxsize=1)
+def _matcher(landmarks: tuple[str, ...]) -> WordMatcher:
+    """One matcher for all tasks that a worker process runs."""
+    return WordMatcher(list(landmarks))
+
+
 def scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score`` (0 to 1, higher for toxic) to ``row``, all columns of ``docs``.
 
     Null and empty texts get the score of a text without any match.
     """
-    matchers: list[WordMatcher] = []
-
     def compute(texts: pa.Array) -> list:
-        matcher = matchers[0] if matchers else WordMatcher(model.landmarks)
-        matchers[:] = [matcher]
+        matcher = _matcher(tuple(model.landmarks))
         return [[model.score(found) for group in text_groups(texts)
                  for found in (matcher.sentences(group) if model.landmarks else
                                [np.zeros((0, 0))] * len(group))]]
