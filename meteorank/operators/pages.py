@@ -17,10 +17,10 @@ the html.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meteorank.functions.links import pages_from_hrefs
+from meteorank.functions.links import failed_rule, pages_from_hrefs
 from meteorank.functions.xhtml import extract_anchors
 
 NO_DELIMITER = "no_delimiter"
@@ -148,3 +148,23 @@ def quarantine(lines: DataFrame, col: str = "line") -> tuple[DataFrame, DataFram
     rejected = status.where(F.col("status") != OK).select(
         "line", "page", F.col("status").alias("reason"))
     return clean, rejected
+
+
+def link_normalization_audit(lines: DataFrame, col: str = "line") -> DataFrame:
+    """Per accepted page: its body hrefs, how many each rule drops, and how many are kept.
+
+    Identical lines count once; the different lines of a name add up.
+    """
+    distinct = (parse_status(lines, col).where(F.col("status") == OK)
+                .select("page", F.sha2(F.col("html"), 256).alias("line_hash"),
+                        F.transform("hrefs", lambda href: F.coalesce(failed_rule(href), F.lit("kept")))
+                        .alias("outcomes"))
+                .dropDuplicates(["page", "line_hash"]))
+
+    def total(outcome: str) -> Column:
+        some = F.size(F.filter("outcomes", lambda x: x == outcome))
+        return F.sum(some.cast("long")).alias(f"n_{outcome}")
+
+    return distinct.groupBy("page").agg(
+        F.sum(F.size("outcomes").cast("long")).alias("n_hrefs"),
+        *[total(o) for o in ("no_dot", "no_slash", "bad_ending", "bad_name", "kept")])

@@ -40,6 +40,11 @@ def build_adjacency(spark: SparkSession, folder: str) -> DataFrame:
     return pg.build_adjacency(_lines(spark, folder))
 
 
+def link_normalization_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How many hrefs each link normalization rule drops, per accepted page."""
+    return pg.link_normalization_audit(_lines(spark, folder))
+
+
 def page_dump_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Validate the dump: accepted pages go to a clean table and rejected lines, with
     their reason, to a quarantine folder (both under the work folder); returns the

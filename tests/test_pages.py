@@ -123,3 +123,19 @@ def test_lenient_agrees_with_strict_on_well_formed_pages(spark, data_dir, which)
     checked = both.where("s.ok")
     assert checked.count() > 0
     assert checked.where("NOT (s.hrefs <=> l.hrefs)").count() == 0
+
+
+def test_audit_counts_every_href_under_its_first_failed_rule(spark):
+    hrefs = ["./a/B.html", "x/B.html", ".html", "./a/B.htm", "./a/.html", "./User~x.html", "./C%20D.html"]
+    body = "".join(f'<a href="{h}"/>' for h in hrefs)
+    page = f'<html><div id="bodyContent">{body}</div></html>'
+    lines = [f"P:{page}", f"P:{page}", "Q:<html/>", "Bad~name:<html/>", "R:<html>"]
+    found = pg.link_normalization_audit(spark.createDataFrame([(x,) for x in lines], "line string"))
+    assert {tuple(r) for r in found.collect()} == {("P", 7, 1, 1, 1, 2, 2), ("Q", 0, 0, 0, 0, 0, 0)}
+
+
+def test_audit_keeps_the_links_of_the_graph(spark, small):
+    audit = {r.page: r for r in plans.link_normalization_audit(spark, small).collect()}
+    assert {p: r.n_kept for p, r in audit.items()} == {
+        r.page: len(r.links) for r in plans.build_adjacency(spark, small).collect()}
+    assert all(r.n_hrefs == sum(r[2:]) for r in audit.values())
