@@ -45,7 +45,7 @@ def test_rank_jobs_from_the_command_line(spark, tmp_path, capsys):
     dump.write_bytes(bz2.compress(("\n".join(pages) + "\n").encode()))
     rank_jobs.main(["build-graph", str(dump), str(tmp_path / "adjacency")])
     counts = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
-    assert counts == {"n_pages": 3, "lines_by_status": {"ok": 3, "excluded_name": 1,
+    assert counts == {"n_pages": 3, "n_lossy_pages": 0, "lines_by_status": {"ok": 3, "excluded_name": 1,
                                                         "no_delimiter": 1}}
     rank_jobs.main(["rank-dump", str(dump), str(tmp_path / "top")])
     top = [line.split(" ") for path in sorted((tmp_path / "top").glob("part-*"))
