@@ -78,7 +78,8 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
         "row.place", "row.doc_id", "n_words", F.posexplode("pairs").alias("position", "pair"))
     document = ["place", "doc_id", "n_words"]
     template = [*document, "template", "label", "exact", "pairs"]
-    votes = pairs.join(lookup, "pair").groupBy(
+    #: The templates are a parameter of a few hundred pairs, whatever the documents hold.
+    votes = pairs.join(F.broadcast(lookup), "pair").groupBy(
         *template, (F.col("position") - F.col("at")).alias("diagonal")).agg(
         F.count("*").alias("votes"), F.min("at").alias("first_at"))
 
