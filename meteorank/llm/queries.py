@@ -96,7 +96,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _documents(spark, folder)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     labels = read_table(spark, folder, "labels", ["doc_id", "toxic"]).where(~held_out)
-    found = toxicity.scored(docs, toxicity.train(docs.join(labels, "doc_id")))
+    found = toxicity.scored(docs, toxicity.train(toxicity.labelled_texts(docs, labels)))
     return found.select("row.doc_id", "score",
                         (F.col("score") >= toxicity.TOXIC_FROM).cast("int").alias("predicted")
                         ).select("doc_id", held_out.alias("held_out"), "score", "predicted")

@@ -181,6 +181,17 @@ def fit_probability(margins: np.ndarray, labels: np.ndarray) -> tuple[float, flo
     return float(max(curve[0], 0)), float(curve[1])
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCS) -> DataFrame:
+    """The texts of at most ``limit`` rows of ``labels`` (doc_id, toxic), chosen by hash.
+
+    The labels are chosen before they meet the documents, so no text is moved to find its
+    label.
+    """
+    chosen = (labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select("doc_id", "toxic")
+              .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(limit))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+
+
 def train(labelled: DataFrame, limit: int = TRAINING_DOCS) -> ToxicityModel:
     """Fit on ``labelled`` (text, toxic).  Rows with a null text or label are not used.
 

@@ -221,6 +221,16 @@ def test_toxicity_on_held_out_texts_with_inserted_letters(spark):
     assert toxicity.scored(documents(spark, texts), untrained).where("score < 0.3").count() == len(texts) + 3
 
 
+def test_labelled_texts_are_bounded_and_whole(spark):
+    docs = documents(spark, [*"abcdef", None])
+    labels = spark.createDataFrame(
+        [(0, 0, "x"), (1, 1, "x"), (2, None, "x"), (None, 1, "x"), (6, 1, "x"), (99, 0, "x")],
+        "doc_id long, toxic int, text string")
+    found = toxicity.labelled_texts(docs, labels).collect()
+    assert sorted(map(tuple, found), key=str) == [("a", 0), ("b", 1), (None, 1)]
+    assert toxicity.labelled_texts(docs, labels, limit=1).count() <= 1
+
+
 def test_quality_counts_and_line_cleaning(spark):
     docs = documents(spark, ODD_TEXTS + random_texts(["a", "b", "c.", "#", "d\n", "\n"], 150, 90))
     for row in quality_rules.judged(docs).join(docs.select("doc_id", "text"), "doc_id").collect():
