@@ -91,10 +91,9 @@ def extract_links_lenient(lines: DataFrame, col: str = "line", tag: str = "div",
     """``(page, well_formed, hrefs)`` for every line with an acceptable name, hrefs read
     by a forgiving HTML reader so that malformed pages still give their links."""
     split = split_lines(lines, col).where(F.coalesce(acceptable_name(), F.lit(False)))
-    return split.select(
-        "page",
-        extract_anchors("html", True, tag, element_id).getField("ok").alias("well_formed"),
-        extract_anchors("html", False, tag, element_id).getField("hrefs").alias("hrefs"))
+    parsed = split.withColumn("parsed", extract_anchors("html", True, tag, element_id, recover=True))
+    return parsed.select("page", F.col("parsed.ok").alias("well_formed"),
+                         F.col("parsed.hrefs").alias("hrefs"))
 
 
 def normalize_links(extracted: DataFrame) -> DataFrame:
@@ -140,14 +139,14 @@ def graph_input(lines: DataFrame, col: str = "line") -> tuple[DataFrame, DataFra
     return accepted.select("page"), links
 
 
-def quarantine(lines: DataFrame, col: str = "line") -> tuple[DataFrame, DataFrame]:
-    """``(clean, rejected)``: accepted ``(page, html)`` rows and rejected
-    ``(line, page, reason)`` rows."""
-    status = parse_status(lines, col)
-    clean = status.where(F.col("status") == OK).select("page", "html")
-    rejected = status.where(F.col("status") != OK).select(
-        "line", "page", F.col("status").alias("reason"))
-    return clean, rejected
+def judged_lines(lines: DataFrame, col: str = "line") -> DataFrame:
+    """``(line, page, html, reason)`` per line: accepted lines have their html and no
+    reason, rejected ones the whole line and the reason."""
+    accepted = F.col("status") == OK
+    return parse_status(lines, col).select(
+        F.when(~accepted, F.col("line")).alias("line"), "page",
+        F.when(accepted, F.col("html")).alias("html"),
+        F.when(~accepted, F.col("status")).alias("reason"))
 
 
 def link_normalization_audit(lines: DataFrame, col: str = "line") -> DataFrame:

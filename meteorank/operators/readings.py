@@ -69,13 +69,18 @@ def rejection_reason(value_col: str = "value_raw", date_col: str = "obs_date"):
             .when(year_value(date_col).isNull(), F.lit(BAD_YEAR)))
 
 
+def judged_temperature_readings(readings: DataFrame) -> DataFrame:
+    """TMIN and TMAX rows with the ``reason`` for which each is rejected, null if it passes."""
+    return filter_elements(readings).withColumn("reason", rejection_reason())
+
+
 def split_temperature_readings(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Judge TMIN and TMAX rows: return ``(clean, rejected)``.
 
     Other elements are ignored, not rejected.  ``rejected`` carries the row's fields
     and a ``reason``; ``clean`` holds the passing rows unchanged.
     """
-    judged = filter_elements(readings).withColumn("reason", rejection_reason())
+    judged = judged_temperature_readings(readings)
     clean = judged.where(F.col("reason").isNull()).drop("reason")
     rejected = judged.where(F.col("reason").isNotNull())
     return clean, rejected

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meteorank import tables
 from meteorank.operators import climate, readings as rd
 from meteorank.session import new_work_path
-from meteorank.sources import reports
+from meteorank.sources import outcomes, reports
 
 READING_COLS = tables.READING_FIELDS
 
@@ -171,14 +171,12 @@ def series_report_sink(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reading_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid temperature rows to a clean table and rejected rows, with their reason,
-    to a quarantine table (both under the work folder); returns the quarantine."""
-    root = new_work_path(spark, "reading-quarantine")
-    clean, rejected = rd.split_temperature_readings(
-        _readings(spark, folder, ["source_file", "loaded_at"]))
-    clean.write.parquet(f"{root}/clean")
-    rejected.write.parquet(f"{root}/quarantine")
-    return spark.read.parquet(f"{root}/quarantine")
+    """Write temperature rows to the work folder, valid ones apart from rejected ones with
+    their reason; returns the rejected."""
+    path = new_work_path(spark, "reading-quarantine")
+    judged = rd.judged_temperature_readings(_readings(spark, folder, ["source_file", "loaded_at"]))
+    outcomes.write_outcomes(judged, path)
+    return outcomes.read_outcome(spark, path, judged.schema, outcomes.QUARANTINE)
 
 
 # Expected-result SQL (DuckDB dialect) stating what the queries above return, over views

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meteorank import tables
 from meteorank.operators import pages as pg
 from meteorank.session import new_work_path
+from meteorank.sources import outcomes
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,19 +47,13 @@ def link_normalization_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_dump_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Validate the dump: accepted pages go to a clean table and rejected lines, with
-    their reason, to a quarantine folder (both under the work folder); returns the
-    quarantine read back."""
-    clean, rejected = pg.quarantine(_lines(spark, folder))
-    root = new_work_path(spark, "page-dump-quarantine")
-    write_quarantine(clean, rejected, f"{root}/clean", f"{root}/quarantine")
-    return spark.read.parquet(f"{root}/quarantine")
-
-
-def write_quarantine(clean: DataFrame, rejected: DataFrame, clean_path: str,
-                     quarantine_path: str) -> None:
-    clean.write.parquet(clean_path)
-    rejected.write.parquet(quarantine_path)
+    """Validate the dump: write accepted pages apart from rejected lines with their reason
+    to the work folder; returns the rejected."""
+    judged = pg.judged_lines(_lines(spark, folder))
+    path = new_work_path(spark, "page-dump-quarantine")
+    outcomes.write_outcomes(judged, path)
+    return outcomes.read_outcome(spark, path, judged.schema, outcomes.QUARANTINE).select(
+        "line", "page", "reason")
 
 
 # Expected-result SQL (DuckDB dialect) over the stored ``page_dump`` view.

@@ -64,9 +64,8 @@ class BatchLog:
             spark, self._bases, at_most=None if upto is None else upto + 1)
         start = base[0] if base else 0
         deltas: dict[int, str] = {}
-        for n, path in versioned.committed_versions(spark, self._deltas):
-            if n >= start and (upto is None or n <= upto):
-                deltas.setdefault(n, path)
+        for n, path in versioned.committed_versions(spark, self._deltas, start, upto):
+            deltas.setdefault(n, path)
         paths = ([base[1]] if base else []) + [deltas[n] for n in sorted(deltas)]
         if not paths:
             return spark.createDataFrame([], self.schema)

@@ -139,3 +139,12 @@ def test_audit_keeps_the_links_of_the_graph(spark, small):
     assert {p: r.n_kept for p, r in audit.items()} == {
         r.page: len(r.links) for r in plans.build_adjacency(spark, small).collect()}
     assert all(r.n_hrefs == sum(r[2:]) for r in audit.values())
+
+
+def test_quarantine_and_lenient_reader_parse_each_page_once(spark):
+    lines = spark.createDataFrame([(line,) for line in DUMP], "line string")
+    for parsed in (pg.judged_lines(lines), pg.extract_links_lenient(lines)):
+        plan = parsed._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("anchors(") == 1
+    found = {r.page: (r.well_formed, r.hrefs) for r in pg.extract_links_lenient(lines).collect()}
+    assert found["Bad"] == (False, ["./A.html"]) and found["F"] == (True, [])

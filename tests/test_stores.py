@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from meteorank import tables
 from meteorank.operators import climate
+from meteorank.plans import climate as climate_plans
 from meteorank.plans import station_jobs
 from meteorank.sources import versioned
 from meteorank.sources.batch_log import BatchLog
@@ -65,6 +66,19 @@ def test_replayed_batch_counts_once(spark, scratch):
     assert tuple(streams.read_station_tmax_means(spark, root).first()) == ("S", 1.5)
 
 
+def test_checks_per_batch_do_not_grow(spark, scratch, monkeypatch):
+    checked, exists = [], versioned.exists
+    monkeypatch.setattr(versioned, "exists", lambda *args: checked.append(args) or exists(*args))
+    log = BatchLog(f"{scratch}/store", streams.TMAX_TOTALS, ("station_id",), ("total", "n"), compact_every=3)
+    per_batch = []
+    for b in range(12):
+        log.append(spark.createDataFrame([("S", 1.0, 1)], streams.TMAX_TOTALS), b)
+        per_batch.append(len(checked))
+        checked.clear()
+    assert max(per_batch[6:]) <= max(per_batch[:6])
+    assert log.read(spark).first().n == 12
+
+
 def test_distinct_log(spark, scratch):
     log = BatchLog(f"{scratch}/adj", streams.ACCEPTED_LINES, ("page", "line_hash"), compact_every=3)
     rows = [("P", "h1", ["a"]), ("P", "h2", ["b"]), ("Q", "h1", [])]
@@ -88,3 +102,10 @@ def test_stream_restart_resumes(spark, scratch):
     streams.station_tmax_means_stream(spark, f"{source}/one", struct, store, ck).awaitTermination()
     again = {r.station_id: r.mean_tmax for r in streams.read_station_tmax_means(spark, store).collect()}
     assert again == first
+
+
+def test_quarantined_readings_are_the_rejected_ones(spark, small):
+    stored = climate_plans.reading_quarantine(spark, small)
+    rejected = climate_plans.rejected_temperature_readings(spark, small)
+    assert stored.columns == rejected.columns
+    assert_same_rows(stored.collect(), rejected.collect())
