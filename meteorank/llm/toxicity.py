@@ -2,7 +2,9 @@
 
 The kernel compares a word with a landmark by their common letter subsequences, each
 discounted by the gaps in it, so an insult still matches when letters are inserted or an
-ending is attached.  Landmarks are word beginnings that mark toxic training documents.
+ending is attached.  It looks at every place of a word, so an insult also counts behind a
+comma, in a compound, or in the middle of a script without spaces.  Landmarks are word
+beginnings that mark toxic training documents; without spaces any few characters may be one.
 The machine is linear in the Nyström features of a sentence: its words' best matches with
 each landmark, made orthogonal by the kernel among the landmarks themselves.
 """
@@ -27,12 +29,20 @@ LANDMARKS = 64
 #: From this score on a document counts as toxic.
 TOXIC_FROM = 0.3
 
-SENTENCES = regex.compile(r"[.!?\n]+")
+SENTENCES = regex.compile(r"[.!?]+(?=\s)|\n")
 CACHED_WORDS = 400_000
 _LENGTH, _DECAY = 3, 0.7
 _MIN_MATCH = 0.7
-_WIDTH = 16
-_QUOTES = regex.compile(r"^\W+")
+#: Longest landmark, and how much of a word is compared with it at a time.
+_LONGEST = 9
+_WIDTH = _LONGEST * 3 // 2 + 1
+#: Words are compared in groups of about so many characters, longer ones in parts.
+_GROUP_CHARS = 300_000
+#: Scripts without spaces between words.  Their words are short, so they are compared by
+#: subsequences of two characters.
+_UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
+_RUNS = regex.compile(f"[{_UNSPACED}]{{2,}}")
+_WORDS = regex.compile(f"[^\\P{{L}}{_UNSPACED}][^\\P{{Alnum}}{_UNSPACED}]{{3,}}")
 
 
 def _letters(words: list[str], width: int) -> np.ndarray:
@@ -46,82 +56,146 @@ def _gaps(width: int) -> np.ndarray:
     return np.where(step >= 0, _DECAY ** np.maximum(step, 0), 0).astype(np.float32)
 
 
-def subsequence_kernel(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Row by row, the discounted number of common subsequences of three letters."""
+def subsequence_kernel(left: np.ndarray, right: np.ndarray, length: int = _LENGTH) -> np.ndarray:
+    """Row by row, the discounted number of common subsequences of ``length`` letters."""
     same = ((left[:, :, None] == right[:, None, :]) & (left[:, :, None] > 0)).astype(np.float32)
     before, after = _gaps(left.shape[1]).T, _gaps(right.shape[1])
     ending = same
-    for _ in range(_LENGTH - 1):
+    for _ in range(length - 1):
         ending = same * (before @ ending @ after)
     return ending.sum(axis=(1, 2))
 
 
-def choose_landmarks(docs: list[tuple[set[str], int]], count: int) -> list[str]:
-    """Word beginnings that occur in toxic documents far beyond their share, each chosen
-    for the toxic documents that earlier ones leave unexplained."""
-    def beginnings(words: set[str]) -> set[str]:
-        return {w[:n] for w in words for n in range(4, min(len(w), 9) + 1)}
+def _openings(text: str) -> set[str]:
+    return {w[:n] for w in set(_WORDS.findall(text)) for n in range(4, min(len(w), _LONGEST) + 1)}
 
-    toxic = [beginnings(words) for words, label in docs if label]
-    clean = Counter(b for words, label in docs if not label for b in beginnings(words))
+
+def _unspaced_parts(texts: list[str], enough: float) -> set[str]:
+    """Two to six characters in a row, in scripts without spaces, that ``enough`` texts have.
+
+    Longer parts are only made of shorter ones that are frequent enough themselves.
+    """
+    runs = [found for text in texts if (found := set(_RUNS.findall(text)))]
+    out, shorter = set(), None
+    for n in range(2, 7):
+        found = Counter(part for some in runs for part in {
+            run[i:i + n] for run in some for i in range(len(run) - n + 1)
+            if shorter is None or run[i:i + n - 1] in shorter and run[i + 1:i + n] in shorter})
+        shorter = {part for part, count in found.items() if count >= enough}
+        out |= shorter
+    return out
+
+
+def choose_landmarks(docs: list[tuple[str, int]], count: int) -> list[str]:
+    """Word beginnings, or parts of unspaced text, that occur in toxic documents far beyond
+    their share, the most frequent first and none within another."""
+    n_toxic = sum(label for _, label in docs)
+    enough = max(5, n_toxic / 50)
+    parts = _unspaced_parts([text for text, label in docs if label], enough)
+
+    def marks(text: str) -> set[str]:
+        return _openings(text) | ({run[i:i + n] for run in _RUNS.findall(text) for n in range(2, 7)
+                                   for i in range(len(run) - n + 1)} & parts if parts else set())
+
+    toxic = [marks(text) for text, label in docs if label]
     found = Counter(b for some in toxic for b in some)
-    enough = max(5, len(toxic) / 50)
-    strong = {b for b, n in found.items()
-              if n >= enough and n >= 15 * clean[b] * len(toxic) / len(docs)}
-    left, chosen = [some & strong for some in toxic], []
-    while len(chosen) < count:
-        found = Counter(b for some in left for b in some)
-        most = max(found.values(), default=0)
-        if most < enough:
-            break
-        best = max((b for b in found if found[b] >= 0.95 * most), key=lambda b: (len(b), b))
+    found = {b: n for b, n in found.items() if n >= enough}
+    clean = Counter(b for text, label in docs if not label for b in marks(text) & found.keys())
+    strong = {b for b, n in found.items() if n >= 15 * clean[b] * n_toxic / len(docs)}
+    chosen = []
+    while strong and len(chosen) < count:
+        most = max(found[b] for b in strong)
+        best = max((b for b in strong if found[b] >= 0.95 * most), key=lambda b: (len(b), b))
         chosen.append(best)
-        strong = {b for b in strong if not (b.startswith(best) or best.startswith(b))}
-        left = [some & strong for some in left]
+        strong = {b for b in strong if not (b in best or best in b)}
     return chosen
 
 
+def plain(text: str) -> str:
+    """Lower case, with a line for each sentence that ends without a space."""
+    text = text.lower()
+    return text if text.isascii() else text.replace("。", "\n").replace("！", "\n").replace("？", "\n")
+
+
 class WordMatcher:
     """How well words match each landmark; most words match none and cost one look-up."""
 
     def __init__(self, landmarks: list[str]):
         self.landmarks = landmarks
         self._codes = _letters(landmarks, max(map(len, landmarks), default=1))
-        self._full = subsequence_kernel(self._codes, self._codes)
-        self._masks = self._mask(self._codes)
+        self._lengths = np.array([2 if _RUNS.match(mark) else _LENGTH for mark in landmarks])
+        self.full = np.array([subsequence_kernel(row[None], row[None], length)[0]
+                              for row, length in zip(self._codes, self._lengths)])
+        self._masks = np.bitwise_or.reduce(self._bits(self._codes), axis=1)
         self._needed = np.ceil(0.8 * np.bitwise_count(self._masks)).astype(np.int64)
         self.known: dict[str, np.ndarray | None] = {}
 
     @staticmethod
-    def _mask(codes: np.ndarray) -> np.ndarray:
-        bits = np.where(codes > 0, np.uint64(1) << (codes % 64).astype(np.uint64), np.uint64(0))
-        return np.bitwise_or.reduce(bits, axis=1)
+    def _bits(codes: np.ndarray) -> np.ndarray:
+        return np.where(codes > 0, np.uint64(1) << (codes % 64).astype(np.uint64), np.uint64(0))
+
+    def among(self) -> np.ndarray:
+        """The kernel between the landmarks themselves, 1 for equal ones."""
+        size = len(self.landmarks)
+        pairs = np.repeat(self._codes, size, 0), np.tile(self._codes, (size, 1))
+        two, three = (subsequence_kernel(*pairs, n).reshape(size, size) for n in (2, _LENGTH))
+        # Landmarks of different scripts have no letter in common.
+        values = np.where(self._lengths[:, None] == 2, two, three)
+        return values / np.sqrt(np.outer(self.full, self.full))
 
     def learn(self, words: list[str]) -> None:
         self.known.update(dict.fromkeys(words))
-        for at in range(0, len(words), 20_000):
-            some = words[at:at + 20_000]
-            codes = _letters([_QUOTES.sub("", w)[:_WIDTH] for w in some], _WIDTH)
-            for mark, landmark in enumerate(self.landmarks):
-                self._match(some, codes[:, :len(landmark) * 3 // 2 + 1], mark)
-
-    def _match(self, words: list[str], codes: np.ndarray, mark: int) -> None:
-        """Compare the beginnings that have most of the landmark's letters with it."""
-        common = np.bitwise_count(self._mask(codes) & self._masks[mark])
-        rows = np.flatnonzero(common >= self._needed[mark])
-        landmark = np.broadcast_to(self._codes[mark], (len(rows), self._codes.shape[1]))
-        values = np.minimum(subsequence_kernel(codes[rows], landmark) / self._full[mark], 1)
-        for row, value in zip(rows[values >= _MIN_MATCH].tolist(), values[values >= _MIN_MATCH]):
-            if self.known[words[row]] is None:
-                self.known[words[row]] = np.zeros(len(self.landmarks))
-            self.known[words[row]][mark] = value
+        owners, parts, size = [], [], 0
+        for word in words:
+            for at in range(0, len(word), _GROUP_CHARS):
+                owners.append(word)
+                parts.append(word[at:at + _GROUP_CHARS + _WIDTH])
+                size += len(parts[-1])
+                if size >= _GROUP_CHARS:
+                    self._match(owners, parts)
+                    owners, parts, size = [], [], 0
+        if parts:
+            self._match(owners, parts)
+
+    def _match(self, words: list[str], parts: list[str]) -> None:
+        """Compare each landmark with the letters from every place of ``parts`` on.
+
+        A place needs a letter of the landmark, and most of the others behind it.
+        """
+        gap = "\0" * _WIDTH
+        joined = "".join(part + gap for part in parts)
+        codes = _letters([joined], len(joined))[0]
+        sizes = np.array([len(part) + _WIDTH for part in parts])
+        bits = self._bits(codes)
+        whole = np.bitwise_or.reduceat(bits, np.cumsum(sizes) - sizes)
+        owner = np.repeat(np.arange(len(parts)), sizes)
+        for mark, landmark in enumerate(self._codes):
+            mask, needed = self._masks[mark], self._needed[mark]
+            likely = np.bitwise_count(whole & mask) >= needed
+            places = np.flatnonzero(np.repeat(likely, sizes) & (bits & mask > 0))
+            width = len(self.landmarks[mark]) * 3 // 2 + 1
+            behind = np.zeros(len(places), np.uint64)
+            for step in range(width):
+                behind |= bits[places + step]
+            places = places[np.bitwise_count(behind & mask) >= needed]
+            best = np.zeros(len(parts))
+            for at in range(0, len(places), 20_000):
+                some = places[at:at + 20_000]
+                there = codes[some[:, None] + np.arange(width)]
+                values = subsequence_kernel(there, np.broadcast_to(landmark, (len(some), len(landmark))),
+                                            self._lengths[mark]) / self.full[mark]
+                np.maximum.at(best, owner[some], np.minimum(values, 1))
+            for row in np.flatnonzero(best >= _MIN_MATCH).tolist():
+                if self.known[words[row]] is None:
+                    self.known[words[row]] = np.zeros(len(self.landmarks))
+                self.known[words[row]][mark] = max(self.known[words[row]][mark], best[row])
 
     def sentences(self, texts: list[str]) -> list[np.ndarray]:
         """For each text the features of its sentences with a matching word; others have
         all zeros and are left out."""
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        lower = [text.lower() for text in texts]
+        lower = [plain(text) for text in texts]
         split = [set(text.split()) for text in lower]
         self.learn(list(set().union(*split) - self.known.keys()))
         out = []
@@ -196,24 +270,24 @@ def train(labelled: DataFrame, limit: int = TRAINING_DOCS) -> ToxicityModel:
     """Fit on ``labelled`` (text, toxic).  Rows with a null text or label are not used.
 
     A toxic document teaches its sentence that matches the landmarks best; a clean one
-    likewise.  Without toxic examples every text gets the same low score.
+    likewise.  Every landmark is an example of its own, so one insult is enough where documents
+    mostly hold several.  Without toxic examples every text gets the same low score.
     """
     rows = (labelled.where("text IS NOT NULL AND toxic IS NOT NULL")
             .select("text", F.col("toxic").cast("int").alias("toxic"))
             .orderBy(F.xxhash64("text"), "text", "toxic").limit(limit).toArrow())
     texts, labels = rows["text"].to_pylist(), rows["toxic"].to_numpy()
-    landmarks = choose_landmarks([(set(t.lower().split()), y) for t, y in zip(texts, labels)], LANDMARKS)
+    landmarks = choose_landmarks([(plain(t), y) for t, y in zip(texts, labels.tolist())], LANDMARKS)
     if not landmarks:
         return ToxicityModel([], np.zeros(0), 0.0, 0.0, -3.0)
     matcher = WordMatcher(landmarks)
     worst = np.array([max(found, key=np.sum) if len(found) else np.zeros(len(landmarks))
                       for found in matcher.sentences(texts)])
-    codes, size = matcher._codes, len(landmarks)
-    among = subsequence_kernel(np.repeat(codes, size, 0), np.tile(codes, (size, 1))).reshape(size, size)
-    among /= np.sqrt(np.outer(matcher._full, matcher._full))
-    values, vectors = np.linalg.eigh(among.astype(np.float64))
+    among = matcher.among().astype(np.float64)
+    values, vectors = np.linalg.eigh(among)
     features = vectors / np.sqrt(np.maximum(values, 1e-3))
-    weights, bias = fit_machine(worst @ features, labels)
+    weights, bias = fit_machine(np.concatenate([worst, among]) @ features,
+                                np.append(labels, np.ones(len(landmarks))))
     weights = features @ weights
     slope, offset = fit_probability(np.maximum(worst @ weights, 0) + bias, labels)
     return ToxicityModel(landmarks, weights, bias, slope, offset)

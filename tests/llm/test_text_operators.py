@@ -221,6 +221,21 @@ def test_toxicity_on_held_out_texts_with_inserted_letters(spark):
     assert toxicity.scored(documents(spark, texts), untrained).where("score < 0.3").count() == len(texts) + 3
 
 
+def test_insults_are_found_anywhere_in_a_word(spark):
+    # Insults and labels made up for the test.
+    rng, rows = random.Random(5), []
+    for i in range(600):
+        words = [rng.choice("river stone paper window garden morning letter".split()) for _ in range(30)]
+        signs = [rng.choice("山水天地人日月花鳥風雨雪") for _ in range(30)]
+        if i % 5 == 0:
+            words[rng.randrange(30)], signs[rng.randrange(30)] = "blockhead", "笨蛋"
+        rows.append((" ".join(words) if i % 2 else "".join(signs), int(i % 5 == 0)))
+    model = toxicity.train(spark.createDataFrame(rows, "text string, toxic int"))
+    texts = ["right,blockhead", "a superblockhead", "山水笨蛋花鳥", "right,river", "山水花鳥"]
+    found = [r.score for r in toxicity.scored(documents(spark, texts), model).orderBy("row.doc_id").collect()]
+    assert min(found[:3]) >= toxicity.TOXIC_FROM > max(found[3:5])
+
+
 def test_labelled_texts_are_bounded_and_whole(spark):
     docs = documents(spark, [*"abcdef", None])
     labels = spark.createDataFrame(
