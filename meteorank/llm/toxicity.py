@@ -31,8 +31,12 @@ TOXIC_FROM = 0.3
 
 SENTENCES = regex.compile(r"[.!?]+(?=\s)|\n")
 CACHED_WORDS = 400_000
+#: Marks within a word don't count as letters, so a spelled-out insult has no gaps.
+_SEPARATORS = regex.compile(r"[^\p{L}\p{M}\p{N}]+")
 _LENGTH, _DECAY = 3, 0.7
-_MIN_MATCH = 0.7
+#: Weaker matches, as of words that share a few letters by chance, count as none.  Matches
+#: are squared, so those with gaps weigh less than whole ones.
+_MIN_MATCH = 0.5
 #: Longest landmark, and how much of a word is compared with it at a time.
 _LONGEST = 9
 _WIDTH = _LONGEST * 3 // 2 + 1
@@ -141,15 +145,16 @@ class WordMatcher:
         two, three = (subsequence_kernel(*pairs, n).reshape(size, size) for n in (2, _LENGTH))
         # Landmarks of different scripts have no letter in common.
         values = np.where(self._lengths[:, None] == 2, two, three)
-        return values / np.sqrt(np.outer(self.full, self.full))
+        return values ** 2 / np.outer(self.full, self.full)
 
     def learn(self, words: list[str]) -> None:
         self.known.update(dict.fromkeys(words))
         owners, parts, size = [], [], 0
         for word in words:
-            for at in range(0, len(word), _GROUP_CHARS):
+            letters = _SEPARATORS.sub("", word)
+            for at in range(0, len(letters), _GROUP_CHARS):
                 owners.append(word)
-                parts.append(word[at:at + _GROUP_CHARS + _WIDTH])
+                parts.append(letters[at:at + _GROUP_CHARS + _WIDTH])
                 size += len(parts[-1])
                 if size >= _GROUP_CHARS:
                     self._match(owners, parts)
@@ -188,7 +193,7 @@ class WordMatcher:
             for row in np.flatnonzero(best >= _MIN_MATCH).tolist():
                 if self.known[words[row]] is None:
                     self.known[words[row]] = np.zeros(len(self.landmarks))
-                self.known[words[row]][mark] = max(self.known[words[row]][mark], best[row])
+                self.known[words[row]][mark] = max(self.known[words[row]][mark], best[row] ** 2)
 
     def sentences(self, texts: list[str]) -> list[np.ndarray]:
         """For each text the features of its sentences with a matching word; others have

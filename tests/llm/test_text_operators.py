@@ -236,6 +236,14 @@ def test_insults_are_found_anywhere_in_a_word(spark):
     assert min(found[:3]) >= toxicity.TOXIC_FROM > max(found[3:5])
 
 
+def test_spelled_out_insults_match_like_plain_ones():
+    # Insults made up for the test.
+    matcher = toxicity.WordMatcher(["blockhead", "nitwit"])
+    found = matcher.sentences(["a n-i-t-w-i-t", "ni.tw.it!", "b*l*o*ckhead", "nitxwxit", "the river"])
+    assert [len(rows) for rows in found] == [1, 1, 1, 1, 0]
+    assert [rows.max() for rows in found[:3]] == [1, 1, 1] and 0 < found[3].max() < 1
+
+
 def test_labelled_texts_are_bounded_and_whole(spark):
     docs = documents(spark, [*"abcdef", None])
     labels = spark.createDataFrame(
