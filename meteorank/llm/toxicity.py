@@ -25,7 +25,11 @@ from meteorank.llm.steps import text_groups, text_results
 
 #: The machine is fitted on this many labelled documents at most, chosen by hash.
 TRAINING_DOCS = 8_000
-LANDMARKS = 64
+LANDMARKS = 256
+#: A landmark occurs in so many toxic documents at least, and the chance that any landmark
+#: is there by accident is at most this.
+ENOUGH_DOCS = 5
+CHANCE = 0.01
 #: From this score on a document counts as toxic.
 TOXIC_FROM = 0.3
 
@@ -74,8 +78,8 @@ def _openings(text: str) -> set[str]:
     return {w[:n] for w in set(_WORDS.findall(text)) for n in range(4, min(len(w), _LONGEST) + 1)}
 
 
-def _unspaced_parts(texts: list[str], enough: float) -> set[str]:
-    """Two to six characters in a row, in scripts without spaces, that ``enough`` texts have.
+def _unspaced_parts(texts: list[str]) -> set[str]:
+    """Two to six characters in a row, in scripts without spaces, that enough texts have.
 
     Longer parts are only made of shorter ones that are frequent enough themselves.
     """
@@ -85,27 +89,35 @@ def _unspaced_parts(texts: list[str], enough: float) -> set[str]:
         found = Counter(part for some in runs for part in {
             run[i:i + n] for run in some for i in range(len(run) - n + 1)
             if shorter is None or run[i:i + n - 1] in shorter and run[i + 1:i + n] in shorter})
-        shorter = {part for part, count in found.items() if count >= enough}
+        shorter = {part for part, count in found.items() if count >= ENOUGH_DOCS}
         out |= shorter
     return out
 
 
+def _surprise(toxic: int, clean: int, share: float) -> float:
+    """At least so unlikely, as a negative logarithm, is it that ``toxic`` or more of the
+    documents with a mark are toxic by chance, where ``share`` of all documents are."""
+    part = toxic / (toxic + clean)
+    if part <= share:
+        return 0.0
+    return toxic * np.log(part / share) + (clean * np.log((1 - part) / (1 - share)) if clean else 0)
+
+
 def choose_landmarks(docs: list[tuple[str, int]], count: int) -> list[str]:
     """Word beginnings, or parts of unspaced text, that occur in toxic documents far beyond
     their share, the most frequent first and none within another."""
-    n_toxic = sum(label for _, label in docs)
-    enough = max(5, n_toxic / 50)
-    parts = _unspaced_parts([text for text, label in docs if label], enough)
+    share = sum(label for _, label in docs) / max(1, len(docs))
+    parts = _unspaced_parts([text for text, label in docs if label])
 
     def marks(text: str) -> set[str]:
         return _openings(text) | ({run[i:i + n] for run in _RUNS.findall(text) for n in range(2, 7)
                                    for i in range(len(run) - n + 1)} & parts if parts else set())
 
-    toxic = [marks(text) for text, label in docs if label]
-    found = Counter(b for some in toxic for b in some)
-    found = {b: n for b, n in found.items() if n >= enough}
+    found = Counter(b for text, label in docs if label for b in marks(text))
+    found = {b: n for b, n in found.items() if n >= ENOUGH_DOCS}
     clean = Counter(b for text, label in docs if not label for b in marks(text) & found.keys())
-    strong = {b for b, n in found.items() if n >= 15 * clean[b] * n_toxic / len(docs)}
+    strong = {b for b, n in found.items() if n >= 15 * clean[b] * share
+              and _surprise(n, clean[b], share) > np.log(len(found) / CHANCE)}
     chosen = []
     while strong and len(chosen) < count:
         most = max(found[b] for b in strong)
@@ -287,7 +299,8 @@ def train(labelled: DataFrame, limit: int = TRAINING_DOCS) -> ToxicityModel:
         return ToxicityModel([], np.zeros(0), 0.0, 0.0, -3.0)
     matcher = WordMatcher(landmarks)
     worst = np.array([max(found, key=np.sum) if len(found) else np.zeros(len(landmarks))
-                      for found in matcher.sentences(texts)])
+                      for at in range(0, len(texts), 100)
+                      for found in matcher.sentences(texts[at:at + 100])])
     among = matcher.among().astype(np.float64)
     values, vectors = np.linalg.eigh(among)
     features = vectors / np.sqrt(np.maximum(values, 1e-3))

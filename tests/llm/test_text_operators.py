@@ -244,6 +244,17 @@ def test_spelled_out_insults_match_like_plain_ones():
     assert [rows.max() for rows in found[:3]] == [1, 1, 1] and 0 < found[3].max() < 1
 
 
+def test_rare_insults_become_landmarks_and_chance_words_do_not():
+    # Insults and labels made up for the test; each insult is in one of 60 toxic texts.
+    rng, docs = random.Random(6), []
+    insults = [f"{a}{b}nkle" for a in "bdfgklmprt" for b in ("oo", "ai", "ee", "uu", "ia", "oa")]
+    for i in range(3000):
+        words = [f"{rng.randrange(10 ** 3):03}".translate(str.maketrans("0123456789", "acehijnosv")) + "word"
+                 for _ in range(3)]
+        docs.append((" ".join([*words, insults[i // 5 % 60]] if i % 5 == 0 else words), int(i % 5 == 0)))
+    assert sorted(toxicity.choose_landmarks(docs, toxicity.LANDMARKS)) == sorted(insults)
+
+
 def test_labelled_texts_are_bounded_and_whole(spark):
     docs = documents(spark, [*"abcdef", None])
     labels = spark.createDataFrame(
