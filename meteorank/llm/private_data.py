@@ -200,10 +200,10 @@ def fit_field(texts: list[str]) -> SkipChainField:
 def find_spans(text: str, field: SkipChainField) -> tuple[list[Span], list[Span]]:
     """The patterns' spans, and those with what the field adds; both by kind and place."""
     base = pattern_spans(text)
-    if not base:
+    if not (_SIGN.search(text) or "(at)" in text or "[at]" in text):
         return base, base
     some = candidates(text, base)
-    if not any(some.labels[a] != some.labels[b] for a, b in some.alike):
+    if some.labels.all():
         return base, base
     beliefs = field.beliefs(some)
     beliefs[:, 0] = np.where(some.labels > 0, 1, beliefs[:, 0])

@@ -96,6 +96,16 @@ def test_field_labels_other_forms_of_a_found_number(spark):
     assert private_data.redacted(docs).columns == docs.columns
 
 
+def test_field_judges_numbers_in_texts_without_a_pattern_match(spark):
+    # Numbers and addresses made up for the test.
+    texts = [f"card 4111 1111 1111 1111 of x{n}@mail.example.com, call +1 (017) 555-{n}, part 12.{n}"
+             for n in range(1000, 1200)]
+    docs = documents(spark, [*texts, "paid with 4111  1111  1111  1111 today", "order 4417 of 1998"])
+    clean = {r.doc_id: r.text for r in private_data.redacted(docs).collect()}
+    assert clean[200] == "paid with [CARD] today"
+    assert clean[201] == "order 4417 of 1998"
+
+
 def test_urls_follow_rules_then_the_model(spark):
     urls = [None, "no url", "http://A.ORG/x?y", "ftp://org", "https://m.example.org/es/1",
             "http://example.org/en/12#a", "http://b.com/de/", "http://b.com/fr/x", "http://xorg/"]
