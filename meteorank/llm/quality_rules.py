@@ -1,7 +1,8 @@
 """Line-first cleaning: judge every line, drop the failing ones, then judge what is left.
 
-A line fails when it does not end a sentence, is mostly capitals or mark-up symbols, is a
-row of navigation links, carries a page's boilerplate, or repeats an earlier line.  A
+A line fails when it neither ends a sentence nor is long enough to be a part of one, is
+mostly capitals or mark-up symbols, is a row of navigation links, is short and carries a
+page's boilerplate, or repeats an earlier line.  A
 document is rejected when too few words remain, or when it was never worth cleaning: too
 short, or made of repeated phrases.  All of it is built-in functions on one row at a
 time, so nothing is shuffled.
@@ -24,13 +25,22 @@ MAX_REPEATED = 0.5
 #: A document that keeps less than this share of its words is rejected.
 MIN_KEPT = 0.5
 
-SENTENCE_ENDS = (".", "!", "?", "…", "。", "！", "？")
+SENTENCE_ENDS = (".", "!", "?", "…", "。", "！", "？", "．", "｡", "।", "॥", "۔", "؟", "։", "።", "။", "។")
+#: Thai and Lao have no mark for the end of a sentence.
+UNMARKED_END = r"[\x{0E00}-\x{0EFF}]$"
+#: From so many characters on, a line of ordinary words is text that was wrapped or never
+#: punctuated: nearly all of it is letters and spaces.
+LONG_LINE = 60
+ORDINARY = r"[\p{L}\p{M} ]"
+MIN_ORDINARY = 0.8
 CLOSING_MARKS = " \t\r\"'”’»)]"
 #: More than one of these in twenty characters marks tables, mark-up and link rows.
 LAYOUT_SIGNS = "[#*$%&|<>»›·]"
 BOILERPLATE = ("all rights reserved", "cookie policy", "cookie settings", "privacy policy",
                "terms of use", "terms of service", "enable javascript", "lorem ipsum",
                "subscribe to our newsletter")
+#: Boilerplate stands in shorter lines than this; longer ones only mention it.
+BOILERPLATE_LINE = 200
 
 _POSITION_BITS = 28
 
@@ -76,10 +86,13 @@ def _any(tests: list[Column]) -> Column:
 
 def _passes(line: Column) -> Column:
     spoken = let(F.rtrim(line, F.lit(CLOSING_MARKS)),
-                 lambda end: _any([end.endswith(mark) for mark in SENTENCE_ENDS]))
+                 lambda end: _any([*[end.endswith(mark) for mark in SENTENCE_ENDS],
+                                   end.rlike(UNMARKED_END)]))
+    wrapped = (F.length(line) >= LONG_LINE) & (
+        F.regexp_count(line, F.lit(ORDINARY)) >= MIN_ORDINARY * F.length(line))
     shouted = (F.upper(line) == line) & (F.lower(line) != line)
-    boilerplate = let(F.lower(line), lambda low: _any([low.contains(p) for p in BOILERPLATE]))
-    return (spoken & ~shouted & ~boilerplate
+    boilerplate = (F.length(line) < BOILERPLATE_LINE) & let(F.lower(line), lambda low: _any([low.contains(p) for p in BOILERPLATE]))
+    return ((spoken | wrapped) & ~shouted & ~boilerplate
             & (F.regexp_count(line, F.lit(LAYOUT_SIGNS)) * 20 < F.length(line)))
 
 

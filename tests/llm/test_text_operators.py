@@ -298,3 +298,18 @@ def test_cleaning_drops_bad_lines_and_then_bad_documents(spark):
     assert kept.columns == docs.columns
     assert {r.doc_id: r.text for r in kept.collect()} == {0: good, 3: good}
     assert docs.where(F.lit(False)).transform(quality_rules.cleaned).count() == 0
+
+
+def test_cleaning_keeps_wrapped_unpunctuated_and_foreign_texts(spark):
+    rng = random.Random(7)
+    words = ["".join(rng.choice("aeioulnrst") for _ in range(6)) for _ in range(80)]
+    one_line = " ".join(words)
+    wrapped = "\n".join(" ".join(words[i:i + 10]) for i in range(0, 80, 10)) + "."
+    hindi = "\n".join(" ".join("".join(rng.choice("कखगघचजटडतद") for _ in range(4)) for _ in range(8)) + "।"
+                      for _ in range(8))
+    thai = "\n".join(" ".join("".join(rng.choice("กขคงจชซญดต") for _ in range(4)) for _ in range(8))
+                     for _ in range(8))
+    texts = [one_line, wrapped, hindi, thai, f"{one_line} privacy policy {one_line[::-1]}."]
+    menu = "\n".join(" ".join(words[i:i + 2]) for i in range(0, 80, 2))
+    kept = quality_rules.cleaned(documents(spark, [*texts, menu, "x"]).where("doc_id < 7"))
+    assert {r.doc_id: r.text for r in kept.collect()} == dict(enumerate(texts))
