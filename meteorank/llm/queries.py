@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteorank.llm import (bpe, decontamination, licenses, private_data, quality_rules, shards,
-                           similarity, token_files, toxicity, url_filter)
+from meteorank.llm import (bpe, decontamination, filter_audit, licenses, private_data,
+                           quality_rules, shards, similarity, token_files, toxicity, url_filter)
 from meteorank.session import new_work_path
 from meteorank.tables import read_table
 
@@ -105,3 +105,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Count each document's quality signals and say whether it survives line cleaning."""
     return quality_rules.judged(_documents(spark, folder)).drop("clean_text")
+
+
+def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five document filters removes from each source, in every order of them."""
+    return filter_audit.filter_interactions(
+        read_table(spark, folder, "documents", ["doc_id", "source", "text"]),
+        read_table(spark, folder, "labels", ["doc_id", "quality", "toxic"]))
