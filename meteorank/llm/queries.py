@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteorank.llm import (bpe, decontamination, filter_audit, licenses, private_data,
-                           quality_rules, shards, similarity, token_files, toxicity, url_filter)
+                           quality_rules, shards, similarity, token_files, token_pairs,
+                           toxicity, url_filter)
 from meteorank.session import new_work_path
 from meteorank.tables import read_table
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 END_ID = 2
 SHARDS = 40
 
@@ -112,3 +114,10 @@ def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
     return filter_audit.filter_interactions(
         read_table(spark, folder, "documents", ["doc_id", "source", "text"]),
         read_table(spark, folder, "labels", ["doc_id", "quality", "toxic"]))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How well two tokenizers agree on each document, by how common its token pairs are."""
+    index = token_pairs.index_pairs(_documents(spark, folder), _tokenizer(BYTE_TOKENIZER),
+                                    _tokenizer(PIECE_TOKENIZER))
+    return token_pairs.document_scores(index, token_pairs.pair_table(index))
