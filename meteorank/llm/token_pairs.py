@@ -15,7 +15,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
-from itertools import accumulate
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ from tokenizers import Tokenizer
 
 from meteorank.llm.steps import stored, text_groups
 
-BLOCK_CHARS = 1 << 23
+BLOCK_CHARS = 1 << 22
 CACHED_UNITS = 250_000
 
 INDEX_SCHEMA = """
@@ -36,9 +36,9 @@ INDEX_SCHEMA = """
   groups_sha256 array<string>, pairs array<bigint>, pair_docs array<bigint>,
   pair_links array<bigint>, planes array<struct<pair:binary, place:binary, word:binary>>"""
 
-#: Neither tokenizer joins a space to what stands before it, unless that is white space.
+#: Neither tokenizer joins a space to a visible character before it.
 _UNIT_START = re.compile(r"(?<=\S) (?!\Z)")
-_OTHER_SPACE = re.compile(r"(?:\A|\s) | \Z")
+_LONG_SPACE = re.compile(r" \s")
 
 
 def split_units(text: str) -> list[str]:
@@ -46,7 +46,10 @@ def split_units(text: str) -> list[str]:
 
     Each unit stands for itself with one space before it.
     """
-    return _UNIT_START.split(text) if _OTHER_SPACE.search(text) else text.split(" ")
+    units = text.split(" ")
+    if units[0] and units[-1] and not _LONG_SPACE.search(text):
+        return units
+    return _UNIT_START.split(text)
 
 
 def byte_level_tokens(tokenizer_file: str) -> dict[int, bytes]:
@@ -71,18 +74,26 @@ class _Aligner:
     """Aligned tokens of units, each encoded once while it stays in use."""
 
     def __init__(self, byte_file: str, piece_file: str):
-        self.bytes_a = byte_level_tokens(byte_file)
         self.tokenizer = Tokenizer.from_file(byte_file)
         self.tokenizer.encode_special_tokens = True
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.pieces = SentencePieceProcessor(model_file=piece_file)
+        known = byte_level_tokens(byte_file)
+        self.bytes_a = [known.get(i, b"") for i in range(max(known) + 1)]
         self.bytes_b = piece_tokens(self.pieces)
+        ids = [*range(len(self.bytes_a))] * 2 + [*range(len(self.bytes_b))] * 2
+        ends = ([","] * len(self.bytes_a) + ["|"] * len(self.bytes_a)
+                + [","] * len(self.bytes_b) + [";"] * len(self.bytes_b))
+        #: Each id as text with what follows it: A within and at the end of a group, then B.
+        self.written = np.array([f"{i}{end}" for i, end in zip(ids, ends)], object)
+        self.size_a = np.array([*map(len, self.bytes_a)])
+        self.size_b = np.array([*map(len, self.bytes_b)])
         self.recent, self.older = {}, {}
 
     def aligned(self, units: list[str]) -> list[tuple | None]:
-        """Per distinct unit (A tokens, B tokens, linked pairs, groups as text), or None
-        where the tokens' bytes aren't the unit's."""
+        """Per distinct unit (A tokens, B tokens, linked pairs as 64-bit integers, groups as
+        text), or None where the tokens' bytes aren't the unit's."""
         if len(self.recent) > CACHED_UNITS:
             self.recent, self.older = {}, self.recent
         new = []
@@ -92,25 +103,41 @@ class _Aligner:
                     self.recent[unit] = self.older[unit]
                 else:
                     new.append(unit)
-        ids_a = self.tokenizer.encode_batch_fast([f" {unit}" for unit in new], add_special_tokens=False)
-        for unit, a, b in zip(new, ids_a, self.pieces.encode(new, num_threads=1)):
-            self.recent[unit] = self._align(f" {unit}".encode(), a.ids, b)
+        for low in range(0, len(new), 20_000):
+            self._align(new[low:low + 20_000])
         return list(map(self.recent.__getitem__, units))
 
-    def _align(self, text: bytes, a: list[int], b: list[int]) -> tuple | None:
-        parts_a = [self.bytes_a.get(i, b"") for i in a]
-        parts_b = [self.bytes_b[i] for i in b]
-        if b"".join(parts_a) != text or b"".join(parts_b) != text:
-            return None
-        end_a = {end: i for i, end in enumerate(accumulate(map(len, parts_a)), 1)}
-        pairs, groups, from_a, from_b = [], [], 0, 0
-        for to_b, end in enumerate(accumulate(map(len, parts_b)), 1):
-            to_a = end_a.get(end)
-            if to_a:
-                pairs.append(a[to_a - 1] << 32 | b[to_b - 1])
-                groups.append(f"{','.join(map(str, a[from_a:to_a]))}|{','.join(map(str, b[from_b:to_b]))}")
-                from_a, from_b = to_a, to_b
-        return len(a), len(b), pairs, ";".join(groups)
+    def _align(self, units: list[str]) -> None:
+        texts = [f" {unit}" for unit in units]
+        ids_a = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids_b = self.pieces.encode(units, num_threads=1)
+        for i, (text, a, b) in enumerate(zip(map(str.encode, texts), ids_a, ids_b)):
+            if (b"".join(map(self.bytes_b.__getitem__, b)) != text
+                    or b"".join(map(self.bytes_a.__getitem__, a)) != text):
+                self.recent[units[i]], ids_a[i], ids_b[i] = None, [], []
+        n_a, n_b = list(map(len, ids_a)), list(map(len, ids_b))
+        a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (ids_a, ids_b))
+        # All units end at common bytes, so one running sum serves them all.
+        end_a, end_b = self.size_a[a].cumsum(), self.size_b[b].cumsum()
+        at = np.searchsorted(end_a, end_b)
+        shared = end_a[at] == end_b
+        to_a, to_b = at[shared], np.flatnonzero(shared)
+        pairs = (a[to_a] << 32 | b[to_b]).tobytes()
+        n_groups = np.searchsorted(to_b, np.cumsum([0, *n_b]))
+
+        # A group's A ids are written before its B ids.
+        last_a = np.isin(np.arange(len(a)), to_a)
+        group_a, group_b = np.cumsum(last_a) - last_a, np.cumsum(shared) - shared
+        written = np.empty(len(a) + len(b), object)
+        written[np.arange(len(a)) + np.append(0, to_b + 1)[group_a]] = self.written[
+            a + last_a * len(self.bytes_a)]
+        written[np.arange(len(b)) + to_a[group_b] + 1] = self.written[
+            2 * len(self.bytes_a) + b + shared * len(self.bytes_b)]
+        written, start = written.tolist(), 0
+        for unit, x, y, low, high in zip(units, n_a, n_b, n_groups[:-1].tolist(), n_groups[1:].tolist()):
+            if x:
+                self.recent[unit] = x, y, pairs[8 * low:8 * high], "".join(written[start:start + x + y])
+            start += x + y
 
 
 @lru_cache(maxsize=1)
@@ -156,38 +183,38 @@ def _pair_totals(planes: list[dict], n_pairs: int) -> tuple[np.ndarray, np.ndarr
 
 def _index_block(aligner: _Aligner, doc_ids: list[int], texts: list[str]) -> dict:
     number: dict[str, int] = {}
-    codes = [[number.setdefault(unit, len(number)) for unit in split_units(text)] if text else []
-             for text in texts]
+    codes = [np.array([number.setdefault(unit, len(number)) for unit in split_units(text)], np.int32)
+             if text else np.zeros(0, np.int32) for text in texts]
     found = aligner.aligned(list(number))
-    bad = {i for i, unit in enumerate(found) if unit is None}
-    if bad:
-        codes = [[] if not bad.isdisjoint(units) else units for units in codes]
-        found = [unit or (0, 0, [], "") for unit in found]
-    sizes = np.array([(a, b, len(pairs)) for a, b, pairs, _ in found], np.int64).reshape(-1, 3)
+    bad = np.array([unit is None for unit in found], bool)
+    if bad.any():
+        codes = [units[:0] if bad[units].any() else units for units in codes]
+        found = [unit or (0, 0, b"", "") for unit in found]
+    sizes = np.array([(a, b, len(pairs) // 8) for a, b, pairs, _ in found], np.int64).reshape(-1, 3)
+    counts = np.array([sizes[units].sum(0) for units in codes], np.int64).reshape(-1, 3)
     groups = [unit[3] for unit in found]
-    counts = np.array([sizes[units].sum(0) if units else (0, 0, 0) for units in codes],
-                      np.int64).reshape(-1, 3)
+    digests = [sha256("".join(map(groups.__getitem__, units.tolist()))[:-1].encode()).hexdigest()
+               if len(units) else "" for units in codes]
 
     # How often each document has each unit, then each of the unit's pairs.
-    doc = np.repeat(np.arange(len(texts)), [len(units) for units in codes])
-    unit = np.fromiter((u for units in codes for u in units), np.int64, len(doc))
-    keys, times = np.unique(unit * len(texts) + doc, return_counts=True)
-    unit, doc = keys // max(len(texts), 1), keys % max(len(texts), 1)
-    ids, local = np.unique(np.array([p for u in found for p in u[2]], np.int64), return_inverse=True)
+    n = max(len(texts), 1)
+    keys, times = np.unique(np.concatenate([units * np.int64(n) + doc for doc, units in enumerate(codes)]),
+                            return_counts=True)
+    unit, doc = keys // n, keys % n
+    ids, local = np.unique(np.frombuffer(b"".join([u[2] for u in found]), np.int64), return_inverse=True)
     n_pairs = sizes[unit, 2]
-    first = (np.cumsum(sizes[:, 2]) - sizes[:, 2])[unit]
-    step = np.arange(n_pairs.sum()) - np.repeat(np.cumsum(n_pairs) - n_pairs, n_pairs)
-    links = local[np.repeat(first, n_pairs) + step] * len(texts) + np.repeat(doc, n_pairs)
+    first = (np.cumsum(sizes[:, 2]) - sizes[:, 2])[unit] - (np.cumsum(n_pairs) - n_pairs)
+    links = local[np.repeat(first, n_pairs) + np.arange(n_pairs.sum())] * n + np.repeat(doc, n_pairs)
     order = np.argsort(links, kind="stable")
-    starts = np.flatnonzero(np.diff(links[order], prepend=-1))
+    links = links[order]
+    starts = np.flatnonzero(np.diff(links, prepend=-1))
     times = np.add.reduceat(np.repeat(times, n_pairs)[order], starts) if len(starts) else times[:0]
-    links = links[order][starts]
-    planes = _planes(links // max(len(texts), 1), links % max(len(texts), 1), times)
-    pair_docs, pair_links = _pair_totals(planes, len(ids))
+    used, owner = np.unique(links[starts] // n, return_inverse=True)
+    planes = _planes(owner, links[starts] % n, times)
+    pair_docs, pair_links = _pair_totals(planes, len(used))
     return {"doc_ids": doc_ids, "n_a": counts[:, 0], "n_b": counts[:, 1], "n_links": counts[:, 2],
-            "groups_sha256": [sha256(";".join([groups[u] for u in units]).encode()).hexdigest()
-                              if units else "" for units in codes],
-            "pairs": ids, "pair_docs": pair_docs, "pair_links": pair_links, "planes": planes}
+            "groups_sha256": digests, "pairs": ids[used], "pair_docs": pair_docs,
+            "pair_links": pair_links, "planes": planes}
 
 
 def index_pairs(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
@@ -218,7 +245,6 @@ def pair_table(index: DataFrame) -> DataFrame:
     """The alignment table: per pair of ids a and b the documents and links that hold it,
     and whether no other partner of b has more links (ties included)."""
     pairs = (index.select(F.explode(F.arrays_zip("pairs", "pair_docs", "pair_links")).alias("p"))
-             .where("p.pair_links > 0")
              .groupBy(F.col("p.pairs").alias("pair"))
              .agg(F.sum("p.pair_docs").alias("n_docs"), F.sum("p.pair_links").alias("n_links")))
     b = F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF))
