@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteorank.llm import (bpe, decontamination, filter_audit, licenses, private_data,
-                           quality_rules, shards, similarity, token_files, token_pairs,
+                           quality_rules, repeated_text, shards, similarity, token_files, token_pairs,
                            toxicity, url_filter)
 from meteorank.session import new_work_path
 from meteorank.tables import read_table
@@ -121,3 +121,9 @@ def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
     index = token_pairs.index_pairs(_documents(spark, folder), _tokenizer(BYTE_TOKENIZER),
                                     _tokenizer(PIECE_TOKENIZER))
     return token_pairs.document_scores(index, token_pairs.pair_table(index))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove every passage of thirteen words or more that an earlier document has."""
+    left = repeated_text.without_repeats(_documents(spark, folder))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -61,7 +61,8 @@ class Words:
         return np.diff(self.first)
 
 
-def _hash_words(data: np.ndarray, text_starts: np.ndarray, weights: np.ndarray):
+def _word_sums(data: np.ndarray, text_starts: np.ndarray, weights: np.ndarray):
+    """Each word's sum over its bytes, where it starts and where it ends."""
     code = weights[data]
     inside = code != 0
     joined = inside[1:] & inside[:-1]
@@ -74,18 +75,22 @@ def _hash_words(data: np.ndarray, text_starts: np.ndarray, weights: np.ndarray):
     starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(code * _POWERS[:len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _INVERSES[starts]), starts
+    return (sums[ends] - sums[starts]) * _INVERSES[starts], starts, ends
 
 
-def _pieces(data: np.ndarray, weights: np.ndarray) -> Iterator[np.ndarray]:
-    """Cut one long text at separators.  A single word longer than a slice is cut too,
-    at fixed distances from its start, so equal words still get equal hashes."""
-    while len(data) > SLICE_BYTES:
-        gaps = np.flatnonzero(weights[data[:SLICE_BYTES]] == 0)
-        cut = int(gaps[-1]) + 1 if len(gaps) else SLICE_BYTES
-        yield data[:cut]
-        data = data[cut:]
-    yield data
+def _long_text_hashes(data: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Word hashes of one text of any length; a word cut by a slice's end is joined again."""
+    found, open_length = [np.zeros(0, np.uint64)], 0
+    for low in range(0, len(data), SLICE_BYTES):
+        part = data[low:low + SLICE_BYTES]
+        sums, starts, ends = _word_sums(part, np.zeros(1, np.int64), weights)
+        if open_length and len(sums) and starts[0] == 0:
+            found[-1][-1:] += sums[:1] * np.uint64(pow(_BASE, open_length, 1 << 64))
+            sums, starts[0] = sums[1:], -open_length
+        open_length = int(ends[-1] - starts[-1]) if len(ends) and ends[-1] == len(part) else 0
+        if len(sums):
+            found.append(sums)
+    return mix(np.concatenate(found))
 
 
 def text_words(texts: pa.Array, weights: np.ndarray) -> Iterator[tuple[int, int, Words]]:
@@ -104,12 +109,12 @@ def text_words(texts: pa.Array, weights: np.ndarray) -> Iterator[tuple[int, int,
         to = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, "right")) - 1)
         part = data[offsets[row]:offsets[to]]
         if len(part) > SLICE_BYTES:
-            hashes = np.concatenate(
-                [_hash_words(p, np.zeros(1, np.int64), weights)[0] for p in _pieces(part, weights)])
+            hashes = _long_text_hashes(part, weights)
             first = np.array([0, len(hashes)])
         elif len(part):
             text_starts = offsets[row:to] - offsets[row]
-            hashes, starts = _hash_words(part, text_starts, weights)
+            sums, starts, _ = _word_sums(part, text_starts, weights)
+            hashes = mix(sums)
             first = np.append(np.searchsorted(starts, text_starts), len(hashes))
         else:
             hashes, first = np.zeros(0, np.uint64), np.zeros(to - row + 1, np.int64)
