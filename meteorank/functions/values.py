@@ -49,6 +49,13 @@ def year_value(date_text: Column | str) -> Column:
     return F.when(head.rlike(INT_TEXT), head.try_cast("int"))
 
 
+def date_value(date_text: Column | str) -> Column:
+    """Eight ASCII digits that form a real date ``yyyyMMdd`` from year 0001 on, or null."""
+    t = _col(date_text)
+    dashed = F.concat_ws("-", F.substring(t, 1, 4), F.substring(t, 5, 2), F.substring(t, 7, 2))
+    return F.when(t.rlike(r"^[0-9]{8}\z") & ~t.startswith("0000"), dashed.try_cast("date"))
+
+
 def truncated_mean(total: str, count: str) -> Column:
     """Integer mean of two integral columns, named, truncated toward zero (-7 over 2
     gives -3.0), as a double.  Null when the count is zero.  Uses integral ``div``, so

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteorank.functions.values import (TEMPERATURE_ELEMENTS, TMAX, TMIN, exact_mean,
@@ -131,6 +131,46 @@ def year_means_from_summaries(year_summaries: DataFrame, mode: str = TRUNCATE) -
     return means_from_summaries(complete_years(year_summaries), ["station_id", "year"], mode)
 
 
+def yearly_anomalies(year_means: DataFrame) -> DataFrame:
+    """How far each year's temperatures lay from every station's own long-term mean.
+
+    ``year_means`` has station_id, year, mean_tmin and mean_tmax.  A station's normal is
+    the mean of its yearly means; stations with a single year have none and are left out.
+    Returns year, n_stations, and the mean over them of their distance from their normal.
+    """
+    own = Window.partitionBy("station_id")
+    compared = year_means.select(
+        "year", F.count(F.lit(1)).over(own).alias("n_years"),
+        *[(F.col(f"mean_{c}") - F.avg(f"mean_{c}").over(own)).alias(c) for c in ("tmin", "tmax")])
+    return (compared.where("n_years > 1").groupBy("year")
+            .agg(F.count(F.lit(1)).alias("n_stations"), F.avg("tmin").alias("tmin_anomaly"),
+                 F.avg("tmax").alias("tmax_anomaly")))
+
+
+#: Keeps each quantile's error far below one percent, for thousands of stations at once.
+SKETCH_SIZE = 1000
+
+
+def temperature_sketches(readings: DataFrame) -> DataFrame:
+    """A quantile sketch of the valid values per station, element and yearly file.
+
+    Sketches merge, so a new file adds its own rows and the old ones stay as they are.
+    """
+    return (counted_readings(readings).groupBy("source_file", "station_id", "element")
+            .agg(F.count(F.lit(1)).alias("n_values"),
+                 F.kll_sketch_agg_bigint(F.col("value").cast("long"), SKETCH_SIZE).alias("sketch")))
+
+
+def temperature_quantiles(sketches: DataFrame) -> DataFrame:
+    """Exact number, and estimated 5%, 50% and 95% points, of the values per station and
+    element, from stored sketches."""
+    merged = sketches.groupBy("station_id", "element").agg(
+        F.sum("n_values").alias("n_values"), F.kll_merge_agg_bigint("sketch", SKETCH_SIZE).alias("sketch"))
+    point = lambda share: F.kll_sketch_get_quantile_bigint("sketch", F.lit(share)).cast("int")
+    return merged.select("station_id", "element", "n_values", point(0.05).alias("p05"),
+                         point(0.5).alias("p50"), point(0.95).alias("p95"))
+
+
 def series_from_year_summaries(year_summaries: DataFrame, mode: str = TRUNCATE) -> DataFrame:
     """One row per station: its complete years ascending as ``(year, mean_tmin, mean_tmax)``.
 

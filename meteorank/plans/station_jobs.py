@@ -3,7 +3,9 @@
     python -m meteorank.plans.station_jobs tmax-means   INPUT... OUTPUT
     python -m meteorank.plans.station_jobs min-max      INPUT... OUTPUT [--layout max_min]
     python -m meteorank.plans.station_jobs series       INPUT... OUTPUT
+    python -m meteorank.plans.station_jobs anomalies    INPUT... OUTPUT
     python -m meteorank.plans.station_jobs upsert       STORE READINGS
+    python -m meteorank.plans.station_jobs daily        READINGS OUTPUT QUARANTINE
 
 Inputs are yearly text files or folders of them, read together as one input.
 Outputs are new folders; nothing existing is overwritten.
@@ -17,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from meteorank import tables
-from meteorank.operators import climate
+from meteorank.operators import climate, daily
 from meteorank.operators.readings import parse_reading_lines
 from meteorank.session import build_session
 from meteorank.sources import reports, versioned
@@ -57,6 +59,41 @@ def station_series_report_job(spark: SparkSession, inputs: str | Sequence[str],
     return series
 
 
+def temperature_anomaly_job(spark: SparkSession, inputs: str | Sequence[str],
+                            output: str) -> DataFrame:
+    """Yearly distance of temperatures from each station's own mean, written as a table.
+
+    All yearly files are one input, so how lines are split into files doesn't matter.
+    """
+    means = climate.station_year_means(records_from_files(spark, inputs))
+    climate.yearly_anomalies(means).write.parquet(output)
+    return spark.read.parquet(output)
+
+
+def daily_observations_job(readings: DataFrame, output: str, quarantine: str) -> DataFrame:
+    """Write one row per station and day to ``output`` and every reading that can't count,
+    with its reason, to ``quarantine``."""
+    rejected = daily.judged_daily_readings(readings).where("reason is not null")
+    rejected.drop("day", "value").write.parquet(quarantine)
+    daily.daily_observations(readings).write.parquet(output)
+    return readings.sparkSession.read.parquet(output)
+
+
+def monthly_climate_job(readings: DataFrame, output: str) -> DataFrame:
+    """Write the monthly report of every station as a table."""
+    daily.monthly_climate(daily.daily_observations(readings)).write.parquet(output)
+    return readings.sparkSession.read.parquet(output)
+
+
+def temperature_quantiles_job(readings: DataFrame, store: str) -> DataFrame:
+    """Add the quantile sketches of new yearly files to ``store`` and answer from all of it.
+
+    Earlier files' readings are not read again.  Each file must be added once.
+    """
+    climate.temperature_sketches(readings).write.mode("append").parquet(store)
+    return climate.temperature_quantiles(readings.sparkSession.read.parquet(store))
+
+
 def station_summary_upsert(store_root: str, readings: DataFrame) -> DataFrame:
     """Add the station-year summaries of ``readings`` into the stored summaries.
 
@@ -75,7 +112,7 @@ def station_summary_upsert(store_root: str, readings: DataFrame) -> DataFrame:
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="meteorank.plans.station_jobs")
     sub = parser.add_subparsers(dest="job", required=True)
-    for name in ("tmax-means", "min-max", "series"):
+    for name in ("tmax-means", "min-max", "series", "anomalies"):
         p = sub.add_parser(name)
         p.add_argument("inputs", nargs="+")
         p.add_argument("output")
@@ -85,6 +122,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     p = sub.add_parser("upsert")
     p.add_argument("store")
     p.add_argument("readings", help="Parquet readings table with the new rows")
+    p = sub.add_parser("daily")
+    p.add_argument("readings", help="Parquet readings table")
+    p.add_argument("output")
+    p.add_argument("quarantine")
     args = parser.parse_args(argv)
     spark = build_session(f"meteorank-{args.job}")
     if args.job == "tmax-means":
@@ -93,6 +134,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         station_min_max_report_job(spark, args.inputs, args.output, args.layout)
     elif args.job == "series":
         station_series_report_job(spark, args.inputs, args.output)
+    elif args.job == "anomalies":
+        temperature_anomaly_job(spark, args.inputs, args.output)
+    elif args.job == "daily":
+        daily_observations_job(spark.read.parquet(args.readings), args.output, args.quarantine)
     else:
         station_summary_upsert(args.store, spark.read.parquet(args.readings))
 
