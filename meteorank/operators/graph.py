@@ -99,16 +99,23 @@ def empty_links():
     return F.array().cast("array<string>")
 
 
+def known_links():
+    """The link list without null targets; a null list is empty."""
+    return F.filter(F.coalesce("links", empty_links()), lambda target: target.isNotNull())
+
+
 def distinct_rows(adjacency: DataFrame) -> DataFrame:
-    """Adjacency rows with null lists made empty and exact repeats removed."""
+    """Adjacency rows with null lists made empty, null targets left out and exact repeats
+    removed."""
     return (adjacency
-            .select("page", F.coalesce(F.col("links"), empty_links()).alias("links"))
+            .select("page", known_links().alias("links"))
             .dropDuplicates(["page", "links"]))
 
 
 def link_occurrences(rows: DataFrame) -> DataFrame:
     """One ``(src, dst)`` row per link occurrence, repeats and self-links kept."""
-    return rows.select(F.col("page").alias("src"), F.explode("links").alias("dst"))
+    return (rows.select(F.col("page").alias("src"), F.explode("links").alias("dst"))
+            .where(F.col("dst").isNotNull()))
 
 
 def edges_with_positions(rows: DataFrame) -> DataFrame:
@@ -155,10 +162,11 @@ def adjacency_from_edges(pages: DataFrame, edges: DataFrame) -> DataFrame:
 def node_stats(rows: DataFrame) -> DataFrame:
     """Per node: ``page``, ``is_missing``, ``out_degree`` and ``in_degree``.
 
-    One aggregation over page rows and link occurrences, keyed by name.  Null lists are empty.
+    One aggregation over page rows and link occurrences, keyed by name.  Null lists are empty
+    and null targets don't count.
     """
     as_page = rows.select(F.col("page"), F.lit(1).alias("is_page"),
-                          F.size(F.coalesce("links", empty_links())).cast("long").alias("out_n"),
+                          F.size(known_links()).cast("long").alias("out_n"),
                           F.lit(0).cast("long").alias("in_n"))
     as_target = link_occurrences(rows).select(
         F.col("dst").alias("page"), F.lit(0).alias("is_page"),
