@@ -359,6 +359,29 @@ def pagerank(pages: DataFrame, links: DataFrame, iterations: int = 10,
     return final.select("page", "rank"), reports
 
 
+def single_step(rows: DataFrame, damping: float = DAMPING) -> DataFrame:
+    """One damped step over saved ``(page, rank, links)`` rows, without preparing the graph
+    for more of them.
+
+    What flows into each node is summed and written once; the number of nodes and the
+    dangling rank are observed meanwhile.
+    """
+    work_dir(rows.sparkSession)
+    nothing = F.lit(0.0)
+    own = rows.select("page", nothing.alias("contribution"),
+                      F.when(F.size("links") == 0, F.col("rank")).otherwise(nothing).alias("dangling"))
+    flow = rank_contributions(rows).select(F.col("dst").alias("page"), "contribution",
+                                           nothing.alias("dangling"))
+    totals = Observation()
+    incoming = (own.union(flow).groupBy("page")
+                .agg(F.sum("contribution").alias("incoming"), F.sum("dangling").alias("dangling"))
+                .observe(totals, F.count(F.lit(1)).alias("n"), F.sum("dangling").alias("mass"))
+                .checkpoint())
+    n = totals.get.get("n") or 1
+    even = F.lit((1 - damping) / n + damping * (totals.get.get("mass") or 0.0) / n)
+    return incoming.select("page", (even + damping * F.col("incoming")).alias("rank"))
+
+
 def rank_contributions(rows: DataFrame) -> DataFrame:
     """``(src, dst, contribution)`` per link: the source's rank over its list length."""
     return (rows.where(F.size("links") > 0)

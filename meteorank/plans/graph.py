@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from meteorank import tables
 from meteorank.operators import approximate
 from meteorank.operators import graph as g
+from meteorank.operators import neighbours
 from meteorank.operators import pagerank as pr
-from meteorank.operators import ranking
+from meteorank.operators import paths, ranking
 from meteorank.session import new_work_path
 from meteorank.plans import rank_jobs
 from meteorank.sources import graph_text, reports
@@ -146,10 +147,7 @@ def incoming_rank(spark: SparkSession, folder: str) -> DataFrame:
 def pagerank_step(spark: SparkSession, folder: str) -> DataFrame:
     """One damped step applied to the latest saved ranks as they are."""
     _, rows = latest_snapshot(spark, folder)
-    graph, ranks = pr.graph_from_snapshot(rows)
-    if graph.n_nodes == 0:
-        return rows.select("page", "rank")
-    return pr.step(graph, ranks).select("page", "rank")
+    return pr.single_step(rows)
 
 
 def dangling_mass(spark: SparkSession, folder: str) -> DataFrame:
@@ -235,6 +233,26 @@ def rank_changes(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
     return ranking.rank_changes(pick(latest[1]), pick(latest[0]), k)
 
 
+def click_distances(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks from the most linked page to every node, null where no path leads."""
+    return paths.click_distances(_adjacency(spark, folder))
+
+
+def mutually_reachable_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of nodes that reach each other by following links."""
+    return paths.mutually_reachable(_adjacency(spark, folder))
+
+
+def link_triangles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per node, how many pairs of its neighbours are linked to each other."""
+    return neighbours.link_triangles(_adjacency(spark, folder))
+
+
+def related_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nodes that share most of each node's linking pages."""
+    return neighbours.related_pages(_adjacency(spark, folder))
+
+
 # Expected-result SQL (DuckDB dialect) stating what the queries above return, over views
 # named after the stored tables.  Tests run it on the same tables and compare.
 
@@ -351,3 +369,31 @@ SELECT CAST(row_number() OVER (ORDER BY abs(rank_after - rank_before) DESC, page
        page, rank_before, rank_after, rank_after - rank_before AS change
 FROM j ORDER BY abs(rank_after - rank_before) DESC, page LIMIT 100
 """
+
+LINK_TRIANGLES_SQL = f"""
+WITH e AS (SELECT page AS src, unnest(links) AS dst FROM adjacency),
+n AS (SELECT DISTINCT src AS a, dst AS b FROM (
+        SELECT src, dst FROM e UNION ALL SELECT dst, src FROM e) x
+      WHERE src <> dst AND src IS NOT NULL AND dst IS NOT NULL),
+t AS (SELECT p.a AS page, count(*) AS n
+      FROM n p JOIN n q ON p.a = q.a AND p.b < q.b JOIN n r ON r.a = p.b AND r.b = q.b GROUP BY p.a),
+d AS (SELECT a AS page, count(*) AS n FROM n GROUP BY a)
+SELECT v.page, coalesce(d.n, 0), coalesce(t.n, 0),
+       CASE WHEN d.n > 1 THEN coalesce(t.n, 0) / (d.n * (d.n - 1) / 2.0) END
+FROM (SELECT page FROM adjacency UNION SELECT dst FROM e WHERE dst IS NOT NULL) v
+LEFT JOIN d USING (page) LEFT JOIN t USING (page)
+"""
+
+RELATED_PAGES_SQL = """
+WITH e AS (SELECT DISTINCT src, dst FROM (SELECT page AS src, unnest(links) AS dst FROM adjacency) x
+           WHERE dst IS NOT NULL),
+d AS (SELECT dst, count(*) AS n FROM e GROUP BY dst),
+p AS (SELECT a.dst AS page, b.dst AS related, count(*) AS n_shared
+      FROM e a JOIN e b ON a.src = b.src AND a.dst <> b.dst GROUP BY a.dst, b.dst),
+s AS (SELECT p.page, related, n_shared / (x.n + y.n - n_shared) AS similarity, n_shared
+      FROM p JOIN d x ON x.dst = p.page JOIN d y ON y.dst = related)
+SELECT page, CAST(row_number() OVER (
+         PARTITION BY page ORDER BY similarity DESC, n_shared DESC, related) AS INTEGER) AS position,
+       related, similarity, n_shared
+FROM s QUALIFY position <= 10
+"""

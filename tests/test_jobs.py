@@ -6,7 +6,11 @@ import bz2
 import json
 from pathlib import Path
 
+import pytest
+
+from meteorank import tables
 from meteorank.plans import rank_jobs, station_jobs
+from meteorank.sources import versioned
 
 
 def _write_yearly(folder: Path) -> None:
@@ -57,3 +61,29 @@ def test_rank_jobs_from_the_command_line(spark, tmp_path, capsys):
     rank_jobs.main(["resume", str(tmp_path / "snaps"), str(tmp_path / "more"), "--until", "12"])
     assert sorted(p.name for p in (tmp_path / "snaps").iterdir())[-1] == "iteration=9"
     assert (tmp_path / "snaps" / "iteration=12" / "_SUCCESS").exists()
+
+
+def test_refresh_reports_changes_and_replaces_the_stored_graph(spark, scratch):
+    # A small stored graph and a new dump, made up for the test.
+    old = [("A", ["B", "B", "C"]), ("A", ["B", "B", "C"]), ("A", ["C"]), ("Gone", ["A", None]),
+           ("Same", ["B", "A"]), ("Null", None)]
+    versioned.commit(spark.createDataFrame(old, "page string, links array<string>"), f"{scratch}/store")
+    links = {"A": "BCD", "Same": "AB", "New": "A", "Null": ""}
+    dump = "".join(f'{page}:<html><div id="bodyContent">'
+                   + "".join(f'<a href="../{to}.html">x</a>' for to in targets) + "</div></html>\n"
+                   for page, targets in links.items())
+    Path(scratch, "dump.txt").write_text(dump)
+    refresh = lambda: {r.page: tuple(r)[1:] for r in rank_jobs.link_graph_refresh_job(
+        spark, f"{scratch}/dump.txt", f"{scratch}/store").collect()}
+    assert refresh() == {"A": ("changed", 1, 2), "Gone": ("removed", 0, 1), "Same": ("unchanged", 0, 0),
+                         "New": ("added", 1, 0), "Null": ("unchanged", 0, 0)}
+    assert refresh() == {page: ("unchanged", 0, 0) for page in links}
+
+
+def test_failed_refresh_leaves_the_stored_graph(spark, scratch):
+    versioned.commit(spark.createDataFrame([("A", ["B"])], "page string, links array<string>"),
+                     f"{scratch}/store")
+    with pytest.raises(Exception):
+        rank_jobs.link_graph_refresh_job(spark, f"{scratch}/no-such-dump", f"{scratch}/store")
+    [row] = versioned.read_current(spark, f"{scratch}/store", tables.ADJACENCY_SCHEMA).collect()
+    assert (row.page, row.links) == ("A", ["B"])
