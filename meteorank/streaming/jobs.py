@@ -1,16 +1,10 @@
 """Structured Streaming jobs over arriving reading files and dump files.
 
 Every job keeps its progress in a streaming checkpoint, so a stopped job resumes
-with the next unprocessed file.  Results live in batch logs
-(:mod:`meteorank.sources.batch_log`): micro-batch ``b`` writes only its own,
-already merged rows as delta ``b``, and a compacted base is written every few
-batches.  A batch replayed after a crash finds its delta already committed, so
-no row is counted twice, and a batch's cost follows its own size rather than the
-size of the stored table.
-
-Additive results (sums, counts) merge by adding per key; the link graph merges
-by keeping distinct ``(page, line hash)`` entries.  Late readings simply add
-into their own, earlier year.
+with the next unprocessed file.  Each micro-batch writes its own, already merged rows as
+one Parquet folder named after the batch.  A batch replayed after a crash finds its folder
+complete and writes nothing, so no row is counted twice.  Reading merges all folders with an
+ordinary aggregation.  Late readings simply add into their own, earlier year.
 """
 
 from __future__ import annotations
@@ -25,7 +19,6 @@ from meteorank.functions.values import TMAX, float_value
 from meteorank.operators import climate, pages as pg
 from meteorank.operators.readings import split_temperature_readings
 from meteorank.sources import versioned
-from meteorank.sources.batch_log import BatchLog
 
 TMAX_TOTALS = T.StructType([
     T.StructField("station_id", T.StringType()),
@@ -45,23 +38,6 @@ ACCEPTED_LINES = T.StructType([
 ])
 
 
-def tmax_log(store_root: str) -> BatchLog:
-    return BatchLog(store_root, TMAX_TOTALS, ("station_id",), ("total", "n"))
-
-
-def summary_log(store_root: str) -> BatchLog:
-    return BatchLog(store_root, tables.YEAR_SUMMARY_SCHEMA, ("station_id", "year"),
-                    tuple(climate.SUMMARY_COLUMNS))
-
-
-def status_log(store_root: str) -> BatchLog:
-    return BatchLog(store_root, STATUS_COUNTS, ("status",), ("n_lines",))
-
-
-def adjacency_log(store_root: str) -> BatchLog:
-    return BatchLog(store_root, ACCEPTED_LINES, ("page", "line_hash"))
-
-
 def _reading_stream(spark: SparkSession, source: str, schema: T.StructType,
                     files_per_batch: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
@@ -94,15 +70,15 @@ def station_tmax_means_stream(spark: SparkSession, source: str, schema: T.Struct
                   .where(F.col("value").isNotNull())
                   .groupBy("station_id")
                   .agg(F.sum("value").alias("total"), F.count(F.lit(1)).alias("n")))
-        tmax_log(store_root).append(totals, batch_id)
+        versioned.commit(totals, store_root, version=batch_id)
 
     return _start(_reading_stream(spark, source, schema, files_per_batch), upsert, checkpoint,
                   available_now)
 
 
 def read_station_tmax_means(spark: SparkSession, store_root: str) -> DataFrame:
-    totals = tmax_log(store_root).read(spark)
-    return totals.select("station_id", (F.col("total") / F.col("n")).alias("mean_tmax"))
+    return (read_appended(spark, store_root, TMAX_TOTALS).groupBy("station_id")
+            .agg((F.sum("total") / F.sum("n")).alias("mean_tmax")))
 
 
 def station_summaries_stream(spark: SparkSession, source: str, schema: T.StructType,
@@ -111,14 +87,15 @@ def station_summaries_stream(spark: SparkSession, source: str, schema: T.StructT
                              available_now: bool = True) -> StreamingQuery:
     """Upsert each batch's station-year sums and counts into the stored summaries."""
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        summary_log(store_root).append(climate.station_year_summaries(batch), batch_id)
+        versioned.commit(climate.station_year_summaries(batch), store_root, version=batch_id)
 
     return _start(_reading_stream(spark, source, schema, files_per_batch), upsert, checkpoint,
                   available_now)
 
 
 def read_station_year_summaries(spark: SparkSession, store_root: str) -> DataFrame:
-    return summary_log(store_root).read(spark)
+    return climate.merge_summaries(read_appended(spark, store_root, tables.YEAR_SUMMARY_SCHEMA),
+                                   ["station_id", "year"])
 
 
 def read_station_series(spark: SparkSession, store_root: str) -> DataFrame:
@@ -151,7 +128,7 @@ def reading_quarantine_stream(spark: SparkSession, source: str, schema: T.Struct
 
 
 def read_appended(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All committed batches of an output of :func:`reading_quarantine_stream`."""
+    """The rows of every complete batch, as the batches wrote them."""
     return versioned.read_all(spark, path, schema)
 
 
@@ -162,13 +139,14 @@ def page_parse_status_stream(spark: SparkSession, source: str, store_root: str,
     def upsert(batch: DataFrame, batch_id: int) -> None:
         counts = (pg.parse_status(batch).groupBy("status")
                   .agg(F.count(F.lit(1)).alias("n_lines")))
-        status_log(store_root).append(counts, batch_id)
+        versioned.commit(counts, store_root, version=batch_id)
 
     return _start(_dump_stream(spark, source, files_per_batch), upsert, checkpoint, available_now)
 
 
 def read_status_counts(spark: SparkSession, store_root: str) -> DataFrame:
-    return status_log(store_root).read(spark)
+    return (read_appended(spark, store_root, STATUS_COUNTS).groupBy("status")
+            .agg(F.sum("n_lines").alias("n_lines")))
 
 
 def build_adjacency_stream(spark: SparkSession, source: str, store_root: str,
@@ -177,11 +155,12 @@ def build_adjacency_stream(spark: SparkSession, source: str, store_root: str,
     """Grow the stored link graph as dump files arrive: each accepted line's links are
     kept once per ``(page, line hash)``."""
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        adjacency_log(store_root).append(pg.accepted_pages(batch), batch_id)
+        versioned.commit(pg.accepted_pages(batch), store_root, version=batch_id)
 
     return _start(_dump_stream(spark, source, files_per_batch), upsert, checkpoint, available_now)
 
 
 def read_adjacency(spark: SparkSession, store_root: str) -> DataFrame:
     """The adjacency list as of the latest committed batch."""
-    return pg.combine_link_lists(adjacency_log(store_root).read(spark))
+    lines = read_appended(spark, store_root, ACCEPTED_LINES)
+    return pg.combine_link_lists(lines.dropDuplicates(["page", "line_hash"]))

@@ -11,7 +11,6 @@ from meteorank.operators import climate
 from meteorank.plans import climate as climate_plans
 from meteorank.plans import station_jobs
 from meteorank.sources import versioned
-from meteorank.sources.batch_log import BatchLog
 from meteorank.streaming import jobs as streams
 from helpers import assert_same_rows
 
@@ -50,42 +49,21 @@ def test_upsert_in_two_batches_equals_one(spark, small, scratch):
     assert_same_rows(merged_once, expected)
 
 
-def test_replayed_batch_counts_once(spark, scratch):
+def test_replayed_and_broken_batches_count_once(spark, scratch):
     root = f"{scratch}/store"
-    log = BatchLog(root, streams.TMAX_TOTALS, ("station_id",), ("total", "n"), compact_every=2)
-    batch = spark.createDataFrame([("S", 2.0, 1), ("S", 1.0, 1)], streams.TMAX_TOTALS)
-    log.append(batch, 0)
-    log.append(batch, 1)
-    # Batch 1 replayed after a crash, then more batches with compactions between.
-    log.append(batch, 1)
-    for b in range(2, 5):
-        log.append(batch, b)
-    totals = log.read(spark).first()
-    assert (totals.total, totals.n) == (15.0, 10)
-    assert tuple(log.read(spark, upto=2).first()) == ("S", 9.0, 6)
-    assert tuple(streams.read_station_tmax_means(spark, root).first()) == ("S", 1.5)
-
-
-def test_checks_per_batch_do_not_grow(spark, scratch, monkeypatch):
-    checked, exists = [], versioned.exists
-    monkeypatch.setattr(versioned, "exists", lambda *args: checked.append(args) or exists(*args))
-    log = BatchLog(f"{scratch}/store", streams.TMAX_TOTALS, ("station_id",), ("total", "n"), compact_every=3)
-    per_batch = []
-    for b in range(12):
-        log.append(spark.createDataFrame([("S", 1.0, 1)], streams.TMAX_TOTALS), b)
-        per_batch.append(len(checked))
-        checked.clear()
-    assert max(per_batch[6:]) <= max(per_batch[:6])
-    assert log.read(spark).first().n == 12
-
-
-def test_distinct_log(spark, scratch):
-    log = BatchLog(f"{scratch}/adj", streams.ACCEPTED_LINES, ("page", "line_hash"), compact_every=3)
+    batch = spark.createDataFrame([("S", 2.0, 1)], streams.TMAX_TOTALS)
+    os.makedirs(f"{root}/version=1")  # left by a batch that crashed while writing
+    for batch_id, total in ((0, 2.0), (1, 4.0), (1, 100.0), (2, 3.0)):
+        versioned.commit(batch.withColumn("total", F.lit(total)), root, version=batch_id)
+    assert tuple(streams.read_station_tmax_means(spark, root).first()) == ("S", 3.0)
+
+
+def test_lines_arriving_twice_enter_the_graph_once(spark, scratch):
     rows = [("P", "h1", ["a"]), ("P", "h2", ["b"]), ("Q", "h1", [])]
-    for b, row in enumerate(rows + rows):
-        log.append(spark.createDataFrame([row], streams.ACCEPTED_LINES), b)
-    assert sorted((r.page, r.line_hash) for r in log.read(spark).collect()) == [
-        ("P", "h1"), ("P", "h2"), ("Q", "h1")]
+    for batch_id, row in enumerate(rows + rows):
+        versioned.commit(spark.createDataFrame([row], streams.ACCEPTED_LINES), scratch, version=batch_id)
+    assert sorted((r.page, r.links) for r in streams.read_adjacency(spark, scratch).collect()) == [
+        ("P", ["a", "b"]), ("Q", [])]
 
 
 def test_stream_restart_resumes(spark, scratch):
