@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import re
+from collections.abc import Callable, Hashable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -42,6 +43,42 @@ def text_groups(texts: pa.Array, chars: int = 1 << 20) -> Iterator[list[str]]:
         yield group
 
 
+#: Tokenizers join a space to what follows it, not to a visible character before it.
+_UNIT_START = re.compile(r"(?<=\S) (?!\Z)")
+_LONG_SPACE = re.compile(r" \s")
+
+
+def split_units(text: str) -> list[str]:
+    """Cut a text at spaces into units that byte-level and sentencepiece BPE encode
+    independently.  Each unit but the first stands for itself with the space before it.
+    """
+    units = text.split(" ")
+    if units[0] and units[-1] and not _LONG_SPACE.search(text):
+        return units
+    return _UNIT_START.split(text)
+
+
+class InUse:
+    """Computed values by key.  When ``size`` new ones have come, those not used since the
+    last time that happened are dropped."""
+
+    def __init__(self, size: int):
+        self.size, self.values, self._older = size, {}, {}
+
+    def missing(self, keys: Iterable[Hashable]) -> list:
+        """The keys to compute and put into ``values``, where all others then are."""
+        if len(self.values) > self.size:
+            self.values, self._older = {}, self.values
+        values, older, new = self.values, self._older, []
+        for key in keys:
+            if key not in values:
+                if key in older:
+                    values[key] = older[key]
+                else:
+                    new.append(key)
+        return new
+
+
 def text_results(docs: DataFrame, compute: Callable[[pa.Array], list], schema: str,
                  text: str = "text") -> DataFrame:
     """Add columns computed from whole texts, an Arrow batch at a time.

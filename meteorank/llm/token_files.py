@@ -8,7 +8,6 @@ sampled positions that find any single start without decoding the others.
 
 from __future__ import annotations
 
-import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -21,16 +20,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from meteorank.llm.steps import text_groups
+from meteorank.llm.steps import InUse, split_units, text_groups
 
 BLOCK_TOKENS = 1 << 21
 CACHED_PIECES = 400_000
 
 BLOCK_SCHEMA = ("part int, block int, doc_ids array<bigint>, n_tokens bigint, id_bytes int, "
                 "starts binary, ids binary")
-#: A token may begin with one space but never contains a later one, and a space before a
-#: visible character always begins a token.
-_TOKEN_START = re.compile(r" (?=\S)")
 _SAMPLE = 256
 
 
@@ -96,17 +92,39 @@ class _Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.kind = {"<u2": "H", "<u4": "I"}[dtype]
-        self.known: dict[str, bytes] = {}
+        self.dtype = dtype
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opens[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
+        self.known = InUse(CACHED_PIECES)
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        if len(self.known) > CACHED_PIECES:
-            self.known.clear()
-        split = [_TOKEN_START.split(text) for text in texts]
-        new = list(set().union(*[pieces[1:] for pieces in split]) - self.known.keys())
-        self.known.update(zip(new, self._ids([f" {piece}" for piece in new])))
-        heads = self._ids([pieces[0] for pieces in split])
-        for head, pieces in zip(heads, split):
-            yield head + b"".join(map(self.known.__getitem__, pieces[1:]))
+        split = [split_units(text) for text in texts]
+        new = self.known.missing(set(chain.from_iterable(units[1:] for units in split)))
+        self._learn(new)
+        find = self.known.values.__getitem__
+        for head, units in zip(self._ids([units[0] for units in split]), split):
+            yield head + b"".join(map(find, units[1:]))
+
+    def _learn(self, units: list[str]) -> None:
+        """Encode units with a space before each, many to a text.
+
+        Between visible characters a unit begins with the only token that starts with a
+        space, so the ids can be told apart again.
+        """
+        plain, other = [], []
+        for unit in units:
+            visible = unit and " " not in unit and not unit[0].isspace() and not unit[-1].isspace()
+            (plain if visible else other).append(unit)
+        texts = [f" {' '.join(plain[i:i + 500])}" for i in range(0, len(plain), 500)]
+        ids = np.frombuffer(b"".join(self._ids(texts)), self.dtype)
+        starts = np.flatnonzero(self.opens[ids]) * ids.itemsize
+        if len(starts) == len(plain):
+            ends = np.append(starts[1:], ids.nbytes).tolist()
+            parts = map(ids.tobytes().__getitem__, map(slice, starts.tolist(), ends))
+            self.known.values.update(zip(plain, parts))
+            units = other
+        self.known.values.update(zip(units, self._ids([f" {unit}" for unit in units])))
 
     def _ids(self, pieces: list[str]) -> Iterator[bytes]:
         for encoded in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False):

@@ -11,7 +11,6 @@ and reach the documents through the same bitmaps.
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
@@ -26,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from meteorank.llm.steps import stored, text_groups
+from meteorank.llm.steps import InUse, split_units, stored, text_groups
 
 BLOCK_CHARS = 1 << 22
 CACHED_UNITS = 250_000
@@ -36,22 +35,6 @@ INDEX_SCHEMA = """
   groups_sha256 array<string>, pairs array<bigint>, pair_docs array<bigint>,
   pair_links array<bigint>, planes array<struct<pair:binary, place:binary, word:binary>>"""
 
-#: Neither tokenizer joins a space to a visible character before it.
-_UNIT_START = re.compile(r"(?<=\S) (?!\Z)")
-_LONG_SPACE = re.compile(r" \s")
-
-
-def split_units(text: str) -> list[str]:
-    """Cut a text at spaces into units that both tokenizers encode independently.
-
-    Each unit stands for itself with one space before it.
-    """
-    units = text.split(" ")
-    if units[0] and units[-1] and not _LONG_SPACE.search(text):
-        return units
-    return _UNIT_START.split(text)
-
-
 def byte_level_tokens(tokenizer_file: str) -> dict[int, bytes]:
     """The bytes of each id of a byte-level vocabulary, which writes them as visible characters."""
     visible = [*range(ord("!"), ord("~") + 1), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -89,23 +72,15 @@ class _Aligner:
         self.written = np.array([f"{i}{end}" for i, end in zip(ids, ends)], object)
         self.size_a = np.array([*map(len, self.bytes_a)])
         self.size_b = np.array([*map(len, self.bytes_b)])
-        self.recent, self.older = {}, {}
+        self.known = InUse(CACHED_UNITS)
 
     def aligned(self, units: list[str]) -> list[tuple | None]:
         """Per distinct unit (A tokens, B tokens, linked pairs as 64-bit integers, groups as
         text), or None where the tokens' bytes aren't the unit's."""
-        if len(self.recent) > CACHED_UNITS:
-            self.recent, self.older = {}, self.recent
-        new = []
-        for unit in units:
-            if unit not in self.recent:
-                if unit in self.older:
-                    self.recent[unit] = self.older[unit]
-                else:
-                    new.append(unit)
+        new = self.known.missing(units)
         for low in range(0, len(new), 20_000):
             self._align(new[low:low + 20_000])
-        return list(map(self.recent.__getitem__, units))
+        return list(map(self.known.values.__getitem__, units))
 
     def _align(self, units: list[str]) -> None:
         texts = [f" {unit}" for unit in units]
@@ -114,7 +89,7 @@ class _Aligner:
         for i, (text, a, b) in enumerate(zip(map(str.encode, texts), ids_a, ids_b)):
             if (b"".join(map(self.bytes_b.__getitem__, b)) != text
                     or b"".join(map(self.bytes_a.__getitem__, a)) != text):
-                self.recent[units[i]], ids_a[i], ids_b[i] = None, [], []
+                self.known.values[units[i]], ids_a[i], ids_b[i] = None, [], []
         n_a, n_b = list(map(len, ids_a)), list(map(len, ids_b))
         a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (ids_a, ids_b))
         # All units end at common bytes, so one running sum serves them all.
@@ -136,7 +111,7 @@ class _Aligner:
         written, start = written.tolist(), 0
         for unit, x, y, low, high in zip(units, n_a, n_b, n_groups[:-1].tolist(), n_groups[1:].tolist()):
             if x:
-                self.recent[unit] = x, y, pairs[8 * low:8 * high], "".join(written[start:start + x + y])
+                self.known.values[unit] = x, y, pairs[8 * low:8 * high], "".join(written[start:start + x + y])
             start += x + y
 
 
