@@ -21,9 +21,9 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from meteorank.llm.steps import text_groups, text_results
+from meteorank.llm.steps import InUse, text_groups, text_results
 
-CACHED_CHUNKS = 200_000
+CACHED_CHUNKS = 300_000
 WORD_END = "</w>"
 #: How the tokenizer splits lower-cased text into words.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
@@ -139,7 +139,9 @@ class TextCoder:
     def __init__(self, tokenizer_file: str):
         self.encoder = WordEncoder(tokenizer_file)
         self.marks = regex.compile("|".join(map(regex.escape, self.encoder.special)) or r"(?!)")
-        self.known: dict[str, tuple[str, str, int]] = {}
+        #: Per stretch between spaces: its ids and its tokens, each followed by a space, and
+        #: how many they are.
+        self.known = InUse(CACHED_CHUNKS)
 
     def decode(self, ids) -> str:
         """The tokens of ``ids``, separated by spaces."""
@@ -147,6 +149,8 @@ class TextCoder:
 
     def _words(self, chunk: str) -> list:
         """Byte strings of the chunk's words, and ids of the special tokens it spells out."""
+        if chunk.isascii() and chunk.isalpha() and not self.marks.search(chunk):
+            return [chunk.lower().encode()]
         out, start = [], 0
         for mark in [*self.marks.finditer(chunk), None]:
             plain = unicodedata.normalize("NFC", chunk[start:mark.start() if mark else None])
@@ -159,24 +163,23 @@ class TextCoder:
     def _learn(self, chunks: list[str]) -> None:
         split = [self._words(chunk) for chunk in chunks]
         words = list({w for parts in split for w in parts if isinstance(w, bytes)})
-        ids = {w: i.tolist() for w, i in zip(words, self.encoder.encode(words))}
+        spelled = {w: self._spell(i.tolist()) for w, i in zip(words, self.encoder.encode(words))}
+        spelled |= {i: self._spell([i]) for i in self.encoder.special.values()}
         for chunk, parts in zip(chunks, split):
-            found = [i for w in parts for i in (ids[w] if isinstance(w, bytes) else [w])]
-            self.known[chunk] = (" ".join(map(str, found)), self.decode(found), len(found))
+            found = [spelled[part] for part in parts]
+            self.known.values[chunk] = found[0] if len(found) == 1 else (
+                "".join([f[0] for f in found]), "".join([f[1] for f in found]), sum(f[2] for f in found))
+
+    def _spell(self, ids: list[int]) -> tuple[str, str, int]:
+        return f"{' '.join(map(str, ids))} ", f"{self.decode(ids)} ", len(ids)
 
     def code(self, texts: list[str]) -> Iterator[tuple[str, str, int]]:
         """Each text's ids and its decoded tokens, both joined by spaces, and their count."""
-        if len(self.known) > CACHED_CHUNKS:
-            self.known.clear()
         split = [text.split(" ") for text in texts]
-        self._learn(list(set().union(*split) - self.known.keys()))
+        self._learn(self.known.missing(set(chain.from_iterable(split))))
         for chunks in split:
-            found = [f for f in map(self.known.__getitem__, chunks) if f[2]]
-            if found:
-                ids, tokens, counts = zip(*found)
-                yield " ".join(ids), " ".join(tokens), sum(counts)
-            else:
-                yield "", "", 0
+            ids, tokens, counts = zip(*map(self.known.values.__getitem__, chunks))
+            yield "".join(ids)[:-1], "".join(tokens)[:-1], sum(counts)
 
 
 @lru_cache(maxsize=1)
