@@ -3,15 +3,16 @@
 Every pair of neighbouring words is looked up among the word pairs of the license
 templates.  A match at word ``i`` of a text and word ``j`` of a template votes for the
 diagonal ``i - j``: a verbatim copy puts all its votes on one diagonal, and an inserted
-or lost word moves the rest to the next.  Neighbouring diagonals are merged, and the span
-counts when enough of the template's pairs have voted.
+or lost word moves the rest to the next.  Neighbouring diagonals are merged.  A span that
+enough of the template's pairs have voted for is then verified: the pairs must stand close
+together and in the template's order.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteorank.llm.steps import text_results
@@ -45,6 +46,23 @@ def _pairs(texts: list[str]) -> list[list[int]]:
     return out
 
 
+def _pairs_in_order(votes: str, pairs: str) -> Column:
+    """How many of a template's pairs ``votes`` (position, back: the template's position
+    below zero) hold in the template's order.
+
+    The state has, for each position of the template, the longest row that ends there or
+    before.
+    """
+    def extend(best: Column, vote: Column) -> Column:
+        at = -vote["back"]
+        longer = F.coalesce(F.get(best, at - 1), F.lit(0)) + 1
+        return F.transform(best, lambda old, place: F.when(
+            place >= at, F.greatest(old, longer)).otherwise(old))
+
+    return F.aggregate(F.sort_array(votes), F.array_repeat(F.lit(0), F.col(pairs)), extend,
+                       lambda best: F.element_at(best, -1))
+
+
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
                   notices: dict[str, str] = NOTICES) -> DataFrame:
     """Per row of ``docs``: doc_id, n_words, the phrases' places and labels, all labels,
@@ -52,7 +70,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
 
     Phrases have two words or more.  Null and empty texts have no words and no labels.
     Repeated rows, also with equal or null ids, are scanned one by one; other columns are
-    ignored.
+    ignored.  An empty table gives no rows.
     """
     spark = docs.sparkSession
     templates = [*phrases.items(), *notices.items()]
@@ -77,20 +95,27 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
     pairs = text_results(placed, cut, "n_words bigint, pairs array<bigint>").select(
         "row.place", "row.doc_id", "n_words", F.posexplode("pairs").alias("position", "pair"))
     document = ["place", "doc_id", "n_words"]
-    template = [*document, "template", "label", "exact", "pairs"]
     #: The templates are a parameter of a few hundred pairs, whatever the documents hold.
-    votes = pairs.join(F.broadcast(lookup), "pair").groupBy(
-        *template, (F.col("position") - F.col("at")).alias("diagonal")).agg(
-        F.count("*").alias("votes"), F.min("at").alias("first_at"))
+    votes = pairs.join(F.broadcast(lookup), "pair").withColumn(
+        "diagonal", F.col("position") - F.col("at"))
 
     ordered = Window.partitionBy("place", "template").orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(ordered)
     votes = votes.withColumn("new", F.when(
-        F.col("exact") | apart.isNull() | (apart > SLACK), 1).otherwise(0))
-    spans = (votes.withColumn("span", F.sum("new").over(ordered))
-             .groupBy(*template, "span").agg(
-                 F.least(F.sum("votes") / F.col("pairs"), F.lit(1.0)).alias("share"),
-                 F.min("diagonal").alias("word")))
+        apart <= F.when(F.col("exact"), 0).otherwise(SLACK), 0).otherwise(1))
+    votes = votes.withColumn("span", F.sum("new").over(ordered))
+    #: A template's pairs are few, so the set of those that voted for a span is small.
+    span = Window.partitionBy("place", "template", "span")
+    votes = votes.withColumn("share", F.size(F.collect_set("at").over(span)) / F.col("pairs"))
+    doubtful = (F.col("template") >= len(phrases)) & (F.col("share") >= NOTICE_SHARE)
+    longest = max((row[4] for row in rows), default=0)
+    following = span.orderBy("position").rangeBetween(0, int(longest / NOTICE_SHARE))
+    votes = votes.withColumn("following", F.collect_list(F.when(doubtful, F.struct(
+        "position", (-F.col("at")).alias("back")))).over(following))
+    spans = votes.groupBy(*document, "template", "label", "exact", "span").agg(
+        F.max(F.when(doubtful, _pairs_in_order("following", "pairs") / F.col("pairs"))
+              .otherwise(F.col("share"))).alias("share"),
+        F.min("diagonal").alias("word"))
     license_text = F.col("template") >= 0
     phrase = F.col("exact") & (F.col("share") == 1)
     accepted = phrase | (license_text & ~F.col("exact") & (F.col("share") >= NOTICE_SHARE))
