@@ -88,6 +88,31 @@ def _likeness(text: str) -> str:
     return digits[-10:] if 10 <= len(digits) < 16 else f"{len(digits)}:{digits}"
 
 
+def _card_numbers(text: str) -> list[tuple[int, int]]:
+    """Where the numbers stand if ``text`` is two or more valid card numbers in a row, each
+    made of whole groups of digits; otherwise nothing."""
+    if len(text) < 32:
+        return []
+    groups = [m.span() for m in regex.finditer("[0-9]+", text)]
+    sizes = np.cumsum([0, *(end - start for start, end in groups)]).tolist()
+    if sizes[-1] < 32:
+        return []
+    digits, first = _digits(text), {0: 0}
+    for end in range(1, len(sizes)):
+        for start in range(end - 1, -1, -1):
+            if sizes[end] - sizes[start] > 19:
+                break
+            if (start in first and sizes[end] - sizes[start] >= 16
+                    and passes_luhn(digits[sizes[start]:sizes[end]])):
+                first[end] = start
+                break
+    numbers, end = [], len(groups)
+    while end and end in first:
+        numbers.append((groups[first[end]][0], groups[end - 1][1]))
+        end = first[end]
+    return [] if end else numbers[::-1]
+
+
 @dataclass
 class Candidates:
     """A text's nodes in order, the label its pattern gives each (0 for none) and the pairs
@@ -105,7 +130,10 @@ def candidates(text: str, base: list[Span]) -> Candidates:
     taken = np.zeros(len(text) + 1, bool)
     for start, end, _ in found:
         taken[start:end] = True
-    found += [(*m.span(), 0) for m in _CANDIDATE.finditer(text) if not taken[m.start():m.end()].any()]
+    for m in _CANDIDATE.finditer(text):
+        if not taken[m.start():m.end()].any():
+            parts = _card_numbers(m[0]) or [(0, len(m[0]))]
+            found += [(m.start() + start, m.start() + end, 0) for start, end in parts]
     found.sort()
     last: dict[str, int] = {}
     near, alike = [], []
@@ -223,17 +251,29 @@ def redact(text: str, spans: list[Span]) -> str:
 
 
 def train_field(docs: DataFrame, limit: int = TRAINING_DOCS) -> SkipChainField:
-    """Fit on a bounded sample of the texts that hold personal data by the patterns' signs."""
+    """Fit on at most ``limit`` different texts that hold signs of personal data.
+
+    The texts are chosen by their hashes, and only the chosen ones are moved.  Repeated
+    texts count once.  Without any such text the field rests on what it assumes of like
+    mentions.
+    """
     signs = F.col("text").rlike(r"@|[0-9]{4}|\.[0-9]+\.")
-    sample = (docs.where(signs).select("text").orderBy(F.xxhash64("text"), "text").limit(limit))
-    return fit_field([row.text for row in sample.toLocalIterator()])
+    hashed = docs.select(F.xxhash64("text").alias("hash"), "text")
+    last = (hashed.where(signs).select("hash").distinct().orderBy("hash").limit(limit)
+            .agg(F.max("hash")).first()[0])
+    if last is None:
+        return fit_field([])
+    chosen = hashed.where(F.col("hash") <= last).where(signs).groupBy("hash").agg(
+        F.min("text").alias("text"))
+    return fit_field([row.text for row in sorted(chosen.collect())])
 
 
 def private_data(docs: DataFrame, field: SkipChainField) -> DataFrame:
     """Add ``base`` and ``spans`` (lists of kind, start, end) and the redacted text
     ``clean`` to ``row``, all columns of ``docs``.
 
-    Places count characters.  Null and empty texts have no spans.
+    Places count characters.  Null and empty texts have no spans.  Repeated rows are judged
+    one by one, and an empty table gives no rows.
     """
     def compute(texts: pa.Array) -> list:
         bases, all_spans, clean = [], [], []
