@@ -357,10 +357,16 @@ class SimilarityJoin:
         group = F.when(F.col("size") > 0, F.struct(
             F.coalesce("component", "hash").alias("id"),
             F.when(F.col("component").isNull(), F.col("size")).alias("size")))
-        grouped = stored(grouped.select("doc_id", "size", F.to_json(group).alias("group")), "set-groups")
-        smallest = grouped.where("group IS NOT NULL").groupBy("group").agg(
-            F.min("doc_id").alias("component_id"))
-        return grouped.join(smallest, "group", "left").select(
+        #: A group can hold a large share of all documents, so its rows are dealt into parts.
+        parts = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        grouped = stored(grouped.select("doc_id", "size", F.to_json(group).alias("group"), F.pmod(
+            F.xxhash64("doc_id"), F.lit(parts)).alias("part")), "set-groups")
+        lowest = stored(grouped.where("group IS NOT NULL").groupBy("group", "part").agg(
+            F.min("doc_id").alias("low"), F.count("*").alias("docs")), "group-parts")
+        smallest = lowest.groupBy("group").agg(
+            F.min("low").alias("component_id"), F.sum("docs").alias("docs")).where("docs > 1")
+        smallest = lowest.select("group", "part").join(smallest.drop("docs"), "group")
+        return grouped.join(smallest, ["group", "part"], "left").select(
             "doc_id", F.col("size").alias("n_shingles"),
             F.coalesce("component_id", "doc_id").alias("component_id"))
 
@@ -372,7 +378,8 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS,
     Returns per row of ``docs``: doc_id, n_shingles and component_id, the smallest doc_id
     that can be reached over links.  A text with fewer words is one shingle.  Null and
     empty texts have no shingles and link with nothing, not even each other.  Null ids
-    are never the smallest of a component that has others.  Other columns are ignored.
+    are never the smallest of a component that has others.  Other columns are ignored.  An
+    empty table gives no rows.
     """
     return SimilarityJoin(docs, words, percent).run()
 

@@ -106,6 +106,26 @@ def test_field_judges_numbers_in_texts_without_a_pattern_match(spark):
     assert clean[201] == "order 4417 of 1998"
 
 
+def test_neighbouring_card_numbers_are_all_redacted(spark):
+    # Numbers and addresses made up for the test.
+    texts = [f"card 4111 1111 1111 1111 of x{n}@mail.example.com, call +1 (017) 555-{n}, part 12.{n}"
+             for n in range(1000, 1200)]
+    two = "5500 0000 0000 0004 4111 1111 1111 1111"
+    table = "1880 1881 1882 1883 1884 1885 1886 1887 1888"
+    docs = documents(spark, [*texts, f"paid with {two} today", f"years {table}", two.replace(" ", "-")])
+    clean = {r.doc_id: r.text for r in private_data.redacted(docs).collect()}
+    assert clean[200] == "paid with [CARD] [CARD] today"
+    assert clean[201] == f"years {table}"
+    assert clean[202] == "[CARD]-[CARD]"
+
+
+def test_field_is_fitted_on_different_texts_chosen_by_hash(spark):
+    docs = documents(spark, ["call 5550 now"] * 50 + [f"part {n}" for n in range(1000, 1040)] + ["none", None])
+    fields = [private_data.train_field(some, 20) for some in (docs, docs.repartition(7))]
+    assert np.allclose(fields[0].nodes, fields[1].nodes)
+    assert private_data.redacted(docs.where("doc_id < 0")).count() == 0
+
+
 def test_urls_follow_rules_then_the_model(spark):
     urls = [None, "no url", "http://A.ORG/x?y", "ftp://org", "https://m.example.org/es/1",
             "http://example.org/en/12#a", "http://b.com/de/", "http://b.com/fr/x", "http://xorg/"]
@@ -140,6 +160,18 @@ def test_license_phrases_and_changed_notices(spark):
     assert (found[len(ODD_TEXTS)].base_labels, found[len(ODD_TEXTS)].labels) == ("", "mit")
 
 
+def test_repeated_and_scattered_words_of_a_notice_are_no_notice(spark):
+    notice = next(text for text, label in licenses.NOTICES.items() if label == "gpl").split()
+    pairs = [" ".join(notice[i:i + 2]) for i in range(0, len(notice), 2)]
+    texts = ["free software " * 12, "software foundation " * 20, " ".join(reversed(pairs)),
+             " x y z ".join(pairs), " ".join(notice), " ".join([*notice[:9], "new", *notice[10:]]),
+             "free software " * 30 + " ".join(notice[:20] + notice[22:])]
+    docs = documents(spark, texts)
+    found = {r.doc_id: r.labels for r in licenses.scan_licenses(docs, phrases={}).collect()}
+    assert [found[i] for i in range(7)] == ["", "", "", "", "gpl", "gpl", "gpl"]
+    assert licenses.scan_licenses(docs.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 200])
 def test_benchmark_matches_are_every_verbatim_window(spark, block_bytes):
     rng = random.Random(2)
