@@ -33,7 +33,9 @@ THRESHOLD = 85
 #: Shingle frequencies are counted in this many slots.  They only order the shingles, so
 #: shingles that share a slot cost time but never a link.
 _WEIGHT_BITS = 18
-_FILTER_BITS = 23
+#: The filter for sets to compare has sixteen bits or more for each, up to 32 MB in all.
+#: Beyond that it lets more sets through, which costs time but never a link.
+_FILTER_BITS = range(16, 29)
 #: A base's signature differs in at most this share of its bits; unlike sets differ in half.
 _ALIKE = 0.35
 _HASH_BITS = 51
@@ -190,27 +192,30 @@ class SimilarityJoin:
     def _whole_sets(self, keys: DataFrame, order) -> DataFrame:
         """All shingles of the sets that must be compared.
 
-        A bitmap of fixed size lets the other documents pass by unwritten; the few it lets
-        through are never asked for.
+        A bitmap lets the other documents pass by unwritten; the few it lets through are
+        never asked for.
         """
         words = self.words
-        slot = F.col("key").bitwiseAND(F.lit((1 << _FILTER_BITS) - 1))
+        size = min(_FILTER_BITS[-1], max(_FILTER_BITS[0], (16 * keys.count()).bit_length()))
+        last = (1 << size) - 1
+        #: Spark numbers a bitmap's places from one.
+        slot = F.col("key").bitwiseAND(F.lit(last)) + 1
         marked = (keys.select(slot.alias("slot"))
                   .groupBy(F.expr("bitmap_bucket_number(slot)").alias("bucket"))
                   .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(slot))").alias("bits")))
-        bits = np.zeros((1 << _FILTER_BITS) + (1 << 16), bool)
-        for row in marked.collect():
-            start = (row.bucket - 1) * 32768 + 1 if row.bucket else 0
-            part = np.unpackbits(np.frombuffer(row.bits, np.uint8), bitorder="little")
-            bits[start:start + len(part)] |= part.astype(bool)
-        wanted = self.context.broadcast(np.packbits(bits))
+        bits = np.zeros((last + 1) // 8, np.uint8)
+        for row in marked.toLocalIterator():
+            part = np.frombuffer(row.bits, np.uint8)
+            bits[(row.bucket - 1) * len(part):row.bucket * len(part)] = part
+        wanted = self.context.broadcast(bits)
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            known, seen = np.unpackbits(wanted.value), set()
+            known, seen = wanted.value, set()
             for batch in batches:
                 rows: list[tuple] = []
                 for shingles in _scan(batch.column(0), words):
-                    if len(shingles) and known[_set_hash(shingles) & ((1 << _FILTER_BITS) - 1)]:
+                    place = _set_hash(shingles) & last
+                    if len(shingles) and known[place >> 3] >> (place & 7) & 1:
                         key = order.value.key(shingles)
                         if key not in seen:
                             seen.add(key)
