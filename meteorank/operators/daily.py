@@ -25,6 +25,18 @@ BAD_DATE = "bad_date"
 SPELL_DEPARTURE = 50
 SPELL_DAYS = 3
 
+#: The coldest and the warmest air ever measured near the ground, in tenths of a degree.
+COLDEST, WARMEST = -894, 577
+#: A one-day jump of so many tenths of a degree and back again is an error.
+SPIKE = 250
+#: An instrument that shows one value on so many days in a row is stuck.
+STUCK_DAYS = 20
+
+IMPOSSIBLE = "impossible"
+INCONSISTENT = "inconsistent"
+SPIKED = "spike"
+STUCK = "stuck"
+
 
 def judged_daily_readings(readings: DataFrame) -> DataFrame:
     """All readings with their ``day``, their integer ``value`` and the ``reason`` for which
@@ -86,6 +98,45 @@ def temperature_spells(daily: DataFrame, departure: int = SPELL_DEPARTURE,
                     .cast("int").alias("peak")))
 
 
+def judged_temperatures(daily: DataFrame) -> DataFrame:
+    """``(station_id, obs_date, element, value, reason)`` per daily TMIN and TMAX: a row for
+    each reason why the value can't be right, or one row without a reason.
+
+    A value no thermometer can have shown is ``impossible`` and counts as missing for the
+    others: ``inconsistent`` for a minimum above the day's maximum, ``spike`` for a value far
+    above or far below both the day before and the day after, and ``stuck`` for one that
+    repeats over many days in a row, days without a value left out.
+    """
+    def possible(value: str) -> Column:
+        return F.when(F.col(value).between(COLDEST, WARMEST), F.col(value))
+
+    crossed = F.coalesce(possible("tmin") > possible("tmax"), F.lit(False))
+    values = F.array(*[F.struct(F.lit(name).alias("element"), F.col(name.lower()).alias("value"),
+                                possible(name.lower()).alias("usable")) for name in (TMIN, TMAX)])
+    rows = (daily.select("station_id", "obs_date", crossed.alias("crossed"), F.inline(values))
+            .where(F.col("value").isNotNull()).withColumn("is_usable", F.col("usable").isNotNull()))
+    # Impossible values form series of their own, so they are no one's neighbours.
+    series = ["station_id", "element", "is_usable"]
+    in_order = Window.partitionBy(*series).orderBy("obs_date")
+
+    def neighbour(days: int) -> Column:
+        at = F.lag("obs_date", -days).over(in_order)
+        return F.when(at == F.date_add("obs_date", days), F.lag("usable", -days).over(in_order))
+
+    changed = F.coalesce((F.col("usable") != F.lag("usable").over(in_order)).cast("long"), F.lit(0))
+    rows = rows.select("*", neighbour(-1).alias("before"), neighbour(1).alias("after"), changed.alias("changed"))
+    rows = rows.withColumn("run", F.sum("changed").over(in_order))
+    rows = rows.withColumn("repeats", F.count("usable").over(Window.partitionBy(*series, "run")))
+    jumps = [F.col("usable") - F.col(day) for day in ("before", "after")]
+    # Without a value on either side there is no telling.
+    spiked = F.when(F.col("before").isNotNull() & F.col("after").isNotNull(),
+                    (F.least(*jumps) >= SPIKE) | (F.greatest(*jumps) <= -SPIKE))
+    reasons = F.array_compact(F.array(
+        F.when(~F.col("is_usable"), F.lit(IMPOSSIBLE)), F.when(F.col("crossed"), F.lit(INCONSISTENT)),
+        F.when(spiked, F.lit(SPIKED)), F.when(F.col("repeats") >= STUCK_DAYS, F.lit(STUCK))))
+    return rows.select("station_id", "obs_date", "element", "value", F.explode_outer(reasons).alias("reason"))
+
+
 def monthly_climate(daily: DataFrame) -> DataFrame:
     """Per station and month: mean and extreme temperatures, frost days and rainfall, with
     the number of days each rests on."""

@@ -28,6 +28,12 @@ def temperature_spells(spark: SparkSession, folder: str) -> DataFrame:
     return daily.temperature_spells(daily.daily_observations(_readings(spark, folder, "loaded_at")))
 
 
+def suspect_temperatures_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily temperatures that can't be right, with the reason, set apart from all others."""
+    return station_jobs.suspect_temperatures_job(
+        _readings(spark, folder, "loaded_at"), new_work_path(spark, "suspect-temperatures"))
+
+
 def monthly_climate_job(spark: SparkSession, folder: str) -> DataFrame:
     """Temperatures, frost and rain per station and month, written as a table."""
     return station_jobs.monthly_climate_job(
@@ -93,3 +99,27 @@ SELECT station_id, kind, min(obs_date) AS first_day, max(obs_date) AS last_day,
        CAST(count(*) AS INTEGER) AS n_days, CASE WHEN kind = 'hot' THEN max(v) ELSE -max(v) END AS peak
 FROM runs GROUP BY station_id, kind, run HAVING count(*) >= 3
 """
+
+SUSPECT_TEMPERATURES_SQL = f"""
+WITH days AS (
+  SELECT station_id, obs_date, tmin, tmax, CASE WHEN tmin BETWEEN -894 AND 577 THEN tmin END AS low,
+         CASE WHEN tmax BETWEEN -894 AND 577 THEN tmax END AS high
+  FROM ({DAILY_OBSERVATIONS_SQL}) o),
+every AS (
+  SELECT station_id, obs_date, 'TMIN' AS element, tmin AS value, low AS v, low > high AS crossed FROM days
+  UNION ALL SELECT station_id, obs_date, 'TMAX', tmax, high, low > high FROM days),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY station_id, element ORDER BY obs_date)
+            - row_number() OVER (PARTITION BY station_id, element, v ORDER BY obs_date) AS run
+  FROM every WHERE v IS NOT NULL)
+SELECT station_id, obs_date, element, value, 'impossible' AS reason FROM every WHERE value IS NOT NULL AND v IS NULL
+UNION ALL SELECT station_id, obs_date, element, value, 'inconsistent' FROM every WHERE crossed
+UNION ALL
+SELECT e.station_id, e.obs_date, e.element, e.value, 'spike' FROM every e
+JOIN every b ON b.station_id = e.station_id AND b.element = e.element AND b.obs_date = e.obs_date - 1
+JOIN every a ON a.station_id = e.station_id AND a.element = e.element AND a.obs_date = e.obs_date + 1
+WHERE (e.v >= a.v + 250 AND e.v >= b.v + 250) OR (e.v <= a.v - 250 AND e.v <= b.v - 250)
+UNION ALL
+SELECT station_id, obs_date, element, value, 'stuck' FROM numbered
+QUALIFY count(*) OVER (PARTITION BY station_id, element, v, run) >= 20
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from meteorank import tables
 from meteorank.operators import approximate
 from meteorank.operators import graph as g
-from meteorank.operators import neighbours
+from meteorank.operators import hubs, neighbours
 from meteorank.operators import pagerank as pr
 from meteorank.operators import paths, ranking
 from meteorank.session import new_work_path
@@ -243,6 +243,11 @@ def mutually_reachable_pages(spark: SparkSession, folder: str) -> DataFrame:
     return paths.mutually_reachable(_adjacency(spark, folder))
 
 
+def hubs_and_authorities(spark: SparkSession, folder: str) -> DataFrame:
+    """Every node's score as a list of links and as a target of such lists."""
+    return hubs.hubs_and_authorities(_adjacency(spark, folder))
+
+
 def link_triangles(spark: SparkSession, folder: str) -> DataFrame:
     """Per node, how many pairs of its neighbours are linked to each other."""
     return neighbours.link_triangles(_adjacency(spark, folder))

@@ -6,6 +6,7 @@
     python -m meteorank.plans.station_jobs anomalies    INPUT... OUTPUT
     python -m meteorank.plans.station_jobs upsert       STORE READINGS
     python -m meteorank.plans.station_jobs daily        READINGS OUTPUT QUARANTINE
+    python -m meteorank.plans.station_jobs suspects     READINGS OUTPUT
 
 Inputs are yearly text files or folders of them, read together as one input.
 Outputs are new folders; nothing existing is overwritten.
@@ -22,7 +23,7 @@ from meteorank import tables
 from meteorank.operators import climate, daily
 from meteorank.operators.readings import parse_reading_lines
 from meteorank.session import build_session
-from meteorank.sources import reports, versioned
+from meteorank.sources import outcomes, reports, versioned
 from meteorank.sources.text_inputs import scan_reading_files
 
 
@@ -79,6 +80,14 @@ def daily_observations_job(readings: DataFrame, output: str, quarantine: str) ->
     return readings.sparkSession.read.parquet(output)
 
 
+def suspect_temperatures_job(readings: DataFrame, output: str) -> DataFrame:
+    """Write the daily temperatures that can't be right, with their reasons, and all others
+    as two tables under ``output``, and return the first."""
+    judged = daily.judged_temperatures(daily.daily_observations(readings))
+    outcomes.write_outcomes(judged, output)
+    return outcomes.read_outcome(readings.sparkSession, output, judged.schema, outcomes.QUARANTINE)
+
+
 def monthly_climate_job(readings: DataFrame, output: str) -> DataFrame:
     """Write the monthly report of every station as a table."""
     daily.monthly_climate(daily.daily_observations(readings)).write.parquet(output)
@@ -126,6 +135,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     p.add_argument("readings", help="Parquet readings table")
     p.add_argument("output")
     p.add_argument("quarantine")
+    p = sub.add_parser("suspects")
+    p.add_argument("readings", help="Parquet readings table")
+    p.add_argument("output")
     args = parser.parse_args(argv)
     spark = build_session(f"meteorank-{args.job}")
     if args.job == "tmax-means":
@@ -138,6 +150,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         temperature_anomaly_job(spark, args.inputs, args.output)
     elif args.job == "daily":
         daily_observations_job(spark.read.parquet(args.readings), args.output, args.quarantine)
+    elif args.job == "suspects":
+        suspect_temperatures_job(spark.read.parquet(args.readings), args.output)
     else:
         station_summary_upsert(args.store, spark.read.parquet(args.readings))
 

@@ -24,7 +24,8 @@ def reading(day, element="TMAX", value="1", hour=0, station="S"):
 @pytest.mark.parametrize("query,sql", [
     (plans.daily_observations_job, plans.DAILY_OBSERVATIONS_SQL),
     (plans.temperature_spells, plans.TEMPERATURE_SPELLS_SQL),
-    (plans.monthly_climate_job, plans.MONTHLY_CLIMATE_SQL)])
+    (plans.monthly_climate_job, plans.MONTHLY_CLIMATE_SQL),
+    (plans.suspect_temperatures_job, plans.SUSPECT_TEMPERATURES_SQL)])
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 def test_queries_match_expected_sql(spark, data_dir, query, sql, tables):
     folder = str(data_dir / tables)
@@ -113,3 +114,27 @@ def test_quantiles_keep_their_error_when_files_are_added(spark, small, scratch):
         for share, point in ((0.05, r.p05), (0.5, r.p50), (0.95, r.p95)):
             assert sum(v < point for v in own) <= (share + 0.01) * len(own)
             assert sum(v <= point for v in own) >= (share - 0.01) * len(own)
+
+
+def test_suspect_temperatures(spark, scratch):
+    start = date(1880, 1, 1)
+    days = [(start + timedelta(i), *v) for i, v in enumerate(
+        # Spikes up and down, one on a day next to a missing reading, and a fall of 249.
+        [(0, 100), (0, 350), (-250, 100), (0, 100), (300, 100), (None, 110), (300, -9999), (0, 110),
+         (1, 360), (0, 2147483647), (0, 578), (-894, 577), (0, 328), (0, 577)])]
+    # Nineteen equal values are no sign of a stuck instrument; twenty are, over a gap too.
+    days += [(date(1881, 1, 1) + timedelta(i), None, 7) for i in range(19)]
+    days += [(date(1882, 1, 1) + timedelta(i * (1 + i // 10)), None, -9999 if i == 5 else 8) for i in range(21)]
+    table = spark.createDataFrame([("S", *d) for d in days], "station_id string, obs_date date, tmin int, tmax int")
+    rows = daily.judged_temperatures(table).collect()
+    found = {(r.obs_date, r.element, r.reason) for r in rows if r.reason}
+    at = lambda i: start + timedelta(i)
+    assert {f for f in found if f[0].year == 1880} == {
+        (at(1), "TMAX", "spike"), (at(2), "TMIN", "spike"), (at(4), "TMIN", "inconsistent"),
+        (at(4), "TMAX", "inconsistent"), (at(6), "TMAX", "impossible"), (at(9), "TMAX", "impossible"),
+        (at(10), "TMAX", "impossible"), (at(11), "TMIN", "spike")}
+    assert {f[2] for f in found if f[0].year == 1881} == set()
+    assert len([f for f in found if f[0].year > 1881 and f[2] == "stuck"]) == 20
+    judged = {(r.obs_date, r.element) for r in rows}
+    assert len(judged) == sum(v is not None for d in days for v in d[1:])
+    assert judged - {f[:2] for f in found} == {(r.obs_date, r.element) for r in rows if not r.reason}

@@ -9,7 +9,7 @@ from itertools import combinations
 import pytest
 
 from helpers import assert_same_rows
-from meteorank.operators import neighbours, paths
+from meteorank.operators import hubs, neighbours, paths
 
 SCHEMA = "page string, links array<string>"
 
@@ -96,3 +96,27 @@ def test_related_pages(spark, hub_links, k):
                      for i, (similarity, shared, name) in enumerate(ranked[:k], 1)]
     table = spark.createDataFrame(rows, SCHEMA)
     assert_same_rows(neighbours.related_pages(table, k, hub_links).collect(), expected)
+
+
+@pytest.mark.parametrize("chunk", [100_000, 5])
+def test_hubs_and_authorities(spark, chunk):
+    rows = random_graph(7)
+    links = links_of(rows)
+    hub = dict.fromkeys(links, 1.0)
+    for _ in range(10):
+        authority = dict.fromkeys(links, 0.0)
+        for page, targets in links.items():
+            for target in targets:
+                authority[target] += hub[page]
+        authority = {p: a / sum(authority.values()) for p, a in authority.items()}
+        hub = {p: sum(authority[t] for t in targets) for p, targets in links.items()}
+        hub = {p: h / sum(hub.values()) for p, h in hub.items()}
+    table = spark.createDataFrame(rows, SCHEMA)
+    assert_same_rows(hubs.hubs_and_authorities(table, chunk_size=chunk).collect(),
+                     [(p, hub[p], authority[p]) for p in links])
+
+
+def test_hubs_without_links(spark):
+    table = spark.createDataFrame([("a", None), ("b", [])], SCHEMA)
+    assert_same_rows(hubs.hubs_and_authorities(table).collect(), [("a", 0.0, 0.0), ("b", 0.0, 0.0)])
+    assert hubs.hubs_and_authorities(table.limit(0)).count() == 0
