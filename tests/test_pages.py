@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from meteorank.functions.links import page_from_href
 from meteorank.functions.xhtml import scan_html_anchors, scan_xml_anchors
 from meteorank.operators import pages as pg
+from meteorank.operators.search_index import page_words
 from meteorank.plans import pages as plans
 from helpers import compare_with_sql
 
@@ -148,3 +149,11 @@ def test_quarantine_and_lenient_reader_parse_each_page_once(spark):
         assert plan.count("anchors(") == 1
     found = {r.page: (r.well_formed, r.hrefs) for r in pg.extract_links_lenient(lines).collect()}
     assert found["Bad"] == (False, ["./A.html"]) and found["F"] == (True, [])
+
+
+@pytest.mark.parametrize("read", [
+    pg.extract_links, pg.extract_links_lenient, pg.parse_status, pg.build_adjacency,
+    pg.link_normalization_audit, page_words])
+def test_pages_reach_python_in_small_batches(dump, read):
+    plan = read(dump)._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
