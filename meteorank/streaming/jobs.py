@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meteorank import tables
 from meteorank.functions.values import TMAX, float_value
 from meteorank.operators import climate, pages as pg
-from meteorank.operators.readings import split_temperature_readings
+from meteorank.operators.readings import filter_elements, split_temperature_readings
 from meteorank.sources import versioned
 
 TMAX_TOTALS = T.StructType([
@@ -110,12 +110,12 @@ def reading_quarantine_stream(spark: SparkSession, source: str, schema: T.Struct
     """Append passing temperature rows to ``clean_path`` and rejected ones, with their
     reason, to ``quarantine_path``.
 
-    Each micro-batch is read once and cached while both outputs are written; each
+    Each micro-batch is read once, its temperature rows cached while both outputs are written; each
     output gets one committed folder per batch id, so a replayed batch appends
     nothing twice.  Read the tables back with :func:`read_appended`.
     """
     def split(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = filter_elements(batch).persist()
         try:
             clean, rejected = split_temperature_readings(batch)
             versioned.commit(clean, clean_path, version=batch_id)
