@@ -120,3 +120,9 @@ def test_hubs_without_links(spark):
     table = spark.createDataFrame([("a", None), ("b", [])], SCHEMA)
     assert_same_rows(hubs.hubs_and_authorities(table).collect(), [("a", 0.0, 0.0), ("b", 0.0, 0.0)])
     assert hubs.hubs_and_authorities(table.limit(0)).count() == 0
+
+
+def test_related_pages_count_pairs_where_they_are_made(spark):
+    table = spark.createDataFrame(random_graph(4), SCHEMA)
+    plan = neighbours.related_pages(table)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(task" in plan and "hashpartitioning(a#" not in plan
