@@ -122,7 +122,11 @@ def test_hubs_without_links(spark):
     assert hubs.hubs_and_authorities(table.limit(0)).count() == 0
 
 
-def test_related_pages_count_pairs_where_they_are_made(spark):
+def test_related_pages_count_pairs_where_they_are_made(spark, monkeypatch):
     table = spark.createDataFrame(random_graph(4), SCHEMA)
-    plan = neighbours.related_pages(table)._jdf.queryExecution().executedPlan().toString()
+    expected = neighbours.related_pages(table, hub_links=5).collect()
+    monkeypatch.setattr(neighbours, "PAIRS_PER_TASK", 20)
+    dealt = neighbours.related_pages(table, hub_links=5)
+    plan = dealt._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(task" in plan and "hashpartitioning(a#" not in plan
+    assert_same_rows(dealt.collect(), expected)
