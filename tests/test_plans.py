@@ -29,7 +29,7 @@ def test_filters_and_columns_reach_the_scan(spark, small):
 
 def test_one_python_stage_for_link_extraction(spark, small):
     plan = plan_of(pages.build_adjacency(spark, small))
-    assert plan.count("ArrowEvalPython") == 1
+    assert plan.count("BatchEvalPython") == 1
 
 
 def test_top_k_without_full_sort(spark, small):
