@@ -6,6 +6,7 @@ import pytest
 
 from meteorank.operators import graph as g
 from meteorank.operators import pagerank as pr
+from meteorank.operators import paths
 from meteorank.plans import climate, graph, pages
 
 
@@ -70,6 +71,14 @@ def test_pagerank_step_moves_only_hot_chunks(spark):
     assert "REPARTITION_BY_NUM" in plan
 
 
+def test_spreading_labels_moves_only_offers(spark):
+    links = spark.createDataFrame([(i, (i * 7) % 50) for i in range(50)], "src bigint, dst bigint")
+    labels = spark.range(50).selectExpr("id AS page", "id AS label", "true AS changed")
+    with pr.static_plans(spark, 4):
+        step = paths._offered(paths._laid_out(labels, 4, "page"), paths._laid_out(links, 4, "src"))
+        assert plan_of(step).count("Exchange") == 1
+
+
 def test_static_plans_restore_the_setting(spark):
     key = "spark.sql.adaptive.enabled"
     before = spark.conf.get(key)
