@@ -3,7 +3,7 @@
 A step sets every node's authority to the sum of the hub scores of the pages that link to
 it, then its hub score to the sum of the new authorities it links to.  The graph is laid out
 twice for this, once by source and once by target, as for PageRank: links stay where they
-lie, and only sums already added up per task move.  A page with very many links, or a node
+lie, and only sums already added up per task move, under numbers instead of names.  A page with very many links, or a node
 that very many pages link to, is split into chunks.
 """
 
@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from meteorank.operators import pagerank as pr
-from meteorank.operators.graph import node_stats
-from meteorank.operators.paths import distinct_links
+from meteorank.operators.paths import numbered
 
 
 def _sent(graph: pr.RankGraph, scores: DataFrame) -> DataFrame:
@@ -47,8 +46,9 @@ def hubs_and_authorities(adjacency: DataFrame, steps: int = 10,
     Repeated links count once.  Each column adds up to 1, or is 0 throughout in a graph
     without links.
     """
-    nodes = node_stats(adjacency).select("page")
-    links = distinct_links(adjacency)
+    names, links = numbered(adjacency)
+    links = links.checkpoint()
+    nodes = names.select(F.col("id").alias("page"))
     by_source = pr.prepare_graph(nodes, links, chunk_size)
     by_target = pr.prepare_graph(nodes, links.select(F.col("dst").alias("src"), F.col("src").alias("dst")),
                                  chunk_size, by_source.partitions)
@@ -61,6 +61,6 @@ def hubs_and_authorities(adjacency: DataFrame, steps: int = 10,
             # Only the last authorities are needed themselves; their scale never matters.
             hubs, hub_total = _written(_received(by_source, _sent(by_target, authorities)))
             hubs = hubs.withColumn("rank", F.col("rank") / hub_total)
-        return (hubs.select("key", "page", F.col("rank").alias("hub"))
-                .join(authorities.select("key", (F.col("rank") / authority_total).alias("authority")), "key")
-                .select("page", "hub", "authority"))
+        scores = (hubs.select("key", F.col("page").alias("id"), F.col("rank").alias("hub"))
+                  .join(authorities.select("key", (F.col("rank") / authority_total).alias("authority")), "key"))
+        return names.join(scores, "id").select("page", "hub", "authority")

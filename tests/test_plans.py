@@ -79,6 +79,12 @@ def test_spreading_labels_moves_only_offers(spark):
         assert plan_of(step).count("Exchange") == 1
 
 
+def test_graph_of_numbers_keeps_them_as_keys(spark):
+    links = spark.createDataFrame([(1, 2), (2, 1), (2, 3)], "src bigint, dst bigint")
+    prepared = pr.prepare_graph(links.selectExpr("src AS page"), links)
+    assert prepared.edges.schema["dkey"].dataType.simpleString() == "struct<name:bigint,chunk:bigint>"
+
+
 def test_static_plans_restore_the_setting(spark):
     key = "spark.sql.adaptive.enabled"
     before = spark.conf.get(key)
