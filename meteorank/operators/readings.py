@@ -89,10 +89,12 @@ def split_temperature_readings(readings: DataFrame) -> tuple[DataFrame, DataFram
 def row_copies(df: DataFrame) -> DataFrame:
     """Distinct rows (nulls equal to nulls) with their number of ``copies``.
 
-    Each task counts its own rows first, so a row repeated very often moves once per task.
+    Nearly all rows are distinct, so counting before they are dealt out would hold a task's
+    whole input in memory and save nothing.  Hashing whole rows spreads a large station, and a
+    row repeated very often takes the memory of one.
     """
     cols = df.columns
-    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    return df.repartition(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def duplicate_readings(readings: DataFrame) -> DataFrame:
