@@ -22,7 +22,7 @@ def test_climate_plans_stay_in_the_jvm(spark, small, query):
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
-@pytest.mark.parametrize("query", [climate.duplicate_readings])
+@pytest.mark.parametrize("query", [climate.duplicate_readings, climate.reading_quality_by_file])
 def test_readings_are_dealt_out_before_they_are_grouped(spark, small, query):
     before_first_exchange = plan_of(query(spark, small)).split("Exchange hashpartitioning")[-1]
     assert "Scan parquet" in before_first_exchange and "Aggregate" not in before_first_exchange
