@@ -53,14 +53,17 @@ def daily_observations(readings: DataFrame) -> DataFrame:
     """``(station_id, obs_date, tmin, tmax, prcp, snow, snwd, tobs)`` per station and day.
 
     Each value is that of the valid reading loaded last, the greatest if several were
-    loaded together, and null if there is none.
+    loaded together, and null if there is none.  Readings are dealt out by station and day
+    before they are compared, so no task holds the days of its whole input.
     """
     def latest(element: str) -> Column:
         newest = F.max(F.when(F.col("element") == element, F.struct("loaded_at", "value")))
         return newest["value"].alias(element.lower())
 
-    counted = judged_daily_readings(readings).where(F.col("reason").isNull())
-    return (counted.groupBy("station_id", F.col("day").alias("obs_date"))
+    counted = (judged_daily_readings(readings).where(F.col("reason").isNull())
+               .select("station_id", F.col("day").alias("obs_date"), "element", "value", "loaded_at")
+               .repartition("station_id", "obs_date"))
+    return (counted.groupBy("station_id", "obs_date")
             .agg(*[latest(element) for element in ELEMENTS]))
 
 

@@ -7,7 +7,7 @@ import pytest
 from meteorank.operators import graph as g
 from meteorank.operators import pagerank as pr
 from meteorank.operators import paths
-from meteorank.plans import climate, graph, pages
+from meteorank.plans import climate, daily, graph, pages
 
 
 def plan_of(df) -> str:
@@ -22,7 +22,8 @@ def test_climate_plans_stay_in_the_jvm(spark, small, query):
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
-@pytest.mark.parametrize("query", [climate.duplicate_readings, climate.reading_quality_by_file])
+@pytest.mark.parametrize("query", [climate.duplicate_readings, climate.reading_quality_by_file,
+                                   daily.temperature_spells])
 def test_readings_are_dealt_out_before_they_are_grouped(spark, small, query):
     before_first_exchange = plan_of(query(spark, small)).split("Exchange hashpartitioning")[-1]
     assert "Scan parquet" in before_first_exchange and "Aggregate" not in before_first_exchange
