@@ -1,0 +1,147 @@
+"""PageRank steps over blocks of numbered nodes.
+
+Nodes are dealt into blocks by a hash of their name and numbered within their block.  The
+links from one block to another are stored once as arrays of these numbers, beside the
+ranks of the block they start from.  In a step each block adds up, for every other block,
+what its nodes pass on; these sums, one number for each node they reach, are all that is
+shuffled.  Names are only needed again for the result.
+
+A task holds the ranks and links of one block, whose number of nodes is bounded.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import functions as F
+
+#: Most nodes of a block on average, and the fewest for which another core is worth its task.
+BLOCK_NODES, LEAST_NODES = 1 << 18, 1 << 14
+
+_RANKS = ("block int, rank binary, degree binary, l1 double, largest double, total double, "
+          "mass double")
+
+
+@dataclass
+class Counts:
+    """Nodes and pages of a graph, and how many of each have no links."""
+
+    nodes: int
+    pages: int
+    dangling: int
+    dangling_pages: int
+
+
+def counted_nodes(pages: DataFrame, links: DataFrame) -> tuple[DataFrame, Counts]:
+    """``(page, is_page, out_degree)`` for every page and end of a link, written once."""
+    row = lambda name, is_page, degree: (
+        F.col(name).alias("page"), F.lit(is_page).alias("is_page"), F.lit(degree).alias("degree"))
+    totals = Observation()
+    nodes = (pages.select(*row("page", True, 0)).union(links.select(*row("src", False, 1)))
+             .union(links.select(*row("dst", False, 0))).groupBy("page")
+             .agg(F.bool_or("is_page").alias("is_page"), F.sum("degree").alias("out_degree"))
+             .observe(totals, F.count(F.lit(1)).alias("nodes"), F.count_if("is_page").alias("pages"),
+                      F.count_if(F.col("out_degree") == 0).alias("dangling"),
+                      F.count_if((F.col("out_degree") == 0) & F.col("is_page")).alias("dangling_pages"))
+             .checkpoint())
+    return nodes, Counts(**{name: int(value or 0) for name, value in totals.get.items()})
+
+
+def block_count(n_nodes: int, cores: int) -> int:
+    return max(-(-n_nodes // BLOCK_NODES), min(cores, -(-n_nodes // LEAST_NODES)), 1)
+
+
+def numbered_nodes(nodes: DataFrame, blocks: int) -> DataFrame:
+    """Add each node's block and its place there, from 0."""
+    inside = Window.partitionBy("block").orderBy("page")
+    return (nodes.withColumn("block", F.pmod(F.xxhash64("page"), F.lit(blocks)).cast("int"))
+            .withColumn("place", F.row_number().over(inside) - 1).checkpoint())
+
+
+def packed_links(links: DataFrame, nodes: DataFrame, row_links: int) -> DataFrame:
+    """``(block, to, targets, starts, sources)``: links between two blocks, at most
+    ``row_links`` in a row, ordered by target; ``starts`` is where each target's sources begin."""
+    def pack(found: pa.Table) -> pa.Table:
+        target, source = (found[name].to_numpy() for name in ("target", "source"))
+        order = np.argsort(target, kind="stable")
+        rows = []
+        for low in range(0, len(order), row_links):
+            part = order[low:low + row_links]
+            targets, starts = np.unique(target[part], return_index=True)
+            rows.append([a.astype(np.int32).tobytes() for a in (targets, starts, source[part])])
+        ends = [pa.array([found[name][0].as_py()] * len(rows), pa.int32()) for name in ("block", "to")]
+        return pa.table([*ends, *(pa.array(column, pa.binary()) for column in zip(*rows))],
+                        ["block", "to", "targets", "starts", "sources"])
+
+    start = nodes.select(F.col("page").alias("src"), "block", F.col("place").alias("source"))
+    end = nodes.select(F.col("page").alias("name"), F.col("block").alias("to"),
+                       F.col("place").alias("target"))
+    return (links.join(start, "src").join(end, F.col("dst").eqNullSafe(F.col("name")))
+            .select("block", "to", "source", "target").groupBy("block", "to")
+            .applyInArrow(pack, "block int, to int, targets binary, starts binary, sources binary"))
+
+
+def packed_ranks(nodes: DataFrame) -> DataFrame:
+    """One row per block from ``(block, place, rank, out_degree)``."""
+    def pack(found: pa.Table) -> pa.Table:
+        found = found.sort_by("place")
+        rank, degree = found["rank"].to_numpy(), found["out_degree"].to_numpy()
+        return _ranks_row(found["block"][0].as_py(), rank, degree, rank)
+
+    return nodes.select("block", "place", "rank", "out_degree").groupBy("block").applyInArrow(pack, _RANKS)
+
+
+def _ranks_row(block: int, rank: np.ndarray, degree: np.ndarray, before: np.ndarray) -> pa.Table:
+    moved = np.abs(rank - before)
+    return pa.table({
+        "block": pa.array([block], pa.int32()), "rank": pa.array([rank.tobytes()], pa.binary()),
+        "degree": pa.array([degree.tobytes()], pa.binary()), "l1": [float(moved.sum())],
+        "largest": [float(moved.max())], "total": [float(rank.sum())],
+        "mass": [float(rank[degree == 0].sum())]})
+
+
+def _block(ranks: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return (np.frombuffer(ranks["rank"][0].as_py(), np.float64),
+            np.frombuffer(ranks["degree"][0].as_py(), np.int64))
+
+
+def step(ranks: DataFrame, links: DataFrame, damping: float, even: float, keep: bool) -> DataFrame:
+    """New ranks: ``even`` for each node and ``damping`` times what flows in; with ``keep``
+    also times the own rank of a node without links."""
+    def send(ranks: pa.Table, links: pa.Table) -> pa.Table:
+        rank, degree = _block(ranks)
+        share, sums = rank / np.maximum(degree, 1), []
+        for starts, sources in zip(links["starts"], links["sources"]):
+            sums.append(np.add.reduceat(share[np.frombuffer(sources.as_py(), np.int32)],
+                                        np.frombuffer(starts.as_py(), np.int32)).tobytes())
+        return pa.table([links["to"], links["targets"], pa.array(sums, pa.binary())],
+                        ["to", "targets", "sums"])
+
+    def receive(ranks: pa.Table, flow: pa.Table) -> pa.Table:
+        rank, degree = _block(ranks)
+        incoming = np.where(degree == 0, rank, 0.0) if keep else np.zeros(len(rank))
+        for targets, sums in zip(flow["targets"], flow["sums"]):
+            incoming[np.frombuffer(targets.as_py(), np.int32)] += np.frombuffer(sums.as_py(), np.float64)
+        return _ranks_row(ranks["block"][0].as_py(), even + damping * incoming, degree, rank)
+
+    flow = ranks.groupBy("block").cogroup(links.groupBy("block")).applyInArrow(
+        send, "to int, targets binary, sums binary")
+    return ranks.groupBy("block").cogroup(flow.groupBy("to")).applyInArrow(receive, _RANKS)
+
+
+def named_ranks(ranks: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``(page, rank)`` of every node."""
+    def unpack(batches):
+        for batch in batches:
+            for block, rank in zip(batch["block"], batch["rank"]):
+                rank = np.frombuffer(rank.as_py(), np.float64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(rank), block.as_py(), np.int32)),
+                     pa.array(np.arange(len(rank), dtype=np.int32)), pa.array(rank)],
+                    ["block", "place", "rank"])
+
+    values = ranks.select("block", "rank").mapInArrow(unpack, "block int, place int, rank double")
+    return nodes.select("page", "block", "place").join(values, ["block", "place"]).select("page", "rank")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meteorank.operators import graph as g
 from meteorank.operators import pagerank as pr
-from meteorank.operators import ranking
+from meteorank.operators import rank_blocks, ranking
 from meteorank.sources import graph_text
 from meteorank.plans import graph as plans
 from helpers import compare_with_sql, duck
@@ -336,3 +336,17 @@ def test_until_converged_parameters(spark, small):
     expected = brute_force(small, steps=3)
     got = {r.page: r.rank for r in capped.collect()}
     assert max(abs(got[p] - expected[p]) for p in expected) < 1e-12
+
+
+def test_steps_move_blocks_of_ranks(spark):
+    pairs = [(f"p{i}", f"p{i * k % 41}") for i in range(30) for k in (2, 3, 3)]
+    links = spark.createDataFrame(pairs, "src string, dst string")
+    nodes, counts = rank_blocks.counted_nodes(links.selectExpr("src AS page"), links)
+    nodes = rank_blocks.numbered_nodes(nodes, 3)
+    ranks = rank_blocks.packed_ranks(nodes.withColumn("rank", F.lit(1.0)))
+    assert ranks.count() == 3 < counts.nodes
+    packed = rank_blocks.packed_links(links, nodes, 5)
+    after = rank_blocks.named_ranks(rank_blocks.step(ranks, packed, 0.5, 0.25, False), nodes)
+    names = {name for pair in pairs for name in pair}
+    expected = {name: 0.25 + 0.5 * sum(dst == name for _, dst in pairs) / 3 for name in names}
+    assert {r.page: r.rank for r in after.collect()} == pytest.approx(expected)
