@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Hashable, Iterable, Iterator
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,9 +82,21 @@ class InUse:
         return new
 
 
+def small_batches(batch: pa.RecordBatch, text: int, size: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in order, in parts whose texts (column ``text``) have at most
+    ``size`` bytes, or one longer text."""
+    ends = np.cumsum(pc.binary_length(batch.column(text)).to_numpy(zero_copy_only=False), dtype=np.int64)
+    low = 0
+    while low < len(ends):
+        start = ends[low - 1] if low else 0
+        high = max(low + 1, int(np.searchsorted(ends, start + size, "right")))
+        yield batch.slice(low, high - low)
+        low = high
+
+
 def text_results(docs: DataFrame, compute: Callable[[pa.Array], list], schema: str,
                  text: str = "text") -> DataFrame:
-    """Add columns computed from whole texts, an Arrow batch at a time.
+    """Add columns computed from whole texts, a few megabytes of them at a time.
 
     ``compute`` gets the texts (null as empty) and returns one array per field of
     ``schema``.  The result has the fields of ``schema`` and ``row``, a struct of all
@@ -94,7 +109,7 @@ def text_results(docs: DataFrame, compute: Callable[[pa.Array], list], schema: s
     names = ["row", *[field.name for field in fields]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chain.from_iterable(small_batches(batch, 1) for batch in batches):
             found = [pa.array(values, kind) for values, kind in zip(compute(batch.column(1)), types)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *found], names)
 

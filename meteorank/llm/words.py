@@ -13,7 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+#: Sums over a slice take some sixty times its bytes, in every Python worker.
+SLICE_BYTES = 1 << 17
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -94,7 +95,7 @@ def _long_text_hashes(data: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def text_words(texts: pa.Array, weights: np.ndarray) -> Iterator[tuple[int, int, Words]]:
-    """(from row, to row, words) for slices of about one megabyte, or one longer text.
+    """(from row, to row, words) for slices of about ``SLICE_BYTES``, or one longer text.
 
     A null text has no words.
     """

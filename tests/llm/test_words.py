@@ -1,10 +1,13 @@
 """Word hashes of texts longer than one slice."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from meteorank.llm import words
+from meteorank.llm.steps import small_batches
 
 
 def hashes(text, weights=words.SPACED):
@@ -27,3 +30,21 @@ def test_slices_do_not_change_hashes(monkeypatch):
     for size in range(1, 40):
         monkeypatch.setattr(words, "SLICE_BYTES", size)
         assert hashes(text).tolist() == plain.tolist()
+
+
+def test_scan_needs_little_memory():
+    texts = pa.array(["some words of a text " * 50] * 4000)
+    tracemalloc.start()
+    try:
+        for _ in words.text_words(texts, words.SPACED):
+            pass
+        assert tracemalloc.get_traced_memory()[1] < 20_000_000
+    finally:
+        tracemalloc.stop()
+
+
+def test_small_batches_hold_few_bytes_and_every_row():
+    texts = ["ab", "", "é", "abcdefgh", "a", "b", "", "c"]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(8)), pa.array(texts)], ["id", "text"])
+    parts = [part.column(1).to_pylist() for part in small_batches(batch, 1, 4)]
+    assert parts == [["ab", "", "é"], ["abcdefgh"], ["a", "b", "", "c"]]
