@@ -22,6 +22,9 @@ RECORD_SEPARATOR = r"\s+"
 BAD_VALUE = "bad_value"
 BAD_YEAR = "bad_year"
 
+# A task that counts a million whole readings takes about half a gigabyte.
+ROWS_PER_TASK = 1_000_000
+
 
 def parse_reading_lines(lines: DataFrame, line_col: str = "line",
                         carry: Sequence[str] = ("file_name",)) -> DataFrame:
@@ -86,15 +89,17 @@ def split_temperature_readings(readings: DataFrame) -> tuple[DataFrame, DataFram
     return clean, rejected
 
 
-def row_copies(df: DataFrame) -> DataFrame:
+def row_copies(df: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Distinct rows (nulls equal to nulls) with their number of ``copies``.
 
     Nearly all rows are distinct, so counting before they are dealt out would hold a task's
     whole input in memory and save nothing.  Hashing whole rows spreads a large station, and a
-    row repeated very often takes the memory of one.
+    row repeated very often takes the memory of one.  The rows are counted first, so that a
+    larger table is dealt to more tasks and not to fuller ones.
     """
     cols = df.columns
-    return df.repartition(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // rows_per_task))
+    return df.repartition(tasks, *cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def duplicate_readings(readings: DataFrame) -> DataFrame:

@@ -92,6 +92,16 @@ def test_value_forms(spark):
                       "-2147483648"}
 
 
+def test_a_larger_table_is_counted_by_more_tasks(spark):
+    # Made-up rows for the test: 20,000 distinct ones, half of them twice.
+    rows = spark.range(30000).selectExpr("id % 20000 AS id", "concat('S', id % 20000 % 7) AS station_id")
+    copies = rd.row_copies(rows, rows_per_task=500).withColumn("task", F.spark_partition_id())
+    per_task = copies.groupBy("task").agg(F.count("*").alias("n"),
+                                          F.sum("copies").alias("copies")).collect()
+    assert sum(r.n for r in per_task) == 20000 and sum(r.copies for r in per_task) == 30000
+    assert max(r.copies for r in per_task) < 1000
+
+
 def test_merge_is_split_independent(spark, small):
     readings = spark.read.parquet(f"{small}/readings.parquet")
     a, b = readings.randomSplit([0.3, 0.7], seed=7)
