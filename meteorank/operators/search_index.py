@@ -6,7 +6,7 @@ look-up reads one folder, and there only the row groups whose range holds the wo
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meteorank.functions.xhtml import extract_text
@@ -16,6 +16,8 @@ from meteorank.session import work_dir
 #: Letters, combining marks and decimal digits of any script.
 WORD = r"[\p{L}\p{M}\p{Nd}]+"
 FOLDERS = 64
+#: The rows of a word on more pages than this are dealt to several tasks.
+COMMON_PAGES = 100_000
 SCHEMA = "word string, page string, n_occurrences bigint, n_pages bigint"
 
 
@@ -37,17 +39,34 @@ def page_words(lines: DataFrame, col: str = "line") -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_occurrences")))
 
 
+def index_rows(found: DataFrame, common_pages: int = COMMON_PAGES) -> DataFrame:
+    """The rows of :func:`page_words` with ``n_pages``, how many pages have the word, and their
+    ``folder``, dealt out and sorted as they are stored.
+
+    All rows of a word move to one task, which counts them there.  Words on more than
+    ``common_pages`` pages are counted before, and their rows are dealt out by page.
+    """
+    # Each has more than ``common_pages`` rows of its own, so they are few at any size.
+    common = (found.groupBy("word").agg(F.count(F.lit(1)).alias("n_common"))
+              .where(F.col("n_common") > common_pages))
+    ranged = (found.join(F.broadcast(common), "word", "left").withColumn("folder", _folder(F.col("word")))
+              .withColumn("dealt_by", F.when(F.col("n_common").isNotNull(), F.col("page")))
+              .repartitionByRange("folder", "word", "dealt_by"))
+    # In the order of the files, so that rows are sorted once.
+    together = (Window.partitionBy("folder", "word", "dealt_by").orderBy("page")
+                .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return (ranged.withColumn("n_pages", F.coalesce("n_common", F.count(F.lit(1)).over(together)))
+            .sortWithinPartitions("folder", "word", "dealt_by", "page")
+            .select("word", "page", "n_occurrences", "n_pages", "folder"))
+
+
 def write_index(lines: DataFrame, path: str, col: str = "line") -> None:
     """Write the index of a dump's ``lines`` to ``path``: ``(word, page, n_occurrences,
     n_pages)``, where ``n_pages`` tells how many pages have the word."""
     work_dir(lines.sparkSession)
-    # Written first, since it is read for the pages of each word and again for the rows.
+    # Written first, since it is read for the common words, the ranges and the rows.
     found = page_words(lines, col).checkpoint()
-    spread = found.groupBy("word").agg(F.count(F.lit(1)).alias("n_pages"))
-    # Ranges include the page, so a word that most pages have is dealt to many tasks.
-    (found.join(spread, "word").withColumn("folder", _folder(F.col("word")))
-     .repartitionByRange("folder", "word", "page").sortWithinPartitions("folder", "word", "page")
-     .write.partitionBy("folder").parquet(path))
+    index_rows(found).write.partitionBy("folder").parquet(path)
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:

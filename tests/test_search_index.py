@@ -6,6 +6,8 @@ import unicodedata
 import xml.etree.ElementTree as ET
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from helpers import assert_same_rows
 from meteorank.operators import search_index
 
@@ -48,6 +50,36 @@ def test_a_look_up_reads_one_folder(spark, scratch):
     assert "PartitionFilters: [isnotnull(folder" in plan and "EqualTo(word,word7)" in plan
 
 
+def test_words_are_counted_where_their_rows_are_stored(spark, scratch):
+    pages = {"all": range(40), "some": range(0, 40, 3), "one": [7]}
+    rows = [(word, f"P{i:02}", i + 1) for word, has in pages.items() for i in has]
+    path = f"{scratch}/found"
+    spark.createDataFrame(rows, "word string, page string, n_occurrences bigint").write.parquet(path)
+    found = spark.read.parquet(path)
+    expected = [(*row, len(pages[row[0]])) for row in rows]
+    for common_pages in (0, 20, 100):
+        stored = search_index.index_rows(found, common_pages).withColumn("part", F.spark_partition_id())
+        # Small parts would be put together.
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        try:
+            got = stored.collect()
+        finally:
+            spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        assert_same_rows([r[:4] for r in got], expected)
+        in_order = [(r.part, r.folder, r.word, r.page) for r in got]
+        assert in_order == sorted(in_order)
+        # Only a word on many pages lies in several parts.
+        assert (len({r.part for r in got if r.word == "all"}) > 1) == (common_pages < 40)
+    plan = spark._jvm.PythonSQLUtils.explainString(search_index.index_rows(found)._jdf.queryExecution(), "simple")
+    # Only the counts of words are shuffled besides the rows, which are shuffled and sorted once.
+    assert plan.count("Exchange rangepartitioning") == plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("Sort [") == 1 and "SortMergeJoin" not in plan
+
+
+def test_an_index_of_no_pages(spark, scratch):
+    assert indexed(spark, [None, "", "none", "A:" + page("")], f"{scratch}/index").collect() == []
+
+
 def plain_words(element):
     """Words of an element's own text, of its children, and of the text between them."""
     texts = [element.text, *(c.tail for c in element)]
