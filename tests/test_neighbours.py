@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import deque
 from itertools import combinations
 
@@ -83,6 +84,23 @@ def test_link_triangles(spark):
     assert_same_rows(neighbours.link_triangles(spark.createDataFrame(rows, SCHEMA)).collect(), expected)
 
 
+def test_link_triangles_of_odd_rows(spark):
+    rows = [(None, ["a", "b"]), (None, None), ("a", ["b", "b", None]), ("b", ["a", "c"]), ("c", ["a"]), ("c", ["a"]),
+            ("", ["a"]), ("d", []), ("d", ["d"])]
+    expected = [(None, 0, 0, None), ("a", 3, 1, 1 / 3), ("b", 2, 1, 1.0), ("c", 2, 1, 1.0),
+                ("", 1, 0, None), ("d", 0, 0, None)]
+    assert_same_rows(neighbours.link_triangles(spark.createDataFrame(rows, SCHEMA)).collect(), expected)
+    assert neighbours.link_triangles(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_link_triangles_shuffle_numbers_for_names(spark):
+    found = neighbours.link_triangles(spark.createDataFrame(random_graph(3), SCHEMA))
+    plan = spark._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "simple")
+    keys = [key for keys in re.findall(r"hashpartitioning\((.+?), \d+\)", plan) for key in keys.split(", ")]
+    # A plan marks 64-bit numbers with an L.
+    assert len(keys) >= 4 and all(re.fullmatch(r"\w+#\d+L", key) for key in keys)
+
+
 @pytest.mark.parametrize("hub_links,k", [(2000, 10), (5, 10), (5, 2), (2, 3), (0, 4)])
 def test_related_pages(spark, hub_links, k):
     rows = random_graph(4)
