@@ -18,8 +18,10 @@ import argparse
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meteorank import tables
+from meteorank.functions.values import TEMPERATURE_ELEMENTS
 from meteorank.operators import climate, daily
 from meteorank.operators.readings import parse_reading_lines
 from meteorank.session import build_session
@@ -82,8 +84,12 @@ def daily_observations_job(readings: DataFrame, output: str, quarantine: str) ->
 
 def suspect_temperatures_job(readings: DataFrame, output: str) -> DataFrame:
     """Write the daily temperatures that can't be right, with their reasons, and all others
-    as two tables under ``output``, and return the first."""
-    judged = daily.judged_temperatures(daily.daily_observations(readings))
+    as two tables under ``output``, and return the first.
+
+    Days without a temperature have nothing to judge, so other readings are left out first.
+    """
+    temperatures = readings.where(F.col("element").isin(*TEMPERATURE_ELEMENTS))
+    judged = daily.judged_temperatures(daily.daily_observations(temperatures))
     outcomes.write_outcomes(judged, output)
     return outcomes.read_outcome(readings.sparkSession, output, judged.schema, outcomes.QUARANTINE)
 

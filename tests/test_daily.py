@@ -138,3 +138,17 @@ def test_suspect_temperatures(spark, scratch):
     judged = {(r.obs_date, r.element) for r in rows}
     assert len(judged) == sum(v is not None for d in days for v in d[1:])
     assert judged - {f[:2] for f in found} == {(r.obs_date, r.element) for r in rows if not r.reason}
+
+
+def test_only_temperatures_are_searched_for_suspects(spark, scratch, monkeypatch):
+    rows = [reading("18840301", "TMIN", "-9999"), reading("18840301", "TMAX", "5"), reading("18840301", "PRCP", "3"),
+            reading("18840302", "PRCP", "-9999"), reading("18840302", "tmax", "999"), reading("18840302", None, "999"),
+            reading("18840303", "TMAX", None), reading("18840304", "TMAX", "999"), reading("18840304", "TMAX", "999")]
+    seen, whole = [], daily.daily_observations
+    monkeypatch.setattr(daily, "daily_observations", lambda table, *args: seen.append(table) or whole(table, *args))
+    found = station_jobs.suspect_temperatures_job(spark.createDataFrame(rows, SCHEMA), f"{scratch}/judged")
+    assert_same_rows(found.collect(), [("S", date(1884, 3, 1), "TMIN", -9999, "impossible"),
+                                       ("S", date(1884, 3, 4), "TMAX", 999, "impossible")])
+    clean = spark.read.parquet(f"{scratch}/judged/outcome=clean").select("obs_date", "element", "value")
+    assert_same_rows(clean.collect(), [(date(1884, 3, 1), "TMAX", 5)])
+    assert {r.element for r in seen[0].collect()} == {"TMIN", "TMAX"}
