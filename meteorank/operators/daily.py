suspect_temperatures_job: give a larger table more tasks, not fuller ones

Symptom: The search for suspect temperatures spills more as the readings table grows.
Evidence: The number of tasks came from the session's settings, and small compressed parts were put together again. Over 44.4 million readings with 3 GB for six tasks, a task held up to 906 MB and 1428 MB were spilled.
Fix: The readings are counted first, and each task gets about a million of them, for the daily values and for the series of each station.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1083 -> 933 s, shuffle 2.83 -> 2.24 GB, spill 0.39 -> 0.00 GB, read 0.31 -> 0.35 GB, longest task 27 -> 15 s, peak JVM execution memory of a task 1577 -> 168 MB; at 6 GB of input CPU 5563 -> 4837 s, shuffle 17.65 -> 15.54 GB, spill 1.68 -> 0.00 GB, read 1.89 -> 2.08 GB, longest task 33 -> 17 s, peak JVM execution memory of a task 1476 -> 503 MB; with hot keys, at 1 GB of input CPU 1087 -> 940 s, shuffle 2.71 -> 2.09 GB, spill 0.43 -> 0.00 GB, read 0.35 -> 0.38 GB, longest task 30 -> 17 s, peak JVM execution memory of a task 1577 -> 168 MB.

@@ -49,21 +49,26 @@ def judged_daily_readings(readings: DataFrame) -> DataFrame:
                              .when(F.col("day").isNull(), F.lit(BAD_DATE)))
 
 
-def daily_observations(readings: DataFrame) -> DataFrame:
+def dealt(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    """Rows with equal ``keys`` in one task; Spark chooses how many tasks if none are given."""
+    return rows.repartition(*keys) if tasks is None else rows.repartition(tasks, *keys)
+
+
+def daily_observations(readings: DataFrame, tasks: int | None = None) -> DataFrame:
     """``(station_id, obs_date, tmin, tmax, prcp, snow, snwd, tobs)`` per station and day.
 
     Each value is that of the valid reading loaded last, the greatest if several were
     loaded together, and null if there is none.  Readings are dealt out by station and day
-    before they are compared, so no task holds the days of its whole input.
+    before they are compared, so no task holds the days of its whole input.  ``tasks`` sets
+    to how many.
     """
     def latest(element: str) -> Column:
         newest = F.max(F.when(F.col("element") == element, F.struct("loaded_at", "value")))
         return newest["value"].alias(element.lower())
 
     counted = (judged_daily_readings(readings).where(F.col("reason").isNull())
-               .select("station_id", F.col("day").alias("obs_date"), "element", "value", "loaded_at")
-               .repartition("station_id", "obs_date"))
-    return (counted.groupBy("station_id", "obs_date")
+               .select("station_id", F.col("day").alias("obs_date"), "element", "value", "loaded_at"))
+    return (dealt(counted, tasks, "station_id", "obs_date").groupBy("station_id", "obs_date")
             .agg(*[latest(element) for element in ELEMENTS]))
 
 
@@ -101,14 +106,15 @@ def temperature_spells(daily: DataFrame, departure: int = SPELL_DEPARTURE,
                     .cast("int").alias("peak")))
 
 
-def judged_temperatures(daily: DataFrame) -> DataFrame:
+def judged_temperatures(daily: DataFrame, tasks: int | None = None) -> DataFrame:
     """``(station_id, obs_date, element, value, reason)`` per daily TMIN and TMAX: a row for
     each reason why the value can't be right, or one row without a reason.
 
     A value no thermometer can have shown is ``impossible`` and counts as missing for the
     others: ``inconsistent`` for a minimum above the day's maximum, ``spike`` for a value far
     above or far below both the day before and the day after, and ``stuck`` for one that
-    repeats over many days in a row, days without a value left out.
+    repeats over many days in a row, days without a value left out.  ``tasks`` sets to how
+    many tasks the stations are dealt.
     """
     def possible(value: str) -> Column:
         return F.when(F.col(value).between(COLDEST, WARMEST), F.col(value))
@@ -120,6 +126,7 @@ def judged_temperatures(daily: DataFrame) -> DataFrame:
             .where(F.col("value").isNotNull()).withColumn("is_usable", F.col("usable").isNotNull()))
     # Impossible values form series of their own, so they are no one's neighbours.
     series = ["station_id", "element", "is_usable"]
+    rows = dealt(rows, tasks, *series)
     in_order = Window.partitionBy(*series).orderBy("obs_date")
 
     def neighbour(days: int) -> Column:

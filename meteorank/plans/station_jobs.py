@@ -28,6 +28,9 @@ from meteorank.session import build_session
 from meteorank.sources import outcomes, reports, versioned
 from meteorank.sources.text_inputs import scan_reading_files
 
+#: Sorting so many readings takes a task about a hundred megabytes.
+READINGS_PER_TASK = 1_000_000
+
 
 def records_from_files(spark: SparkSession, inputs: str | Sequence[str]) -> DataFrame:
     """Reading records parsed from yearly text files."""
@@ -82,14 +85,18 @@ def daily_observations_job(readings: DataFrame, output: str, quarantine: str) ->
     return readings.sparkSession.read.parquet(output)
 
 
-def suspect_temperatures_job(readings: DataFrame, output: str) -> DataFrame:
+def suspect_temperatures_job(readings: DataFrame, output: str,
+                             readings_per_task: int = READINGS_PER_TASK) -> DataFrame:
     """Write the daily temperatures that can't be right, with their reasons, and all others
     as two tables under ``output``, and return the first.
 
     Days without a temperature have nothing to judge, so other readings are left out first.
+    The readings are counted, so that a larger table goes to more tasks and not to fuller ones.
     """
+    tasks = max(readings.sparkSession.sparkContext.defaultParallelism,
+                -(-readings.count() // readings_per_task))
     temperatures = readings.where(F.col("element").isin(*TEMPERATURE_ELEMENTS))
-    judged = daily.judged_temperatures(daily.daily_observations(temperatures))
+    judged = daily.judged_temperatures(daily.daily_observations(temperatures, tasks), tasks)
     outcomes.write_outcomes(judged, output)
     return outcomes.read_outcome(readings.sparkSession, output, judged.schema, outcomes.QUARANTINE)
 

@@ -8,6 +8,7 @@ from collections import defaultdict
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, compare_with_sql
 from meteorank.operators import climate, daily
@@ -152,3 +153,16 @@ def test_only_temperatures_are_searched_for_suspects(spark, scratch, monkeypatch
     clean = spark.read.parquet(f"{scratch}/judged/outcome=clean").select("obs_date", "element", "value")
     assert_same_rows(clean.collect(), [(date(1884, 3, 1), "TMAX", 5)])
     assert {r.element for r in seen[0].collect()} == {"TMIN", "TMAX"}
+
+
+def test_more_readings_go_to_more_tasks(spark, scratch):
+    days = [f"{1880 + i // 28}02{1 + i % 28:02}" for i in range(200)]
+    rows = [reading(day, element, "5", station=station) for day in days for element in ("TMIN", "TMAX")
+            for station in "ABCDEFGH"]
+    table = spark.createDataFrame(rows, SCHEMA).repartition(2)
+    for readings_per_task, tasks in ((1_000_000, spark.sparkContext.defaultParallelism), (100, 32)):
+        path = f"{scratch}/{readings_per_task}"
+        assert station_jobs.suspect_temperatures_job(table, path, readings_per_task).count() == len(rows)
+        # Series are dealt by a hash, so some tasks get none and write no file.
+        files = spark.read.parquet(path).select(F.input_file_name()).distinct().count()
+        assert tasks / 4 < files <= tasks
