@@ -133,17 +133,21 @@ def judged_temperatures(daily: DataFrame, tasks: int | None = None) -> DataFrame
         at = F.lag("obs_date", -days).over(in_order)
         return F.when(at == F.date_add("obs_date", days), F.lag("usable", -days).over(in_order))
 
-    changed = F.coalesce((F.col("usable") != F.lag("usable").over(in_order)).cast("long"), F.lit(0))
-    rows = rows.select("*", neighbour(-1).alias("before"), neighbour(1).alias("after"), changed.alias("changed"))
-    rows = rows.withColumn("run", F.sum("changed").over(in_order))
-    rows = rows.withColumn("repeats", F.count("usable").over(Window.partitionBy(*series, "run")))
+    is_first = F.coalesce(F.col("usable") != F.lag("usable").over(in_order), F.lit(True))
+    rows = rows.select("*", neighbour(-1).alias("before"), neighbour(1).alias("after"), is_first.alias("is_first"))
+    # The first of equal values looks ahead and tells the others, so all steps keep to one order
+    # and rows are sorted once.
+    rows = rows.withColumn("run", F.count_if("is_first").over(in_order))
+    is_long = F.coalesce(F.lead("run", STUCK_DAYS - 1).over(in_order) == F.col("run"), F.lit(False))
+    rows = rows.withColumn("is_long", F.when(F.col("is_first"), is_long))
+    rows = rows.withColumn("is_stuck", F.last("is_long", ignorenulls=True).over(in_order))
     jumps = [F.col("usable") - F.col(day) for day in ("before", "after")]
     # Without a value on either side there is no telling.
     spiked = F.when(F.col("before").isNotNull() & F.col("after").isNotNull(),
                     (F.least(*jumps) >= SPIKE) | (F.greatest(*jumps) <= -SPIKE))
     reasons = F.array_compact(F.array(
         F.when(~F.col("is_usable"), F.lit(IMPOSSIBLE)), F.when(F.col("crossed"), F.lit(INCONSISTENT)),
-        F.when(spiked, F.lit(SPIKED)), F.when(F.col("repeats") >= STUCK_DAYS, F.lit(STUCK))))
+        F.when(spiked, F.lit(SPIKED)), F.when(F.col("is_stuck"), F.lit(STUCK))))
     return rows.select("station_id", "obs_date", "element", "value", F.explode_outer(reasons).alias("reason"))
 
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 from datetime import date, datetime, timedelta
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -166,3 +167,18 @@ def test_more_readings_go_to_more_tasks(spark, scratch):
         # Series are dealt by a hash, so some tasks get none and write no file.
         files = spark.read.parquet(path).select(F.input_file_name()).distinct().count()
         assert tasks / 4 < files <= tasks
+
+
+def test_stuck_values_are_found_in_one_sort(spark):
+    runs = [(3, 20), (4, 19), (3, 1), (9999, 25), (3, 19), (5, 41), (None, 30), (5, 1), (6, 19), (7, 20)]
+    values = {date(1880, 1, 1) + timedelta(i): value for i, value in enumerate(v for v, n in runs for _ in range(n))}
+    usable = [(day, value) for day, value in values.items() if value not in (None, 9999)]
+    same = [list(run) for _, run in groupby(usable, key=lambda x: x[1])]
+    table = spark.createDataFrame([("S", day, None, value) for day, value in values.items()],
+                                  "station_id string, obs_date date, tmin int, tmax int")
+    judged = daily.judged_temperatures(table)
+    stuck = judged.where("reason = 'stuck'").select("obs_date", "value").collect()
+    assert_same_rows(stuck, [row for run in same if len(run) >= 20 for row in run])
+    assert len(stuck) == 20 + 20 + 42 + 20
+    plan = spark._jvm.PythonSQLUtils.explainString(judged._jdf.queryExecution(), "simple")
+    assert plan.count("Sort [") == 1
